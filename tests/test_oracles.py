@@ -4,7 +4,7 @@
 import pytest
 
 from oracle import assert_same
-from vigil.plans import accounts
+from vigil.plans import accounts, shared
 
 CASES = [
     ("account_check_suite", accounts.account_check_suite, accounts.ACCOUNT_SUITE_VERDICTS_SQL),
@@ -12,6 +12,20 @@ CASES = [
     ("invalid_emails", accounts.invalid_emails, accounts.INVALID_EMAILS_SQL),
     ("unexpected_account_types", accounts.unexpected_account_types,
      accounts.UNEXPECTED_ACCOUNT_TYPES_SQL),
+    ("orders_check_suite", shared.orders_check_suite, shared.ORDERS_SUITE_VERDICTS_SQL),
+    ("lineitem_key_uniqueness", shared.lineitem_key_uniqueness, shared.LINEITEM_REPEATED_KEYS_SQL),
+    ("lineitem_number_gaps", shared.lineitem_number_gaps, shared.LINEITEM_NUMBER_GAPS_SQL),
+    ("orders_customer_relationships", shared.orders_customer_relationships,
+     shared.ORDERS_WITHOUT_CUSTOMER_SQL),
+    ("orders_missing_lineitems", shared.orders_missing_lineitems,
+     shared.ORDERS_WITHOUT_LINEITEMS_SQL),
+    ("shipdate_before_orderdate", shared.shipdate_before_orderdate,
+     shared.SHIPPED_BEFORE_ORDERED_SQL),
+    ("event_type_freshness", shared.event_type_freshness, shared.EVENT_TYPE_FRESHNESS_SQL),
+    ("user_deadline_freshness", shared.user_deadline_freshness, shared.USER_DEADLINE_FRESHNESS_SQL),
+    ("documents_pending_labels", shared.documents_pending_labels,
+     shared.DOCUMENTS_PENDING_LABELS_SQL),
+    ("event_props_validation", shared.event_props_validation, shared.EVENT_PROPS_CLASSES_SQL),
 ]
 
 

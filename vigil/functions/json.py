@@ -27,7 +27,7 @@ def type_of(variant: Column) -> Column:
 
 
 def field(variant: Column, name: str) -> Column:
-    return F.variant_get(variant, f"$.{name}")
+    return F.variant_get(variant, f"$.{name}", "variant")
 
 
 def is_object(variant: Column) -> Column:
