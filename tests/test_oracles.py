@@ -4,7 +4,7 @@
 import pytest
 
 from oracle import assert_same
-from vigil.plans import accounts, shared
+from vigil.plans import accounts, drivers, ledger, payloads, replica, shared, slides
 
 CASES = [
     ("account_check_suite", accounts.account_check_suite, accounts.ACCOUNT_SUITE_VERDICTS_SQL),
@@ -26,6 +26,25 @@ CASES = [
     ("documents_pending_labels", shared.documents_pending_labels,
      shared.DOCUMENTS_PENDING_LABELS_SQL),
     ("event_props_validation", shared.event_props_validation, shared.EVENT_PROPS_CLASSES_SQL),
+    ("ledger_chain_reconciliation", ledger.ledger_chain_reconciliation, ledger.NET_BALANCE_MISMATCHES_SQL),
+    ("transfer_sequence_gaps", ledger.transfer_sequence_gaps, ledger.TRANSFER_SEQUENCE_GAPS_SQL),
+    ("ledger_missing_transfers", ledger.ledger_missing_transfers, ledger.LEDGER_MISSING_TRANSFERS_SQL),
+    ("ledger_amount_accuracy", ledger.ledger_amount_accuracy, ledger.LEDGER_AMOUNT_ACCURACY_SQL),
+    ("ledger_duplicate_postings", ledger.ledger_duplicate_postings, ledger.LEDGER_DUPLICATE_POSTINGS_SQL),
+    ("ledger_orphan_postings", ledger.ledger_orphan_postings, ledger.LEDGER_ORPHAN_POSTINGS_SQL),
+    ("ledger_daily_totals_check", ledger.ledger_daily_totals_check, ledger.LEDGER_DAILY_TOTALS_SQL),
+    ("daily_balance_drift", ledger.daily_balance_drift, ledger.DAILY_BALANCE_DRIFT_SQL),
+    ("driver_location_accuracy", drivers.driver_location_accuracy, drivers.DRIVER_FAR_PINGS_SQL),
+    ("vehicle_type_accuracy", drivers.vehicle_type_accuracy, drivers.VEHICLE_TYPE_MISMATCH_SQL),
+    ("ping_position_not_null", drivers.ping_position_not_null, drivers.PING_POSITION_NOT_NULL_SQL),
+    ("implausible_ping_jumps", drivers.implausible_ping_jumps, drivers.IMPLAUSIBLE_JUMPS_SQL),
+    ("driver_ping_quality", drivers.driver_ping_quality, drivers.DRIVER_PING_QUALITY_SQL),
+    ("replica_diff", replica.replica_diff, replica.REPLICA_DIFF_SQL),
+    ("load_verification", replica.load_verification, replica.LOAD_VERIFICATION_SQL),
+    ("payload_validation", payloads.payload_validation, payloads.PAYLOAD_CLASSES_SQL),
+    ("payload_quality_by_endpoint", payloads.payload_quality_by_endpoint, payloads.PAYLOAD_QUALITY_BY_ENDPOINT_SQL),
+    ("thumbnail_backlog", slides.thumbnail_backlog, slides.THUMBNAIL_BACKLOG_SQL),
+    ("orphan_thumbnails", slides.orphan_thumbnails, slides.ORPHAN_THUMBNAILS_SQL),
 ]
 
 
