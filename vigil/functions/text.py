@@ -19,7 +19,7 @@ def drop_lines(col: Column | str, n_lines: int) -> Column:
     n_breaks = F.length(c) - F.length(F.replace(c, F.lit("\n"), F.lit("")))
     keep = n_breaks - F.lit(n_lines - 1)
     return F.when(c.isNull() | (n_breaks < n_lines), F.lit("")).otherwise(
-        F.substring_index(c, "\n", -keep)
+        F.call_function("substring_index", c, F.lit("\n"), -keep)
     )
 
 

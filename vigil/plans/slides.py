@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators.enrich import backlog_counts, enrich_rows, pending_inputs, text_excerpt
+from vigil.operators.enrich import (
+    FAILED,
+    SUCCEEDED,
+    backlog_counts,
+    enrich_rows,
+    outcome_counts,
+    pending_inputs,
+    text_excerpt,
+)
 from vigil.plans.common import append_history, open_tables, settle
+from vigil.session import input_tag, workspace
 
 PDF_INPUT = r"\Aslides/[^/]+\.pdf\z"
 THUMBNAIL = r"\Aslides/[^/]+\.jpg\z"
@@ -78,15 +88,45 @@ def slide_descriptions(spark: SparkSession, root: str, generator=lead_sentences,
     """A one- or two-sentence description per deck excerpt from a text generator, with retries.
 
     ``generator`` is any function from text to text (an external model client
-    in production); each excerpt gets up to ``1 + max_retries`` attempts and
-    outcomes are counted in the results history.
+    in production). Each excerpt gets up to ``1 + max_retries`` attempts. The
+    results are appended to a descriptions table in the workspace; decks that
+    already have a successful description are skipped, so a second run only
+    retries what failed. Outcome counts of the run go to the results history.
+    The returned frame is the table read back: the latest attempt per deck.
     """
     files = open_tables(spark, root)["slide_files"].select("file_id", "path", "file_kind", "text")
+    target = workspace(spark, "slide_descriptions", input_tag(root))
     ex = deck_excerpts(files).select("file_id", "path", "excerpt")
+    if _exists(spark, target):
+        done = spark.read.parquet(target).where(F.col("status") == SUCCEEDED).select("file_id")
+        ex = pending_inputs(ex, done, "file_id")
+    run_id = uuid.uuid4().hex
     ex = ex.repartition(max(spark.sparkContext.defaultParallelism, 1))
     out = enrich_rows(ex, "excerpt", "file_id", generator, max_retries=max_retries,
                       backoff=backoff, pause=pause, output_col="description")
-    return out.select("file_id", "path", "description", "status", "attempts")
+    out.select("file_id", "path", "description", "status", "attempts",
+               F.lit(run_id).alias("run_id"), F.current_timestamp().alias("generated_at")
+               ).write.mode("append").parquet(target)
+    table = spark.read.parquet(target)
+    counts = settle(outcome_counts(table.where(F.col("run_id") == run_id)).select(
+        F.concat(F.lit("descriptions_"), F.col("status")).alias("check_name"),
+        F.lit("completeness").alias("dimension"), F.lit("WARN").alias("severity"),
+        F.col("n_rows").alias("n_rows"),
+        F.when(F.col("status") == FAILED, F.col("n_rows")).otherwise(0).alias("n_failed"),
+        (F.col("status") != FAILED).alias("passed"),
+    ))
+    append_history(counts, "slide_files")
+    latest = table.groupBy("file_id").agg(F.max(F.struct("generated_at", "run_id", "path", "description",
+                                                          "status", "attempts")).alias("_l"))
+    return latest.select("file_id", "_l.path", "_l.description", "_l.status", "_l.attempts")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception:
+        return False
 
 
 THUMBNAIL_BACKLOG_SQL = r"""
