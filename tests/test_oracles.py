@@ -4,7 +4,7 @@
 import pytest
 
 from oracle import assert_same
-from vigil.plans import accounts, drivers, ledger, payloads, replica, shared, slides
+from vigil.plans import accounts, drivers, ledger, payloads, platform, replica, reports, shared, slides
 
 CASES = [
     ("account_check_suite", accounts.account_check_suite, accounts.ACCOUNT_SUITE_VERDICTS_SQL),
@@ -45,6 +45,29 @@ CASES = [
     ("payload_quality_by_endpoint", payloads.payload_quality_by_endpoint, payloads.PAYLOAD_QUALITY_BY_ENDPOINT_SQL),
     ("thumbnail_backlog", slides.thumbnail_backlog, slides.THUMBNAIL_BACKLOG_SQL),
     ("orphan_thumbnails", slides.orphan_thumbnails, slides.ORPHAN_THUMBNAILS_SQL),
+    ("freshness_check_run", platform.freshness_check_run, platform.FRESHNESS_VERDICTS_SQL),
+    ("deadline_check_run", platform.deadline_check_run, platform.DEADLINE_VERDICTS_SQL),
+    ("missed_deliveries", platform.missed_deliveries, platform.MISSED_DELIVERIES_SQL),
+    ("late_arrivals", platform.late_arrivals, platform.LATE_ARRIVALS_SQL),
+    ("sla_breach_minutes", platform.sla_breach_minutes, platform.SLA_BREACH_SQL),
+    ("failed_run_streaks", platform.failed_run_streaks, platform.FAILED_RUN_STREAKS_SQL),
+    ("partition_backfills", platform.partition_backfills, platform.PARTITION_BACKFILLS_SQL),
+    ("hourly_freshness_compliance", platform.hourly_freshness_compliance, platform.HOURLY_FRESHNESS_SQL),
+    ("registry_orphans", platform.registry_orphans, platform.REGISTRY_ORPHANS_SQL),
+    ("upstream_staleness", platform.upstream_staleness, platform.UPSTREAM_STALENESS_SQL),
+    ("arrival_anomalies", platform.arrival_anomalies, platform.ARRIVAL_ANOMALIES_SQL),
+    ("row_count_anomalies", platform.row_count_anomalies, platform.ROW_COUNT_ANOMALIES_SQL),
+    ("lineage_depth", platform.lineage_depth, platform.LINEAGE_DEPTH_SQL),
+    ("stale_ancestors", platform.stale_ancestors, platform.STALE_ANCESTORS_SQL),
+    ("asset_health_board", reports.asset_health_board, reports.ASSET_HEALTH_SQL),
+    ("quality_scorecard", reports.quality_scorecard, reports.QUALITY_SCORECARD_SQL),
+    ("check_alerts", reports.check_alerts, reports.CHECK_ALERTS_SQL),
+    ("dimension_daily_trend", reports.dimension_daily_trend, reports.DIMENSION_DAILY_TREND_SQL),
+    ("check_flakiness", reports.check_flakiness, reports.CHECK_FLAKINESS_SQL),
+    ("owner_scorecard", reports.owner_scorecard, reports.OWNER_SCORECARD_SQL),
+    ("owner_alert_digest", reports.owner_alert_digest, reports.OWNER_ALERT_DIGEST_SQL),
+    ("asset_sla_report", reports.asset_sla_report, reports.ASSET_SLA_REPORT_SQL),
+    ("downstream_impact", platform.downstream_impact, reports.DOWNSTREAM_IMPACT_SQL),
 ]
 
 

@@ -34,13 +34,6 @@ def block_bucket(n: Column | str, width: int = 4096) -> Column:
     return F.floor(c / F.lit(width))
 
 
-def _join_on(keys: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
-    cond = left[BUCKET] == right[BUCKET]
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def _attach(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join a per-(key, bucket) summary back onto the rows."""
     right = summary.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col(BUCKET).alias("_r_b"),
@@ -133,7 +126,10 @@ def with_trailing(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(-k, -1)
     halos = tails.select(
         *keys, BUCKET, F.flatten(F.collect_list("_tail").over(wb)).alias("_before")
-    ).select(*keys, BUCKET, F.slice(F.col("_before"), -k, k).alias("_before"))
+    ).select(
+        *keys, BUCKET,
+        F.slice(F.col("_before"), F.greatest(F.size("_before") - (k - 1), F.lit(1)), k).alias("_before"),
+    )
     halos = halos.where(F.size("_before") > 0)
     halo_rows = halos.select(*keys, BUCKET, F.explode("_before").alias("_h")).select(
         *keys, BUCKET, *[F.col(f"_h.{c}").alias(c) for c in order],

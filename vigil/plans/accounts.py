@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.values import EMAIL_PATTERN, matches_whole, normalize_text
 from vigil.operators import checks as C
+from vigil.operators.graph import connected_components, star_links
 from vigil.operators.suite import run_suite
 from vigil.plans.common import append_history, open_tables, settle
 
@@ -78,6 +79,31 @@ def duplicate_emails(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def duplicate_account_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that probably describe the same person, linked transitively.
+
+    Two accounts are linked by an equal normalised e-mail, or by equal
+    normalised first and last names at the same branch. Clusters are the
+    connected components of these links; each is named by its smallest id.
+    """
+    accounts = open_tables(spark, root)["account_records"].select(
+        "account_id", "email", "first_name", "last_name", "branch_code"
+    )
+    email = normalize_text(F.col("email"))
+    first = normalize_text(F.col("first_name"))
+    last = normalize_text(F.col("last_name"))
+    by_email = star_links(accounts, "account_id", F.when(email != "", email))
+    by_name = star_links(
+        accounts, "account_id",
+        [F.when(first != "", first), F.when(last != "", last), F.col("branch_code")],
+    )
+    comps = connected_components(by_email.unionByName(by_name))
+    sizes = comps.groupBy("comp").agg(F.count(F.lit(1)).alias("cluster_size"))
+    out = comps.join(sizes, "comp").where(F.col("cluster_size") >= 2)
+    return out.select(F.col("node").alias("account_id"), F.col("comp").alias("cluster_id"),
+                      "cluster_size")
+
+
 INVALID_EMAILS_SQL = r"""
 SELECT account_id, email FROM account_records
 WHERE email IS NOT NULL

@@ -477,3 +477,205 @@ def downstream_impact(spark: SparkSession, root: str) -> DataFrame:
         F.col("source").alias("failing_asset"), F.col("target").alias("affected_asset"),
         F.col("hops").cast("int").alias("hops"),
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# Timestamps are compared as microseconds since the epoch, so the SQL does not
+# depend on the session time zone.
+
+_AS_OF_US = "epoch_us(TIMESTAMPTZ '2026-12-02 00:00:00+00')"
+_START_US = "epoch_us(TIMESTAMPTZ '2026-11-02 00:00:00+00')"
+
+
+def _ts_sql(us: str) -> str:
+    return f"(make_timestamp(CAST({us} AS BIGINT)) AT TIME ZONE 'UTC')"
+
+
+_UPDATES_SQL = ("SELECT DISTINCT asset_key, epoch_us(updated_at) AS us FROM materializations "
+                "WHERE status = 'SUCCESS' AND updated_at IS NOT NULL")
+
+FRESHNESS_VERDICTS_SQL = f"""
+WITH u AS (SELECT asset_key, max(us) AS last_us FROM ({_UPDATES_SQL}) WHERE us <= {_AS_OF_US} GROUP BY asset_key)
+SELECT r.asset_key, r.max_age_minutes, {_ts_sql('u.last_us')} AS last_update,
+       ({_AS_OF_US} - u.last_us) / 60000000.0 AS age_minutes,
+       coalesce(u.last_us >= {_AS_OF_US} - r.max_age_minutes * CAST(60000000 AS BIGINT), false) AS passed
+FROM asset_registry r LEFT JOIN u USING (asset_key) WHERE r.max_age_minutes IS NOT NULL
+"""
+
+_CRON = r"'^\s*(\d{1,2})\s+(\d{1,2})\s+\*\s+\*\s+(\*|\d)\s*$'"
+
+DEADLINE_VERDICTS_SQL = f"""
+WITH r AS (
+  SELECT asset_key, deadline_window_minutes AS w,
+         CAST(regexp_extract(deadline_cron, {_CRON}, 1) AS BIGINT) AS mi,
+         CAST(regexp_extract(deadline_cron, {_CRON}, 2) AS BIGINT) AS hr,
+         regexp_extract(deadline_cron, {_CRON}, 3) AS dw
+  FROM asset_registry WHERE deadline_cron IS NOT NULL),
+c AS (SELECT r.*, epoch_us(TIMESTAMP '2026-11-24 00:00:00') + i * 86400000000 + hr * 3600000000
+                  + mi * CAST(60000000 AS BIGINT) AS dl_us
+      FROM r, range(0, 9) t(i)),
+d AS (SELECT asset_key, w, max(dl_us) AS dl_us FROM c
+      WHERE dl_us <= {_AS_OF_US} AND (dw = '*' OR dayofweek(make_timestamp(dl_us)) = CAST(dw AS INT) % 7)
+      GROUP BY asset_key, w),
+u AS (SELECT * FROM ({_UPDATES_SQL}) WHERE us <= {_AS_OF_US})
+SELECT d.asset_key, {_ts_sql('d.dl_us')} AS deadline, {_ts_sql('max(u.us)')} AS last_update,
+       coalesce(max(u.us) >= d.dl_us - d.w * CAST(60000000 AS BIGINT), false) AS passed,
+       coalesce(bool_or(u.us BETWEEN d.dl_us - d.w * CAST(60000000 AS BIGINT) AND d.dl_us), false) AS on_time
+FROM d LEFT JOIN u USING (asset_key) GROUP BY d.asset_key, d.dl_us, d.w
+"""
+
+MISSED_DELIVERIES_SQL = f"""
+WITH r AS (SELECT asset_key, CASE cadence WHEN 'hourly' THEN 1 WHEN '6hourly' THEN 6 WHEN 'daily' THEN 24
+                             WHEN 'weekly' THEN 168 END AS h
+           FROM asset_registry WHERE cadence IN ('hourly', '6hourly', 'daily', 'weekly')),
+p AS (SELECT asset_key, h, {_START_US} + i * h * 3600000000 AS s_us,
+             {_START_US} + (i + 1) * h * 3600000000 AS e_us
+      FROM r, range(0, CAST(720 // h AS BIGINT)) t(i)),
+u AS ({_UPDATES_SQL})
+SELECT asset_key, {_ts_sql('s_us')} AS period_start, {_ts_sql('e_us')} AS period_end FROM p
+WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.asset_key = p.asset_key AND u.us >= p.s_us AND u.us < p.e_us)
+"""
+
+_EVENTS_SQL = "SELECT DISTINCT ON (event_id) * FROM materializations"
+
+LATE_ARRIVALS_SQL = f"""
+WITH d AS (SELECT asset_key, CAST(updated_at AT TIME ZONE 'UTC' AS DATE) AS day,
+                  (epoch_us(received_at) - epoch_us(updated_at)) / 1e6 AS delay
+           FROM ({_EVENTS_SQL}) WHERE updated_at IS NOT NULL)
+SELECT asset_key, day, count(*)::BIGINT AS n_events, (count(*) FILTER (WHERE delay > 3600))::BIGINT AS n_late,
+       max(delay) FILTER (WHERE delay > 3600) AS max_delay_seconds
+FROM d GROUP BY ALL HAVING count(*) FILTER (WHERE delay > 3600) > 0
+"""
+
+SLA_BREACH_SQL = f"""
+WITH r AS (SELECT asset_key, max_age_minutes AS m FROM asset_registry WHERE max_age_minutes IS NOT NULL),
+u AS (SELECT * FROM ({_UPDATES_SQL}) WHERE us >= {_START_US} AND us < {_AS_OF_US}),
+g AS (SELECT asset_key, (coalesce(lead(us) OVER (PARTITION BY asset_key ORDER BY us), {_AS_OF_US}) - us)
+                         / 60000000.0 AS gap FROM u),
+t AS (SELECT g.asset_key, sum(greatest(gap - m, 0)) AS stale, count(*) FILTER (WHERE gap - m > 0) AS ep
+      FROM g JOIN r USING (asset_key) GROUP BY g.asset_key)
+SELECT r.asset_key, coalesce(t.stale, 43200.0) AS stale_minutes, coalesce(t.ep, 1)::BIGINT AS n_episodes
+FROM r LEFT JOIN t USING (asset_key)
+"""
+
+FAILED_RUN_STREAKS_SQL = f"""
+WITH e AS (SELECT event_id, asset_key, status, updated_at FROM ({_EVENTS_SQL})
+           WHERE event_kind = 'materialization' AND updated_at IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY asset_key ORDER BY updated_at, event_id) AS rn,
+             status = 'SUCCESS' AS ok FROM e),
+g AS (SELECT *, rn - row_number() OVER (PARTITION BY asset_key, ok ORDER BY updated_at, event_id) AS grp FROM o),
+s AS (SELECT asset_key, grp, min(updated_at) AS first_failed_at, max(updated_at) AS last_failed_at,
+             count(*) AS n, max(rn) AS last_rn
+      FROM g WHERE NOT ok GROUP BY asset_key, grp HAVING count(*) >= 3)
+SELECT s.asset_key, s.first_failed_at, s.last_failed_at, s.n::BIGINT AS n_runs, o.updated_at AS recovered_at
+FROM s LEFT JOIN o ON o.asset_key = s.asset_key AND o.rn = s.last_rn + 1 AND o.ok
+"""
+
+PARTITION_BACKFILLS_SQL = rf"""
+WITH e AS (SELECT * FROM ({_EVENTS_SQL}) WHERE status = 'SUCCESS' AND updated_at IS NOT NULL
+           AND regexp_full_match(partition_key, '\d{{4}}-\d{{2}}-\d{{2}}')),
+d AS (SELECT e.*, try_cast(partition_key AS DATE) AS pd FROM e JOIN asset_registry r USING (asset_key)
+      WHERE r.cadence = 'daily')
+SELECT asset_key, partition_key, count(*)::BIGINT AS n_runs, min(updated_at) AS first_at, max(updated_at) AS last_at
+FROM d WHERE pd IS NOT NULL AND CAST(updated_at AT TIME ZONE 'UTC' AS DATE) - pd > 2 GROUP BY ALL
+"""
+
+HOURLY_FRESHNESS_SQL = f"""
+WITH r AS (SELECT asset_key, max_age_minutes AS m FROM asset_registry WHERE max_age_minutes IS NOT NULL),
+h AS (SELECT {_START_US} + i * 3600000000 AS hus FROM range(1, 721) t(i)),
+u AS ({_UPDATES_SQL}),
+f AS (SELECT h.hus, r.asset_key, bool_or(u.us IS NOT NULL) AS fresh
+      FROM h CROSS JOIN r LEFT JOIN u ON u.asset_key = r.asset_key AND u.us <= h.hus
+                                     AND u.us >= h.hus - r.m * CAST(60000000 AS BIGINT)
+      GROUP BY h.hus, r.asset_key)
+SELECT {_ts_sql('hus')} AS checkpoint, count(*)::BIGINT AS n_assets,
+       (count(*) FILTER (WHERE fresh))::BIGINT AS n_fresh,
+       (count(*) FILTER (WHERE fresh)) / count(*) AS share_fresh
+FROM f GROUP BY hus
+"""
+
+REGISTRY_ORPHANS_SQL = f"""
+WITH refs AS (SELECT asset_key AS k FROM materializations UNION ALL SELECT asset_key FROM check_history
+              UNION ALL SELECT parent_key FROM asset_lineage UNION ALL SELECT child_key FROM asset_lineage)
+SELECT k AS asset_key, 'unregistered' AS kind, count(*)::BIGINT AS n_references FROM refs
+WHERE k IS NOT NULL AND k NOT IN (SELECT asset_key FROM asset_registry WHERE asset_key IS NOT NULL)
+GROUP BY k
+UNION ALL
+SELECT asset_key, 'never_updated', 0::BIGINT FROM asset_registry
+WHERE asset_key NOT IN (SELECT asset_key FROM ({_UPDATES_SQL}))
+"""
+
+UPSTREAM_STALENESS_SQL = f"""
+WITH fv AS ({FRESHNESS_VERDICTS_SQL}),
+e AS (SELECT DISTINCT parent_key, child_key FROM asset_lineage WHERE parent_key IS NOT NULL AND child_key IS NOT NULL),
+s AS (SELECT e.*, coalesce(fv.passed, false) = false AS stale FROM e LEFT JOIN fv ON fv.asset_key = e.parent_key)
+SELECT child_key, count(*)::BIGINT AS n_parents, (count(*) FILTER (WHERE stale))::BIGINT AS n_stale,
+       coalesce(list_sort(list(parent_key) FILTER (WHERE stale)), []::VARCHAR[]) AS stale_parents,
+       count(*) FILTER (WHERE stale) = 0 AS all_fresh
+FROM s GROUP BY child_key
+"""
+
+_GAP_HISTORY_SQL = f"""
+WITH t AS (SELECT * FROM ({_UPDATES_SQL}) WHERE us <= {_AS_OF_US}),
+g AS (SELECT asset_key, us AS end_us, (us - lag(us) OVER (PARTITION BY asset_key ORDER BY us)) / 1e6 AS gap,
+             false AS is_open FROM t),
+gaps AS (SELECT * FROM g WHERE gap IS NOT NULL
+         UNION ALL SELECT asset_key, {_AS_OF_US}, ({_AS_OF_US} - max(us)) / 1e6, true FROM t GROUP BY asset_key),
+h AS (SELECT *, list(gap) OVER (PARTITION BY asset_key ORDER BY end_us, is_open
+                                ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS hist FROM gaps),
+m AS (SELECT *, list_aggregate(hist, 'median') AS med FROM h WHERE len(hist) >= 5),
+s AS (SELECT *, med + 3 * greatest(1.4826 * list_aggregate(list_transform(hist, lambda x: abs(x - med)), 'median'), 1)
+              AS thr FROM m)
+"""
+
+ARRIVAL_ANOMALIES_SQL = _GAP_HISTORY_SQL + f"""
+SELECT asset_key, {_ts_sql('end_us')} AS gap_end, gap AS gap_seconds, thr AS threshold_seconds, is_open
+FROM s WHERE gap > thr
+"""
+
+ROW_COUNT_ANOMALIES_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM materializations
+           WHERE status = 'SUCCESS' AND updated_at IS NOT NULL AND row_count IS NOT NULL),
+x AS (SELECT asset_key, event_id, updated_at, row_count, ln(row_count + 1.0) AS x,
+             list(ln(row_count + 1.0)) OVER (PARTITION BY asset_key ORDER BY updated_at, event_id
+                                             ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS hist FROM e),
+m AS (SELECT *, list_aggregate(hist, 'median') AS med FROM x WHERE len(hist) >= 5),
+s AS (SELECT *, (x - med) / greatest(1.4826 * list_aggregate(list_transform(hist, lambda v: abs(v - med)),
+                                                             'median'), 0.1) AS score FROM m)
+SELECT asset_key, event_id, updated_at, row_count, exp(med) - 1 AS expected_row_count, score
+FROM s WHERE abs(score) > 3
+"""
+
+_EDGES_SQL = ("SELECT DISTINCT parent_key AS p, child_key AS c FROM asset_lineage "
+              "WHERE parent_key IS NOT NULL AND child_key IS NOT NULL")
+
+REACHABILITY_CTE_SQL = f"""
+r(src, dst, hops) AS (
+  SELECT p, c, 1 FROM ({_EDGES_SQL})
+  UNION
+  SELECT r.src, e.c, r.hops + 1 FROM r JOIN ({_EDGES_SQL}) e ON e.p = r.dst),
+reach AS (SELECT src, dst, min(hops) AS hops FROM r GROUP BY src, dst)
+"""
+
+LINEAGE_DEPTH_SQL = f"""
+WITH RECURSIVE {REACHABILITY_CTE_SQL},
+nodes AS (SELECT asset_key AS n FROM asset_registry WHERE asset_key IS NOT NULL
+          UNION SELECT p FROM ({_EDGES_SQL}) UNION SELECT c FROM ({_EDGES_SQL})),
+longest(n, d) AS (
+  SELECT n, 0 FROM nodes
+  UNION
+  SELECT e.c, l.d + 1 FROM longest l JOIN ({_EDGES_SQL}) e ON e.p = l.n)
+SELECT nodes.n AS asset_key, (SELECT max(d) FROM longest WHERE longest.n = nodes.n)::INT AS depth,
+       (SELECT count(*) FROM reach WHERE reach.dst = nodes.n)::BIGINT AS n_ancestors
+FROM nodes
+"""
+
+STALE_ANCESTORS_SQL = f"""
+WITH RECURSIVE {REACHABILITY_CTE_SQL},
+fv AS ({FRESHNESS_VERDICTS_SQL}),
+st AS (SELECT reach.src, reach.dst FROM reach LEFT JOIN fv ON fv.asset_key = reach.src
+       WHERE coalesce(fv.passed, false) = false)
+SELECT dst AS asset_key, count(DISTINCT src)::BIGINT AS n_stale_ancestors, list_sort(list(DISTINCT src)) AS stale_ancestors
+FROM st GROUP BY dst
+"""
+

@@ -14,7 +14,14 @@ from vigil.operators.reports import (
     scorecard,
 )
 from vigil.plans.common import MONTH_END, open_tables
-from vigil.plans.platform import deadline_verdicts, freshness_verdicts, successful_updates
+from vigil.plans.platform import (
+    DEADLINE_VERDICTS_SQL,
+    FRESHNESS_VERDICTS_SQL,
+    REACHABILITY_CTE_SQL,
+    deadline_verdicts,
+    freshness_verdicts,
+    successful_updates,
+)
 
 
 def asset_health_board(spark: SparkSession, root: str) -> DataFrame:
@@ -111,3 +118,106 @@ def asset_sla_report(spark: SparkSession, root: str) -> DataFrame:
     )
     return out.select("asset_key", "owner", "fresh", "deadline_met", "health", "last_update",
                       ok.alias("ok"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_LATEST_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY asset_key, check_name
+                                            ORDER BY evaluated_at DESC, evaluation_id DESC) AS rn
+               FROM check_history) WHERE rn = 1
+"""
+
+ASSET_HEALTH_SQL = f"""
+WITH l AS ({_LATEST_SQL}),
+a AS (SELECT asset_key, count(*) AS n_checks, count(*) FILTER (WHERE NOT passed) AS n_failing,
+             bool_or(NOT passed AND severity = 'ERROR') AS err, bool_or(NOT passed AND severity = 'WARN') AS warn,
+             max(evaluated_at) AS last_evaluated_at FROM l GROUP BY asset_key),
+keys AS (SELECT asset_key, true AS registered FROM asset_registry
+         UNION ALL SELECT asset_key, false FROM a WHERE asset_key NOT IN (SELECT asset_key FROM asset_registry))
+SELECT keys.asset_key,
+       CASE WHEN a.err THEN 'failing' WHEN a.warn THEN 'warning' WHEN a.n_checks IS NOT NULL THEN 'healthy'
+            ELSE 'unchecked' END AS status,
+       coalesce(a.n_checks, 0)::BIGINT AS n_checks, coalesce(a.n_failing, 0)::BIGINT AS n_failing,
+       a.last_evaluated_at, keys.registered
+FROM keys LEFT JOIN a USING (asset_key)
+"""
+
+QUALITY_SCORECARD_SQL = """
+SELECT asset_key, dimension, count(*)::BIGINT AS n_results, (count(*) FILTER (WHERE passed))::BIGINT AS n_passed,
+       (count(*) FILTER (WHERE passed)) / count(*) AS pass_rate
+FROM (SELECT asset_key, coalesce(dimension, 'untagged') AS dimension, passed FROM check_history)
+GROUP BY ROLLUP (asset_key, dimension)
+"""
+
+CHECK_ALERTS_SQL = """
+WITH o AS (SELECT *, lag(passed) OVER (PARTITION BY asset_key, check_name ORDER BY evaluated_at, evaluation_id)
+                     AS prev FROM check_history)
+SELECT evaluation_id, asset_key, check_name,
+       CASE WHEN NOT passed THEN 'failing' ELSE 'recovered' END AS alert, evaluated_at, severity
+FROM o WHERE (NOT passed AND coalesce(prev, true)) OR (passed AND prev = false)
+"""
+
+DIMENSION_DAILY_TREND_SQL = """
+SELECT CAST(evaluated_at AT TIME ZONE 'UTC' AS DATE) AS day, coalesce(dimension, 'untagged') AS dimension,
+       count(*)::BIGINT AS n_results, (count(*) FILTER (WHERE NOT passed))::BIGINT AS n_failed_results,
+       (count(*) FILTER (WHERE passed)) / count(*) AS pass_rate
+FROM check_history GROUP BY ALL
+"""
+
+CHECK_FLAKINESS_SQL = """
+WITH o AS (SELECT *, lag(passed) OVER (PARTITION BY asset_key, check_name ORDER BY evaluated_at, evaluation_id)
+                     AS prev FROM check_history)
+SELECT asset_key, check_name, count(*)::BIGINT AS n_results,
+       (count(*) FILTER (WHERE prev IS NOT NULL AND prev <> passed))::BIGINT AS n_flips,
+       CASE WHEN count(*) = 1 THEN NULL
+            ELSE (count(*) FILTER (WHERE prev IS NOT NULL AND prev <> passed)) / (count(*) - 1) END AS flip_rate,
+       (count(*) FILTER (WHERE NOT passed)) / count(*) AS fail_share
+FROM o GROUP BY asset_key, check_name
+"""
+
+_OWNER_SQL = """
+SELECT h.*, CASE WHEN r.asset_key IS NULL THEN 'unregistered' ELSE coalesce(r.owner, 'unowned') END AS owner
+FROM check_history h LEFT JOIN asset_registry r USING (asset_key)
+"""
+
+OWNER_SCORECARD_SQL = f"""
+WITH hb AS ({ASSET_HEALTH_SQL}),
+o AS ({_OWNER_SQL})
+SELECT owner, count(DISTINCT asset_key)::BIGINT AS n_assets, count(*)::BIGINT AS n_results,
+       (count(*) FILTER (WHERE passed)) / count(*) AS pass_rate,
+       (count(DISTINCT asset_key) FILTER (WHERE asset_key IN (SELECT asset_key FROM hb WHERE status = 'failing')))::BIGINT
+         AS n_failing_assets
+FROM o GROUP BY owner
+"""
+
+OWNER_ALERT_DIGEST_SQL = f"""
+WITH a AS ({CHECK_ALERTS_SQL}),
+o AS (SELECT a.*, CASE WHEN r.asset_key IS NULL THEN 'unregistered' ELSE coalesce(r.owner, 'unowned') END AS owner
+      FROM a LEFT JOIN asset_registry r USING (asset_key))
+SELECT owner, CAST(evaluated_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       (count(*) FILTER (WHERE alert = 'failing'))::BIGINT AS n_failing,
+       (count(*) FILTER (WHERE alert = 'recovered'))::BIGINT AS n_recovered,
+       coalesce(list_sort(list(DISTINCT asset_key) FILTER (WHERE alert = 'failing')), []::VARCHAR[]) AS assets
+FROM o GROUP BY ALL
+"""
+
+ASSET_SLA_REPORT_SQL = f"""
+WITH fv AS ({FRESHNESS_VERDICTS_SQL}),
+dv AS ({DEADLINE_VERDICTS_SQL}),
+hb AS ({ASSET_HEALTH_SQL}),
+lu AS (SELECT asset_key, max(updated_at) AS last_update FROM materializations
+       WHERE status = 'SUCCESS' AND updated_at IS NOT NULL AND updated_at <= TIMESTAMPTZ '2026-12-02 00:00:00+00'
+       GROUP BY asset_key)
+SELECT r.asset_key, r.owner, fv.passed AS fresh, dv.passed AS deadline_met, hb.status AS health, lu.last_update,
+       coalesce(fv.passed, true) AND coalesce(dv.passed, true) AND hb.status <> 'failing' AS ok
+FROM asset_registry r LEFT JOIN fv USING (asset_key) LEFT JOIN dv USING (asset_key)
+LEFT JOIN hb USING (asset_key) LEFT JOIN lu USING (asset_key)
+"""
+
+DOWNSTREAM_IMPACT_SQL = f"""
+WITH RECURSIVE {REACHABILITY_CTE_SQL},
+hb AS ({ASSET_HEALTH_SQL})
+SELECT src AS failing_asset, dst AS affected_asset, hops::INT AS hops FROM reach
+WHERE src IN (SELECT asset_key FROM hb WHERE status = 'failing')
+"""
