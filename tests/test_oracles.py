@@ -4,7 +4,18 @@
 import pytest
 
 from oracle import assert_same
-from vigil.plans import accounts, drivers, ledger, payloads, platform, replica, reports, shared, slides
+from vigil.plans import (
+    accounts,
+    drivers,
+    ledger,
+    payloads,
+    platform,
+    publish,
+    replica,
+    reports,
+    shared,
+    slides,
+)
 
 CASES = [
     ("account_check_suite", accounts.account_check_suite, accounts.ACCOUNT_SUITE_VERDICTS_SQL),
@@ -68,6 +79,12 @@ CASES = [
     ("owner_alert_digest", reports.owner_alert_digest, reports.OWNER_ALERT_DIGEST_SQL),
     ("asset_sla_report", reports.asset_sla_report, reports.ASSET_SLA_REPORT_SQL),
     ("downstream_impact", platform.downstream_impact, reports.DOWNSTREAM_IMPACT_SQL),
+    ("duplicate_emails", accounts.duplicate_emails, accounts.DUPLICATE_EMAILS_SQL),
+    ("account_materialize", publish.account_materialize, publish.ACCOUNTS_AS_WRITTEN_SQL),
+    ("check_results_archive", publish.check_results_archive, publish.ARCHIVED_RESULTS_SQL),
+    ("update_volume_partitions", publish.update_volume_partitions, publish.UPDATE_VOLUMES_SQL),
+    ("replica_upsert", publish.replica_upsert, publish.REPLICA_AFTER_MERGE_SQL),
+    ("account_gated_publish", publish.account_gated_publish, publish.GATED_PUBLISH_VERDICTS_SQL),
 ]
 
 

@@ -131,9 +131,10 @@ def with_trailing(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
         F.slice(F.col("_before"), F.greatest(F.size("_before") - (k - 1), F.lit(1)), k).alias("_before"),
     )
     halos = halos.where(F.size("_before") > 0)
+    halo_cols = {c: F.col(f"_h.{c}").alias(c) for c in order}
+    halo_cols.setdefault(value, F.col("_h._v").alias(value))
     halo_rows = halos.select(*keys, BUCKET, F.explode("_before").alias("_h")).select(
-        *keys, BUCKET, *[F.col(f"_h.{c}").alias(c) for c in order],
-        F.col("_h._v").alias(value), F.lit(True).alias("_halo"),
+        *keys, BUCKET, *halo_cols.values(), F.lit(True).alias("_halo"),
     )
     base = d.select(*d.columns)
     merged = base.unionByName(halo_rows, allowMissingColumns=True)

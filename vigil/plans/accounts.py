@@ -146,3 +146,10 @@ SELECT check_name, dimension, severity, (SELECT n_rows FROM n)::BIGINT AS n_rows
        n_failed::BIGINT AS n_failed, n_failed = 0 AS passed
 FROM r
 """
+
+DUPLICATE_EMAILS_SQL = r"""
+WITH n AS (SELECT regexp_replace(lower(email), '^\s+|\s+$', '', 'g') AS email_norm, account_id
+           FROM account_records WHERE email IS NOT NULL)
+SELECT email_norm, count(DISTINCT account_id)::BIGINT AS n_accounts, list_sort(list(DISTINCT account_id)) AS account_ids
+FROM n WHERE email_norm <> '' GROUP BY email_norm HAVING count(DISTINCT account_id) > 1
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.robust import MAD_SCALE, array_mad, array_median
+from vigil.functions.robust import MAD_SCALE, median_and_mad
 from vigil.functions.times import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
@@ -160,35 +160,40 @@ def arrival_anomalies(spark: SparkSession, root: str, as_of: str = MONTH_END,
     A gap is late above ``median + k * max(1.4826 * MAD, 1 s)`` of the asset's
     previous ``lookback`` gaps (at least ``min_history``). The open gap, from the
     last update to ``as_of``, is scored against the last ``lookback`` gaps.
+
+    One pass gives every update time its previous ``lookback + 1`` update
+    times; the gap and its history are the differences of that short array.
+    The open gap is a synthetic point at ``as_of`` scored the same way.
     """
     t = open_tables(spark, root)
     as_of_us = to_micros(as_of)
     u = successful_updates(t["materializations"]).where(F.col("updated_at") <= utc_literal(as_of))
-    times = u.select("asset_key", F.col("updated_at").alias("t")).distinct()
-    with_prev = with_previous(times, ["asset_key"], ["t"], ["t"], day_bucket("t"), prefix="prev_")
-    gaps = with_prev.where(F.col("prev_t").isNotNull()).select(
-        "asset_key", F.col("t").alias("gap_end"),
-        ((micros(F.col("t")) - micros(F.col("prev_t"))) / 1e6).alias("gap_seconds"),
-        F.lit(False).alias("is_open"),
-    )
-    last = times.groupBy("asset_key").agg(F.max("t").alias("last_t"))
-    open_gaps = last.select(
-        "asset_key", utc_literal(as_of).alias("gap_end"),
-        ((F.lit(as_of_us) - micros(F.col("last_t"))) / 1e6).alias("gap_seconds"),
-        F.lit(True).alias("is_open"),
-    )
-    all_gaps = gaps.unionByName(open_gaps)
-    hist = with_trailing(all_gaps, ["asset_key"], ["gap_end", "is_open"], "gap_seconds", lookback,
-                         day_bucket("gap_end"), name="history")
-    scored = hist.where(F.size("history") >= min_history)
-    m = array_median(F.col("history"))
-    scored = scored.withColumn("_m", m).withColumn("_mad", array_mad(F.col("history"), F.col("_m")))
+    times = u.select("asset_key", micros(F.col("updated_at")).alias("us")).distinct().withColumn(
+        "is_open", F.lit(False)
+    )
+    open_points = times.select("asset_key").distinct().select(
+        "asset_key", F.lit(as_of_us).alias("us"), F.lit(True).alias("is_open")
+    )
+    points = times.unionByName(open_points)
+    hist = with_trailing(points, ["asset_key"], ["us", "is_open"], "us", lookback + 1,
+                         F.floor(F.col("us") / F.lit(MICROS_PER_DAY)), name="before")
+    n = F.size("before")
+    diffs = F.zip_with(F.slice("before", F.lit(2), n - 1), F.slice("before", F.lit(1), n - 1),
+                       lambda a, b: (a - b) / 1e6)
+    scored = hist.where(n >= 1).select(
+        "asset_key", "us", "is_open",
+        ((F.col("us") - F.element_at("before", -1)) / 1e6).alias("gap_seconds"),
+        F.when(n >= 2, diffs).otherwise(F.array().cast("array<double>")).alias("history"),
+    ).where(F.size("history") >= min_history)
+    scored = scored.withColumn("_st", median_and_mad(F.col("history")))
+    scored = scored.withColumn("_m", F.col("_st.m")).withColumn("_mad", F.col("_st.mad"))
     scored = scored.withColumn(
         "threshold_seconds",
         F.col("_m") + F.lit(k) * F.greatest(F.lit(MAD_SCALE) * F.col("_mad"), F.lit(1.0)),
     )
     return scored.where(F.col("gap_seconds") > F.col("threshold_seconds")).select(
-        "asset_key", "gap_end", "gap_seconds", "threshold_seconds", "is_open"
+        "asset_key", F.timestamp_micros(F.col("us")).alias("gap_end"), "gap_seconds",
+        "threshold_seconds", "is_open",
     )
 
 
@@ -354,8 +359,8 @@ def row_count_anomalies(spark: SparkSession, root: str, lookback: int = 20,
     hist = with_trailing(ev, ["asset_key"], ["updated_at", "event_id"], "x", lookback,
                          day_bucket("updated_at"), name="history")
     scored = hist.where(F.size("history") >= min_history)
-    scored = scored.withColumn("_m", array_median(F.col("history")))
-    scored = scored.withColumn("_mad", array_mad(F.col("history"), F.col("_m")))
+    scored = scored.withColumn("_st", median_and_mad(F.col("history")))
+    scored = scored.withColumn("_m", F.col("_st.m")).withColumn("_mad", F.col("_st.mad"))
     scored = scored.withColumn(
         "score", (F.col("x") - F.col("_m")) / F.greatest(F.lit(MAD_SCALE) * F.col("_mad"), F.lit(0.1))
     )

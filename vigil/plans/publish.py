@@ -137,3 +137,58 @@ def land_accounts_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     ))
     append_history(errors, "landing.crm.accounts_csv")
     return landed.drop("_parse_errors")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+ACCOUNTS_AS_WRITTEN_SQL = "SELECT * FROM account_records"
+
+ARCHIVED_RESULTS_SQL = """
+SELECT *, CAST(evaluated_at AT TIME ZONE 'UTC' AS DATE) AS eval_date FROM check_history
+"""
+
+UPDATE_VOLUMES_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM materializations WHERE updated_at IS NOT NULL)
+SELECT CAST(updated_at AT TIME ZONE 'UTC' AS DATE) AS day, asset_key,
+       (count(*) FILTER (WHERE status = 'SUCCESS'))::BIGINT AS n_success,
+       (count(*) FILTER (WHERE status = 'FAILURE'))::BIGINT AS n_failure,
+       (sum(row_count) FILTER (WHERE status = 'SUCCESS'))::BIGINT AS total_rows
+FROM e GROUP BY ALL
+"""
+
+REPLICA_AFTER_MERGE_SQL = """
+WITH t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id
+                                                       ORDER BY updated_at DESC, synced_at DESC) AS rn
+                          FROM account_replica) WHERE rn = 1),
+j AS (SELECT s.account_id AS s_id, t.account_id AS t_id, s.updated_at AS s_up, t.updated_at AS t_up,
+             s.first_name AS s_first_name, t.first_name AS t_first_name, s.last_name AS s_last_name,
+             t.last_name AS t_last_name, s.email AS s_email, t.email AS t_email,
+             s.account_type AS s_account_type, t.account_type AS t_account_type,
+             s.branch_code AS s_branch_code, t.branch_code AS t_branch_code, s.balance AS s_balance,
+             t.balance AS t_balance, s.opened_at AS s_opened_at, t.opened_at AS t_opened_at
+      FROM account_records s FULL OUTER JOIN t ON s.account_id = t.account_id),
+k AS (SELECT *, s_id IS NULL OR (t_id IS NOT NULL AND t_up > s_up) AS take_t FROM j)
+SELECT coalesce(s_id, t_id) AS account_id,
+       CASE WHEN take_t THEN t_first_name ELSE s_first_name END AS first_name,
+       CASE WHEN take_t THEN t_last_name ELSE s_last_name END AS last_name,
+       CASE WHEN take_t THEN t_email ELSE s_email END AS email,
+       CASE WHEN take_t THEN t_account_type ELSE s_account_type END AS account_type,
+       CASE WHEN take_t THEN t_branch_code ELSE s_branch_code END AS branch_code,
+       CASE WHEN take_t THEN t_balance ELSE s_balance END AS balance,
+       CASE WHEN take_t THEN t_opened_at ELSE s_opened_at END AS opened_at,
+       CASE WHEN take_t THEN t_up ELSE s_up END AS updated_at,
+       NOT take_t AS from_source
+FROM k
+"""
+
+
+def _gated_publish_sql() -> str:
+    from vigil.plans.accounts import ACCOUNT_SUITE_VERDICTS_SQL
+
+    return f"""
+WITH v AS ({ACCOUNT_SUITE_VERDICTS_SQL})
+SELECT *, NOT bool_or(severity = 'ERROR' AND NOT passed) OVER () AS published FROM v
+"""
+
+
+GATED_PUBLISH_VERDICTS_SQL = _gated_publish_sql()
