@@ -131,7 +131,7 @@ def test_alert_stream_carries_state_between_batches(spark, scratch_dir):
     rows = [(i, "a", "c", p, t + dt.timedelta(hours=i), "ERROR")
             for i, p in enumerate([True, False, False, True, False])]
     for part in (rows[:2], rows[2:4], rows[4:]):
-        spark.createDataFrame(part, schema).write.mode("append").parquet(src)
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(src)
         feeds.check_alerts_stream(spark, src, spark.createDataFrame([], schema).schema, alerts, ck)
     got = sorted((r["evaluation_id"], r["alert"]) for r in spark.read.parquet(alerts).collect())
     assert got == [(1, "failing"), (3, "recovered"), (4, "failing")]
