@@ -1,17 +1,20 @@
 """Structured Streaming jobs over file feeds that land continuously.
 
 Every job reads a folder of Parquet files as a stream with a declared schema,
-keeps its progress in a checkpoint folder, and writes through
-``foreachBatch``. Each batch writer is idempotent: it appends only rows whose
-key is not already in the target, so a batch replayed after a failure (written
-but not yet committed in the checkpoint) adds nothing. Jobs run with the
-``availableNow`` trigger by default, which processes what has landed in
-several batches and stops; pass ``processingTime`` for a long-running job.
+keeps its progress and state in a checkpoint folder, and writes through
+``foreachBatch`` into a sink partitioned by micro-batch id: a batch replayed
+after a failure (written but not yet committed) overwrites its own partition
+with the same rows, so nothing is lost or written twice, and no batch ever
+reads the sink's history. De-duplication keeps its keys in Spark's state
+store, so a batch costs work in proportion to the batch, not to the history.
+Jobs run with the ``availableNow`` trigger by default, which processes what
+has landed in several batches and stops; pass ``processingTime`` for a
+long-running job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vigil.functions.geo import haversine_m, valid_position
 from vigil.operators.payloads import OK, ORDER_FIELDS, classify_orders
-from vigil.sources.writers import path_exists
 
 
 def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -42,14 +44,32 @@ def _run(writer, checkpoint: str, processing_time: str | None = None) -> None:
         raise query.exception()
 
 
-def append_new_rows(batch: DataFrame, target: str, keys: Sequence[str]) -> None:
-    """Append rows of a micro-batch whose key is new to ``target`` (one row per key)."""
-    spark = batch.sparkSession
-    keys = list(keys)
-    rows = batch.dropDuplicates(keys)
-    if path_exists(spark, target):
-        rows = rows.join(spark.read.parquet(target).select(*keys), keys, "left_anti")
-    rows.write.mode("append").parquet(target)
+BATCH_COLUMN = "_batch"
+
+
+def write_batch(batch: DataFrame, target: str, batch_id: int) -> None:
+    """Write one micro-batch as the partition ``_batch = batch_id`` of ``target``, replacing it."""
+    (
+        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(target)
+    )
+
+
+def read_sink(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of a sink written by ``write_batch``, without the batch column."""
+    df = spark.read.parquet(target)
+    return df.drop(BATCH_COLUMN)
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large streaming state on local disk (RocksDB) unless a provider is configured."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def ingest_updates(spark: SparkSession, source: str, schema: T.StructType, target: str,
@@ -57,12 +77,13 @@ def ingest_updates(spark: SparkSession, source: str, schema: T.StructType, targe
                    processing_time: str | None = None) -> None:
     """Land an update feed in ``target``, one row per event id.
 
-    Redelivered copies are dropped however late they arrive, because each
-    batch is checked against the ids already landed rather than against a
-    watermark-bounded state; late events are kept.
+    Redelivered copies are dropped however late they arrive: the ids seen so
+    far live in the state store with no watermark, so no copy ages out. Late
+    events are kept.
     """
-    feed = read_feed(spark, source, schema, files_per_batch)
-    writer = feed.writeStream.foreachBatch(lambda b, _id: append_new_rows(b, target, [key]))
+    use_rocksdb_state(spark)
+    feed = read_feed(spark, source, schema, files_per_batch).dropDuplicates([key])
+    writer = feed.writeStream.foreachBatch(lambda b, i: write_batch(b, target, i))
     _run(writer, checkpoint, processing_time)
 
 
@@ -71,14 +92,14 @@ def land_payload_stream(spark: SparkSession, source: str, schema: T.StructType,
                         processing_time: str | None = None) -> None:
     """Validate API responses as they land: ok ones to ``orders``, the rest to ``quarantine``."""
 
-    def write(batch: DataFrame, _id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         c = classify_orders(batch).persist()
         try:
-            append_new_rows(c.where(F.col("class") == OK).select(
-                "response_id", *ORDER_FIELDS, "endpoint", "requested_at"), orders, ["response_id"])
-            append_new_rows(c.where(F.col("class") != OK).select(
+            write_batch(c.where(F.col("class") == OK).select(
+                "response_id", *ORDER_FIELDS, "endpoint", "requested_at"), orders, batch_id)
+            write_batch(c.where(F.col("class") != OK).select(
                 "response_id", "class", "status_code", "endpoint", "requested_at", "body"),
-                quarantine, ["response_id"])
+                quarantine, batch_id)
         finally:
             c.unpersist()
 
@@ -103,7 +124,7 @@ def ping_accuracy_stream(spark: SparkSession, source: str, schema: T.StructType,
     flagged = m.where(~F.col("_valid") | (F.col("distance_m") > max_m)).select(
         "ping_id", "driver_id", "reported_at", "distance_m"
     )
-    writer = flagged.writeStream.foreachBatch(lambda b, _id: append_new_rows(b, violations, ["ping_id"]))
+    writer = flagged.writeStream.foreachBatch(lambda b, i: write_batch(b, violations, i))
     _run(writer, checkpoint, processing_time)
 
 
@@ -151,13 +172,14 @@ def check_alerts_stream(spark: SparkSession, source: str, schema: T.StructType,
     State per (asset, check) is its last verdict only, kept by Spark's state
     store and restored from the checkpoint after a restart.
     """
+    use_rocksdb_state(spark)
     feed = read_feed(spark, source, schema, files_per_batch).select(
         "evaluation_id", "asset_key", "check_name", "passed", "evaluated_at", "severity"
     )
     out = feed.groupBy("asset_key", "check_name").applyInPandasWithState(
         _alert_transitions, ALERT_SCHEMA, _LAST_RESULT, "append", GroupStateTimeout.NoTimeout
     )
-    writer = out.writeStream.foreachBatch(lambda b, _id: append_new_rows(b, alerts, ["evaluation_id"]))
+    writer = out.writeStream.foreachBatch(lambda b, i: write_batch(b, alerts, i))
     _run(writer, checkpoint, processing_time)
 
 
