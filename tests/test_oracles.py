@@ -80,6 +80,8 @@ CASES = [
     ("asset_sla_report", reports.asset_sla_report, reports.ASSET_SLA_REPORT_SQL),
     ("downstream_impact", platform.downstream_impact, reports.DOWNSTREAM_IMPACT_SQL),
     ("duplicate_emails", accounts.duplicate_emails, accounts.DUPLICATE_EMAILS_SQL),
+    ("check_incidents", reports.check_incidents, reports.CHECK_INCIDENTS_SQL),
+    ("dimension_coverage", reports.dimension_coverage, reports.DIMENSION_COVERAGE_SQL),
     ("account_materialize", publish.account_materialize, publish.ACCOUNTS_AS_WRITTEN_SQL),
     ("check_results_archive", publish.check_results_archive, publish.ARCHIVED_RESULTS_SQL),
     ("update_volume_partitions", publish.update_volume_partitions, publish.UPDATE_VOLUMES_SQL),

@@ -28,39 +28,46 @@ def replica_diff(source: DataFrame, replica: DataFrame, key: str, columns: Seque
     ``changed``: some replica row differs from the source row; ``duplicate``:
     all replica rows equal the source row but there are several.
     ``changed_columns`` lists the differing columns in the order given.
+
+    Replica rows are first collapsed to (row, copies); they then look up their
+    source row with a left join (a key with many replica rows is split by
+    adaptive skew handling) and are folded per key with a partial aggregate.
+    Missing keys come from an anti join of source keys with replica keys.
     """
     cols = list(columns)
     rep = replica.groupBy(key, *cols).agg(F.count(F.lit(1)).alias("_copies"))
     src = source.select(key, *[F.col(c).alias(f"_s_{c}") for c in cols]).withColumn("_in_src", F.lit(True))
-    joined = rep.join(src, key, "full_outer")
+    joined = rep.join(src, key, "left")
     diff_flags = [
-        F.max(F.when(F.col("_copies").isNotNull() & F.col("_in_src").isNotNull()
-                     & ~F.col(c).eqNullSafe(F.col(f"_s_{c}")), F.lit(True)).otherwise(F.lit(False)))
+        F.max(F.coalesce(F.col("_in_src") & ~F.col(c).eqNullSafe(F.col(f"_s_{c}")), F.lit(False)))
         .alias(f"_d_{c}")
         for c in cols
     ]
     per_key = joined.groupBy(key).agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("n_replica_rows"),
-        F.max(F.col("_in_src").isNotNull()).alias("_has_src"),
+        F.sum("_copies").cast("long").alias("n_replica_rows"),
+        F.max(F.coalesce(F.col("_in_src"), F.lit(False))).alias("_has_src"),
         *diff_flags,
     )
     any_diff = F.lit(False)
     for c in cols:
         any_diff = any_diff | F.col(f"_d_{c}")
     kind = (
-        F.when(F.col("n_replica_rows") == 0, F.lit("missing"))
-        .when(~F.col("_has_src"), F.lit("extra"))
+        F.when(~F.col("_has_src"), F.lit("extra"))
         .when(any_diff, F.lit("changed"))
         .when(F.col("n_replica_rows") > 1, F.lit("duplicate"))
     )
     changed = F.array_compact(F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in cols]))
-    out = per_key.withColumn("kind", kind).where(F.col("kind").isNotNull())
-    return out.select(
+    present = per_key.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
         key, "kind",
         F.when(F.col("kind") == "changed", changed).otherwise(F.array().cast("array<string>"))
         .alias("changed_columns"),
         "n_replica_rows",
     )
+    missing = source.select(key).join(replica.select(key).distinct(), key, "left_anti").select(
+        key, F.lit("missing").alias("kind"), F.array().cast("array<string>").alias("changed_columns"),
+        F.lit(0).cast("long").alias("n_replica_rows"),
+    )
+    return present.unionByName(missing)
 
 
 def verify_load(source: DataFrame, destination: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
@@ -118,3 +125,57 @@ def reconcile_totals(left: DataFrame, right: DataFrame, keys: Sequence[str], lef
     out = lt.join(rt, keys, "full_outer")
     return out.select(*keys, F.coalesce(F.col(left_name), z).alias(left_name),
                       F.coalesce(F.col(right_name), z).alias(right_name))
+
+
+def missing_records(df: DataFrame, expected: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Expected keys that never arrived in ``df`` (NULL keys in ``df`` match nothing).
+
+    ``df`` is reduced to its distinct keys before the anti join, so a key that
+    arrived many times costs one row.
+    """
+    keys = list(keys)
+    present = df.select(*keys)
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    return expected.select(*keys).join(present.distinct(), keys, "left_anti")
+
+
+def _truth_side(truth: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return truth.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in columns]).dropDuplicates(list(keys))
+
+
+def categorical_accuracy(df: DataFrame, truth: DataFrame, keys: Sequence[str],
+                         columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Values that disagree with the source of truth: one row per (key, column).
+
+    Rows join the truth on ``keys`` (truth keys are unique; rows without truth
+    are skipped). Values compare exactly; NULL on one side only differs, NULL
+    on both sides agrees. Emits the keys, the ``carry`` columns of ``df``,
+    ``column``, ``actual`` and ``expected`` (as text).
+    """
+    keys, cols, extra = list(keys), list(columns), list(carry)
+    j = df.select(*keys, *extra, *cols).join(_truth_side(truth, keys, cols), keys, "inner")
+    diffs = F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"_t_{c}")),
+               F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("actual"),
+                        F.col(f"_t_{c}").cast("string").alias("expected")))
+        for c in cols
+    ])
+    return j.select(*keys, *extra, F.explode(F.array_compact(diffs)).alias("_d")).select(
+        *keys, *extra, "_d.column", "_d.actual", "_d.expected"
+    )
+
+
+def numeric_accuracy(df: DataFrame, truth: DataFrame, keys: Sequence[str], column: str,
+                     tolerance) -> DataFrame:
+    """Rows whose ``column`` is further than ``tolerance`` from the truth (equal to it passes).
+
+    Adds ``expected`` and ``abs_difference``; rows without truth, or with a
+    NULL on either side, are skipped (completeness checks cover them).
+    """
+    keys = list(keys)
+    j = df.join(_truth_side(truth, keys, [column]), keys, "inner")
+    diff = F.abs(F.col(column) - F.col(f"_t_{column}"))
+    return j.withColumn("expected", F.col(f"_t_{column}")).withColumn("abs_difference", diff).where(
+        F.col("abs_difference") > F.lit(tolerance)
+    ).drop(f"_t_{column}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vigil.functions.geo import haversine_m, valid_position
 from vigil.functions.times import micros
 from vigil.operators import checks as C
+from vigil.operators.compare import categorical_accuracy
 from vigil.operators.ordered import day_bucket, with_previous
 from vigil.operators.suite import run_suite
 from vigil.plans.common import open_tables
@@ -58,11 +59,10 @@ def vehicle_type_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Pings whose reported vehicle type differs from the verified one (exact text)."""
     t = open_tables(spark, root)
     pings = t["driver_pings"].select("ping_id", "driver_id", "reported_at", "vehicle_type")
-    m = matched_pings(pings, t["driver_truth"])
-    return m.where(~F.col("vehicle_type").eqNullSafe(F.col("true_vehicle_type"))).select(
-        "ping_id", "driver_id", F.col("vehicle_type").alias("actual"),
-        F.col("true_vehicle_type").alias("expected"),
-    )
+    truth = t["driver_truth"].select("driver_id", F.col("observed_at").alias("reported_at"), "vehicle_type")
+    diffs = categorical_accuracy(pings, truth, ["driver_id", "reported_at"], ["vehicle_type"],
+                                 carry=["ping_id"])
+    return diffs.select("ping_id", "driver_id", "actual", "expected")
 
 
 def ping_position_not_null(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from vigil.operators import checks as C
 from vigil.operators.compare import net_flows, reconcile_totals
 from vigil.operators.ordered import sequence_gaps
 from vigil.plans.common import append_history, open_tables, settle
+from vigil.session import cut_lineage
 
 DEC = "decimal(38,8)"
 
@@ -60,7 +61,7 @@ def net_balance_mismatches(ledger: DataFrame, chain: DataFrame) -> DataFrame:
 def ledger_chain_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Every (wallet, token) whose ledger net balance differs from the chain; the count is recorded."""
     t = open_tables(spark, root)
-    mismatches = net_balance_mismatches(t["ledger_entries"], t["chain_transfers"])
+    mismatches = cut_lineage(net_balance_mismatches(t["ledger_entries"], t["chain_transfers"]))
     summary = settle(mismatches.agg(F.count(F.lit(1)).cast("long").alias("n_failed")).select(
         F.lit("net_balance_matches_chain").alias("check_name"), F.lit("accuracy").alias("dimension"),
         F.lit("ERROR").alias("severity"), "n_failed", (F.col("n_failed") == 0).alias("passed"),

@@ -30,8 +30,10 @@ from vigil.operators.ordered import (
     with_trailing,
 )
 from vigil.operators.reports import asset_health
-from vigil.operators.timeliness import deadline_freshness, freshness, latest_update
-from vigil.plans.common import MONTH_END, MONTH_START, append_history, open_tables, settle
+from vigil.operators.timeliness import deadline_freshness, freshness
+from vigil.plans.common import MONTH_END, MONTH_START, history_path, open_tables
+from vigil.session import cut_lineage
+from vigil.sources.results import HISTORY_COLUMNS, now_utc, record_results
 
 CADENCE_HOURS = {"hourly": 1, "6hourly": 6, "daily": 24, "weekly": 168}
 
@@ -62,7 +64,7 @@ def freshness_verdicts(t, as_of: str = MONTH_END) -> DataFrame:
 def freshness_check_run(spark: SparkSession, root: str) -> DataFrame:
     """Every asset with a freshness limit, judged at the end of the month; verdicts are recorded."""
     t = open_tables(spark, root)
-    results = freshness_verdicts(t)
+    results = cut_lineage(freshness_verdicts(t))
     hist = results.select(
         "asset_key", "passed",
         F.lit("freshness").alias("check_name"), F.lit("timeliness").alias("dimension"),
@@ -76,9 +78,6 @@ def freshness_check_run(spark: SparkSession, root: str) -> DataFrame:
 
 def _record_per_asset(hist: DataFrame) -> None:
     """Append one history row per asset (asset taken from the ``asset_key`` column)."""
-    from vigil.plans.common import history_path
-    from vigil.sources.results import HISTORY_COLUMNS, now_utc, record_results
-
     rows = hist.select(
         F.col("asset_key").alias("asset"), "check_name", "dimension", "severity", "passed",
         "n_rows", "n_failed",
@@ -102,7 +101,7 @@ def deadline_verdicts(t, as_of: str = MONTH_END) -> DataFrame:
 def deadline_check_run(spark: SparkSession, root: str) -> DataFrame:
     """Assets with a daily or weekly deadline, judged against their latest deadline."""
     t = open_tables(spark, root)
-    results = deadline_verdicts(t)
+    results = cut_lineage(deadline_verdicts(t))
     hist = results.select(
         "asset_key", "passed",
         F.lit("deadline").alias("check_name"), F.lit("timeliness").alias("dimension"),

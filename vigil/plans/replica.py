@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigil.operators.compare import replica_diff as diff_tables
 from vigil.operators.compare import verify_load

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.times import utc_date, utc_literal
+from vigil.functions.times import micros, utc_date, utc_literal
+from vigil.operators.ordered import day_bucket, with_previous
 from vigil.operators.reports import (
     alert_transitions,
     asset_health,
@@ -221,3 +222,79 @@ hb AS ({ASSET_HEALTH_SQL})
 SELECT src AS failing_asset, dst AS affected_asset, hops::INT AS hops FROM reach
 WHERE src IN (SELECT asset_key FROM hb WHERE status = 'failing')
 """
+
+
+# --- further governance reports --------------------------------------------------------------
+
+DIMENSIONS = ["timeliness", "completeness", "accuracy", "validity", "consistency", "uniqueness"]
+
+
+def check_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Failure episodes of every check: when it started failing, when it recovered, and how long it took.
+
+    An episode opens at a ``failing`` alert and closes at the check's next
+    ``recovered`` alert; one still open has NULL ``recovered_at`` and
+    ``minutes_to_recover``. Pairing uses the previous alert of each check, found
+    day by day, so a noisy check does not become one task.
+    """
+    alerts = alert_transitions(open_tables(spark, root)["check_history"])
+    paired = with_previous(alerts, ["asset_key", "check_name"], ["evaluated_at", "evaluation_id"],
+                           ["alert", "evaluated_at", "evaluation_id", "severity"],
+                           day_bucket("evaluated_at"), prefix="open_")
+    closed = paired.where((F.col("alert") == "recovered") & (F.col("open_alert") == "failing")).select(
+        "asset_key", "check_name", F.col("open_evaluation_id").alias("evaluation_id"),
+        F.col("open_severity").alias("severity"), F.col("open_evaluated_at").alias("failing_since"),
+        F.col("evaluated_at").alias("recovered_at"),
+    )
+    opened = alerts.where(F.col("alert") == "failing").select(
+        "asset_key", "check_name", "evaluation_id", "severity",
+        F.col("evaluated_at").alias("failing_since"),
+    )
+    out = opened.join(closed.select("evaluation_id", "recovered_at"), "evaluation_id", "left")
+    return out.select(
+        "asset_key", "check_name", "evaluation_id", "severity", "failing_since", "recovered_at",
+        ((micros(F.col("recovered_at")) - micros(F.col("failing_since"))) / 6e7).alias("minutes_to_recover"),
+    )
+
+
+def dimension_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """For every registered asset, which of the six quality dimensions its checks cover.
+
+    One row per (asset, dimension) with ``n_checks`` (distinct check names
+    tagged with that dimension) and ``covered``; the grid is the registry times
+    the six dimensions, so gaps in coverage show up as rows with 0 checks.
+    """
+    t = open_tables(spark, root)
+    grid = t["asset_registry"].select("asset_key").distinct().withColumn(
+        "dimension", F.explode(F.array(*[F.lit(d) for d in DIMENSIONS]))
+    )
+    used = t["check_history"].where(F.col("dimension").isNotNull()).groupBy("asset_key", "dimension").agg(
+        F.count_distinct("check_name").alias("n_checks")
+    )
+    out = grid.join(used, ["asset_key", "dimension"], "left")
+    return out.select(
+        "asset_key", "dimension", F.coalesce(F.col("n_checks"), F.lit(0)).cast("long").alias("n_checks"),
+        (F.coalesce(F.col("n_checks"), F.lit(0)) > 0).alias("covered"),
+    )
+
+
+CHECK_INCIDENTS_SQL = f"""
+WITH a AS ({CHECK_ALERTS_SQL}),
+p AS (SELECT *, lead(alert) OVER w AS next_alert, lead(evaluated_at) OVER w AS next_at
+      FROM a WINDOW w AS (PARTITION BY asset_key, check_name ORDER BY evaluated_at, evaluation_id))
+SELECT asset_key, check_name, evaluation_id, severity, evaluated_at AS failing_since,
+       CASE WHEN next_alert = 'recovered' THEN next_at END AS recovered_at,
+       CASE WHEN next_alert = 'recovered' THEN (epoch_us(next_at) - epoch_us(evaluated_at)) / 6e7 END
+         AS minutes_to_recover
+FROM p WHERE alert = 'failing'
+"""
+
+DIMENSION_COVERAGE_SQL = """
+WITH d AS (SELECT unnest(['timeliness', 'completeness', 'accuracy', 'validity', 'consistency',
+                          'uniqueness']) AS dimension),
+g AS (SELECT DISTINCT r.asset_key, d.dimension FROM asset_registry r CROSS JOIN d),
+u AS (SELECT asset_key, dimension, count(DISTINCT check_name) AS n FROM check_history
+      WHERE dimension IS NOT NULL GROUP BY ALL)
+SELECT g.asset_key, g.dimension, coalesce(u.n, 0)::BIGINT AS n_checks, coalesce(u.n, 0) > 0 AS covered
+FROM g LEFT JOIN u USING (asset_key, dimension)
+"""

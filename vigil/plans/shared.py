@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.text import drop_lines, strip_trailing_newlines, utf8_length, utf8_prefix
 from vigil.functions.times import MICROS_PER_HOUR, micros, ntz_as_utc, to_micros, utc_literal
 from vigil.operators import checks as C
+from vigil.operators.compare import missing_records
 from vigil.operators.enrich import pending_inputs, text_excerpt
 from vigil.operators.ordered import sequence_gaps
 from vigil.operators.payloads import INTEGER, classify_json
@@ -50,11 +50,8 @@ def orders_customer_relationships(spark: SparkSession, root: str) -> DataFrame:
 def orders_missing_lineitems(spark: SparkSession, root: str) -> DataFrame:
     """Expected records that never arrived: orders without any line item."""
     t = open_tables(spark, root)
-    expected = t["orders"].select("o_orderkey")
-    arrived = t["lineitem"].select(F.col("l_orderkey").alias("o_orderkey")).where(
-        F.col("o_orderkey").isNotNull()
-    ).distinct()
-    return expected.join(arrived, "o_orderkey", "left_anti")
+    arrived = t["lineitem"].select(F.col("l_orderkey").alias("o_orderkey"))
+    return missing_records(arrived, t["orders"], ["o_orderkey"])
 
 
 def shipped_before_ordered(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
