@@ -1,17 +1,30 @@
-"""Catalog profiles: per column type, counts, distinct values and range, one aggregate per table."""
+"""Catalog profiles: per column its type, counts, distinct values and range.
+
+A table is profiled with two aggregates over one read plan:
+
+* **statistics** — rows, NULLs, NaNs, minimum and maximum of every column in a
+  single global aggregate (one partial row per task);
+* **distinct values** — either exact, by unpivoting each row into
+  ``(column, value)`` pairs and counting distinct pairs with a hash aggregate
+  (partial aggregation removes repeats before the shuffle), or estimated with
+  DataSketches HLL sketches (``hll_sketch_agg``), one fixed-size, mergeable
+  sketch per column and task, so nothing proportional to the distinct values is
+  shuffled.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# log2 of the sketch size: 2^14 buckets give about 0.8% relative standard error.
+HLL_LG_K = 14
+
 
-def _as_text(c, dtype: T.DataType):
+def _as_text(c: Column, dtype: T.DataType) -> Column:
     """Render a min or max value as text: plain numbers, UTC timestamps with microseconds."""
-    if isinstance(dtype, T.TimestampType):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    if isinstance(dtype, T.TimestampNTZType):
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return c.cast("string")
 
@@ -20,38 +33,44 @@ def _profilable(dtype: T.DataType) -> bool:
     return not isinstance(dtype, (T.ArrayType, T.MapType, T.StructType, T.BinaryType, T.VariantType))
 
 
-def profile_table(df: DataFrame, table_name: str, exact: bool = True, rsd: float = 0.01) -> DataFrame:
-    """One row per column: type, rows, NULLs, NaNs, distinct values (exact or estimated) and range.
+def _is_float(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.DoubleType, T.FloatType))
+
 
-    All statistics of a table come from one aggregate. Exact distinct counts
-    make Spark expand each row once per column before the shuffle; the
-    estimated form keeps a HyperLogLog++ sketch per column instead, whose size
-    is fixed by ``rsd``.
+def _distinct_key(c: Column, dtype: T.DataType) -> Column:
+    """A text or integer form of a value that is equal exactly when the values are equal.
+
+    Floating-point zero is normalised (``-0.0`` equals ``0.0``) and every NaN is one value.
     """
-    fields = [f for f in df.schema.fields if _profilable(f.dataType)]
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.StringType)):
+        return c
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp")) if isinstance(dtype, T.TimestampType) else c.cast("string")
+    if _is_float(dtype):
+        return F.when(c == 0, F.lit("0.0")).otherwise(c.cast("string"))
+    return c.cast("string")
+
+
+def _statistics(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        is_float = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        ranged = F.when(~F.isnan(c), c) if is_float else c
+        ranged = F.when(~F.isnan(c), c) if _is_float(f.dataType) else c
         aggs += [
             F.count_if(c.isNull()).alias(f"nulls_{i}"),
-            (F.count_if(F.isnan(c)) if is_float else F.lit(0).cast("long")).alias(f"nan_{i}"),
-            (F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)).alias(f"nd_{i}"),
+            (F.count_if(F.isnan(c)) if _is_float(f.dataType) else F.lit(0).cast("long")).alias(f"nan_{i}"),
             F.min(ranged).alias(f"min_{i}"),
             F.max(ranged).alias(f"max_{i}"),
         ]
     stats = df.agg(*aggs)
     rows = F.array(*[
         F.struct(
-            F.lit(table_name).alias("table_name"),
+            F.lit(i).alias("idx"),
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString().lower()).alias("data_type"),
             F.col("n_rows").cast("long").alias("n_rows"),
             F.col(f"nulls_{i}").cast("long").alias("n_nulls"),
             F.col(f"nan_{i}").cast("long").alias("n_nan"),
-            (F.col(f"nd_{i}").cast("long") if exact else F.col(f"nd_{i}").cast("double")).alias(
-                "n_distinct" if exact else "n_distinct_est"),
             _as_text(F.col(f"min_{i}"), f.dataType).alias("min_value"),
             _as_text(F.col(f"max_{i}"), f.dataType).alias("max_value"),
         )
@@ -60,9 +79,42 @@ def profile_table(df: DataFrame, table_name: str, exact: bool = True, rsd: float
     return stats.select(F.inline(rows))
 
 
-def profile_tables(tables: dict[str, DataFrame], exact: bool = True, rsd: float = 0.01) -> DataFrame:
+def _exact_distinct(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("idx"), _distinct_key(F.col(f"`{f.name}`"), f.dataType).cast("string").alias("v"))
+        for i, f in enumerate(fields)
+    ])).alias("p")).select("p.idx", "p.v").where(F.col("v").isNotNull())
+    return pairs.distinct().groupBy("idx").agg(F.count(F.lit(1)).alias("n_distinct"))
+
+
+def _estimated_distinct(df: DataFrame, fields: list[T.StructField], lg_k: int) -> DataFrame:
+    est = df.agg(*[
+        F.hll_sketch_estimate(F.hll_sketch_agg(_distinct_key(F.col(f"`{f.name}`"), f.dataType), lg_k))
+        .alias(f"d_{i}")
+        for i, f in enumerate(fields)
+    ])
+    rows = F.array(*[F.struct(F.lit(i).alias("idx"), F.col(f"d_{i}").cast("double").alias("n_distinct_est"))
+                     for i in range(len(fields))])
+    return est.select(F.inline(rows))
+
+
+def profile_table(df: DataFrame, table_name: str, exact: bool = True, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One row per column: type, rows, NULLs, NaNs, distinct values (exact or estimated) and range."""
+    fields = [f for f in df.schema.fields if _profilable(f.dataType)]
+    stats = _statistics(df, fields)
+    distinct = _exact_distinct(df, fields) if exact else _estimated_distinct(df, fields, lg_k)
+    name = "n_distinct" if exact else "n_distinct_est"
+    zero = F.lit(0).cast("long" if exact else "double")
+    out = stats.join(distinct, "idx", "left").withColumn(name, F.coalesce(F.col(name), zero))
+    return out.select(
+        F.lit(table_name).alias("table_name"), "column_name", "data_type", "n_rows", "n_nulls", "n_nan",
+        name, "min_value", "max_value",
+    )
+
+
+def profile_tables(tables: dict[str, DataFrame], exact: bool = True, lg_k: int = HLL_LG_K) -> DataFrame:
     out = None
     for name, df in tables.items():
-        p = profile_table(df, name, exact, rsd)
+        p = profile_table(df, name, exact, lg_k)
         out = p if out is None else out.unionByName(p)
     return out

@@ -45,9 +45,9 @@ def table_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_table_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """The same profile with HyperLogLog++ distinct estimates (1% relative standard error)."""
+    """The same profile with HLL sketch distinct estimates (about 0.8% relative standard error)."""
     t = open_tables(spark, root)
-    return profile_tables({n: t[n] for n in PROFILED_TABLES}, exact=False, rsd=0.01)
+    return profile_tables({n: t[n] for n in PROFILED_TABLES}, exact=False)
 
 
 def busiest_assets_approx(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
@@ -62,11 +62,11 @@ def busiest_assets_approx(spark: SparkSession, root: str, top: int = 10) -> Data
     return counts.orderBy(F.col("n_events_est").desc(), F.col("asset_key")).limit(top)
 
 
-def daily_distinct_runs_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Per day, an estimate of distinct run ids (fixed-size sketch) and the exact row count."""
+def daily_distinct_runs_approx(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Per day, an estimate of distinct run ids (a fixed-size HLL sketch) and the exact row count."""
     m = open_tables(spark, root)["materializations"]
     d = m.where(F.col("updated_at").isNotNull() & F.col("run_id").isNotNull())
     return d.groupBy(utc_date(F.col("updated_at")).alias("day")).agg(
-        F.approx_count_distinct("run_id", rsd).cast("double").alias("n_runs_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("run_id", lg_k)).cast("double").alias("n_runs_est"),
         F.count(F.lit(1)).alias("n_rows"),
     )
