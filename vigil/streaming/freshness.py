@@ -20,9 +20,8 @@ from vigil.operators.ordered import day_bucket, with_previous
 from vigil.sources.writers import path_exists
 from vigil.streaming.feeds import _run, read_feed
 
-N_BUCKETS = 64
+N_BUCKETS = 16
 EPISODE = "episode"
-NEVER = "never_updated"
 MARKER = "marker"
 
 
@@ -40,7 +39,8 @@ def stale_episodes(times: DataFrame, registry: DataFrame, end: str) -> DataFrame
     NULLs. Time before the first update is not judged.
     """
     end_us = to_micros(end)
-    t = times.where(F.col("t") <= utc_literal(end)).join(registry, "asset_key")
+    upto = times.where(F.col("t") <= utc_literal(end))
+    t = upto.join(registry, "asset_key")
     p = with_previous(t, ["asset_key"], ["t"], ["t"], day_bucket("t"), prefix="prev_")
     lim = F.col("max_age_minutes").cast("long") * F.lit(MICROS_PER_MINUTE)
     closed = p.where(
@@ -53,7 +53,7 @@ def stale_episodes(times: DataFrame, registry: DataFrame, end: str) -> DataFrame
         "asset_key", F.timestamp_micros(micros(F.col("last_t")) + lim2).alias("stale_at"),
         F.lit(None).cast("timestamp").alias("recovered_at"),
     )
-    never = registry.join(times.select("asset_key").distinct(), "asset_key", "left_anti").select(
+    never = registry.join(upto.select("asset_key").distinct(), "asset_key", "left_anti").select(
         "asset_key", F.lit(None).cast("timestamp").alias("stale_at"),
         F.lit(None).cast("timestamp").alias("recovered_at"),
     )
@@ -86,22 +86,22 @@ def monitor_stale_episodes(spark: SparkSession, source: str, schema: T.StructTyp
         new = batch.where((F.col("status") == "SUCCESS") & F.col("updated_at").isNotNull()).select(
             "asset_key", F.col("updated_at").alias("t")
         ).distinct().join(reg.select("asset_key"), "asset_key", "left_semi")
-        new = new.withColumn("bucket", asset_bucket())
-        if path_exists(s, times_table):
-            new = new.join(s.read.parquet(times_table), ["asset_key", "t", "bucket"], "left_anti")
-        new = new.persist()
+        new = new.withColumn("bucket", asset_bucket()).persist()
         try:
             touched = [r[0] for r in new.select("bucket").distinct().collect()]
             if not touched:
                 return
-            new.write.mode("append").partitionBy("bucket").parquet(times_table)
+            if path_exists(s, times_table):
+                seen = s.read.parquet(times_table).where(F.col("bucket").isin(touched))
+                new = new.join(seen, ["asset_key", "t", "bucket"], "left_anti")
+            new.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(times_table)
         finally:
             new.unpersist()
         times = s.read.parquet(times_table).where(F.col("bucket").isin(touched)).select("asset_key", "t")
         reg_b = reg.where(asset_bucket().isin(touched))
         buckets = s.createDataFrame([(b,) for b in touched], "bucket int")
         rows = _bucket_rows(stale_episodes(times, reg_b, end), buckets)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("bucket").parquet(episodes_table)
 
     feed = read_feed(spark, source, schema, files_per_batch)
