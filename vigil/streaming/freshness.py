@@ -86,17 +86,18 @@ def monitor_stale_episodes(spark: SparkSession, source: str, schema: T.StructTyp
         new = batch.where((F.col("status") == "SUCCESS") & F.col("updated_at").isNotNull()).select(
             "asset_key", F.col("updated_at").alias("t")
         ).distinct().join(reg.select("asset_key"), "asset_key", "left_semi")
-        new = new.withColumn("bucket", asset_bucket()).persist()
+        cached = new.withColumn("bucket", asset_bucket()).persist()
         try:
-            touched = [r[0] for r in new.select("bucket").distinct().collect()]
+            touched = [r[0] for r in cached.select("bucket").distinct().collect()]
             if not touched:
                 return
+            fresh = cached
             if path_exists(s, times_table):
                 seen = s.read.parquet(times_table).where(F.col("bucket").isin(touched))
-                new = new.join(seen, ["asset_key", "t", "bucket"], "left_anti")
-            new.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(times_table)
+                fresh = cached.join(seen, ["asset_key", "t", "bucket"], "left_anti")
+            fresh.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(times_table)
         finally:
-            new.unpersist()
+            cached.unpersist()
         times = s.read.parquet(times_table).where(F.col("bucket").isin(touched)).select("asset_key", "t")
         reg_b = reg.where(asset_bucket().isin(touched))
         buckets = s.createDataFrame([(b,) for b in touched], "bucket int")
