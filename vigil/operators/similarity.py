@@ -112,19 +112,20 @@ def near_duplicates_exact(df: DataFrame, id_col: str, vec_col: str, threshold: f
     return tiled_pairs(v, ["dim"], threshold, tile_rows)
 
 
-def lsh_parameters(n: int, threshold: float, recall: float = 0.9, bucket_rows: int = 32,
-                   max_bands: int = 400) -> tuple[int, int]:
+def lsh_parameters(n: int, threshold: float, recall: float = 0.9,
+                   bucket_rows: int = 64) -> tuple[int, int]:
     """Bits per band and number of bands for SimHash banding.
 
     ``bits`` makes a band bucket hold about ``bucket_rows`` unrelated vectors;
     ``bands`` makes a pair at exactly ``threshold`` collide in some band with
-    probability ``recall`` (pairs above it collide more often).
+    probability ``recall`` (pairs above it collide more often). The band count
+    is never capped: fewer bands would silently lose recall.
     """
     p1 = 1.0 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
     bits = max(1, int(round(math.log2(max(n, 2) / bucket_rows))))
     per_band = p1 ** bits
     bands = int(math.ceil(math.log(1.0 - recall) / math.log(1.0 - per_band)))
-    return bits, max(1, min(bands, max_bands))
+    return bits, max(1, bands)
 
 
 def _signatures(bits: int, bands: int, seed: int, dim_by_group: dict[int, int]):
