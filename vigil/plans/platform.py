@@ -45,9 +45,14 @@ def successful_updates(materializations: DataFrame) -> DataFrame:
     ).select("asset_key", "updated_at")
 
 
-def distinct_events(materializations: DataFrame) -> DataFrame:
-    """One row per event id; redelivered copies are identical rows."""
-    return materializations.dropDuplicates(["event_id"])
+def distinct_events(materializations: DataFrame, condition=None) -> DataFrame:
+    """One row per event id; redelivered copies are identical rows.
+
+    ``condition`` is applied before de-duplication: copies are identical, so
+    filtering first gives the same rows and lets the filter reach the scan.
+    """
+    m = materializations if condition is None else materializations.where(condition)
+    return m.dropDuplicates(["event_id"])
 
 
 # --- freshness and deadlines -------------------------------------------------------------
@@ -199,8 +204,8 @@ def arrival_anomalies(spark: SparkSession, root: str, as_of: str = MONTH_END,
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per asset and day, update events that reached the platform more than an hour late."""
     t = open_tables(spark, root)
-    ev = distinct_events(t["materializations"].select("event_id", "asset_key", "updated_at", "received_at"))
-    ev = ev.where(F.col("updated_at").isNotNull())
+    ev = distinct_events(t["materializations"].select("event_id", "asset_key", "updated_at", "received_at"),
+                         F.col("updated_at").isNotNull())
     delay = (micros(F.col("received_at")) - micros(F.col("updated_at"))) / 1e6
     d = ev.select("asset_key", utc_date(F.col("updated_at")).alias("day"), delay.alias("delay"))
     out = d.groupBy("asset_key", "day").agg(
@@ -257,8 +262,9 @@ def failed_run_streaks(spark: SparkSession, root: str, min_runs: int = 3) -> Dat
     """
     t = open_tables(spark, root)
     ev = distinct_events(
-        t["materializations"].select("event_id", "asset_key", "event_kind", "status", "updated_at")
-    ).where((F.col("event_kind") == "materialization") & F.col("updated_at").isNotNull())
+        t["materializations"].select("event_id", "asset_key", "event_kind", "status", "updated_at"),
+        (F.col("event_kind") == "materialization") & F.col("updated_at").isNotNull(),
+    )
     order = ["updated_at", "event_id"]
     ev = with_running_index(ev, ["asset_key"], order, day_bucket("updated_at"), name="idx")
     ev = ev.withColumn("_ok", F.col("status") == "SUCCESS").withColumn(
@@ -293,10 +299,9 @@ def partition_backfills(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     daily = t["asset_registry"].where(F.col("cadence") == "daily").select("asset_key")
     ev = distinct_events(
-        t["materializations"].select("event_id", "asset_key", "status", "updated_at", "partition_key")
-    ).where(
+        t["materializations"].select("event_id", "asset_key", "status", "updated_at", "partition_key"),
         (F.col("status") == "SUCCESS") & F.col("updated_at").isNotNull()
-        & F.col("partition_key").rlike(r"\A\d{4}-\d{2}-\d{2}\z")
+        & F.col("partition_key").rlike(r"\A\d{4}-\d{2}-\d{2}\z"),
     )
     ev = ev.withColumn("_pdate", F.try_to_date(F.col("partition_key"), "yyyy-MM-dd"))
     ev = ev.where(F.col("_pdate").isNotNull()).join(daily, "asset_key", "left_semi")
@@ -351,9 +356,8 @@ def row_count_anomalies(spark: SparkSession, root: str, lookback: int = 20,
     """Runs whose output volume is far from the asset's recent runs (robust z-score on log rows)."""
     t = open_tables(spark, root)
     ev = distinct_events(
-        t["materializations"].select("event_id", "asset_key", "status", "updated_at", "row_count")
-    ).where(
-        (F.col("status") == "SUCCESS") & F.col("updated_at").isNotNull() & F.col("row_count").isNotNull()
+        t["materializations"].select("event_id", "asset_key", "status", "updated_at", "row_count"),
+        (F.col("status") == "SUCCESS") & F.col("updated_at").isNotNull() & F.col("row_count").isNotNull(),
     ).withColumn("x", F.log(F.col("row_count").cast("double") + 1.0))
     hist = with_trailing(ev, ["asset_key"], ["updated_at", "event_id"], "x", lookback,
                          day_bucket("updated_at"), name="history")
@@ -377,8 +381,9 @@ def update_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000)
     for small groups.
     """
     t = open_tables(spark, root)
-    ev = distinct_events(t["materializations"].select("event_id", "asset_key", "updated_at", "received_at"))
-    ev = ev.where(F.col("updated_at").isNotNull()).select(
+    ev = distinct_events(t["materializations"].select("event_id", "asset_key", "updated_at", "received_at"),
+                         F.col("updated_at").isNotNull())
+    ev = ev.select(
         "asset_key", ((micros(F.col("received_at")) - micros(F.col("updated_at"))) / 1e6).alias("delay")
     )
     q = F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy)

@@ -104,7 +104,7 @@ REFRESH_DAYS = [_dt.date(2026, 11, 25) + _dt.timedelta(days=i) for i in range(7)
 
 def update_volumes(materializations: DataFrame) -> DataFrame:
     """Per (day, asset): successful and failed events and rows written, each event id once."""
-    ev = materializations.dropDuplicates(["event_id"]).where(F.col("updated_at").isNotNull())
+    ev = materializations.where(F.col("updated_at").isNotNull()).dropDuplicates(["event_id"])
     ok = F.col("status") == "SUCCESS"
     return ev.groupBy(utc_date(F.col("updated_at")).alias("day"), "asset_key").agg(
         F.count_if(ok).alias("n_success"),

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from vigil.functions.times import MICROS_PER_HOUR, micros, ntz_as_utc, to_micros, utc_literal
 from vigil.operators import checks as C
 from vigil.operators.compare import missing_records
-from vigil.operators.enrich import pending_inputs, text_excerpt
+from vigil.operators.enrich import backlog_counts, pending_inputs, text_excerpt
 from vigil.operators.ordered import sequence_gaps
 from vigil.operators.payloads import INTEGER, classify_json
 from vigil.operators.suite import run_suite
 from vigil.operators.timeliness import freshness
-from vigil.plans.common import open_tables
+from vigil.plans.common import append_history, open_tables, settle
 
 
 def orders_check_suite(spark: SparkSession, root: str) -> DataFrame:
@@ -113,10 +113,22 @@ def user_deadline_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_pending_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Documents without a label row; label rows of unknown documents are ignored."""
+    """Documents without a label row; label rows of unknown documents are ignored.
+
+    The numbers of pending and skipped (already labelled) documents are
+    recorded in the results history.
+    """
     t = open_tables(spark, root)
     docs = t["documents"].select("doc_id", "n_chars")
-    return pending_inputs(docs, t["labels"].select("doc_id"), "doc_id")
+    pending = pending_inputs(docs, t["labels"].select("doc_id"), "doc_id")
+    counts = settle(backlog_counts(docs, pending).select(
+        F.lit("labelling_backlog").alias("check_name"), F.lit("completeness").alias("dimension"),
+        F.lit("WARN").alias("severity"), (F.col("n_pending") + F.col("n_skipped")).alias("n_rows"),
+        F.col("n_pending").alias("n_failed"), (F.col("n_pending") == 0).alias("passed"),
+        "n_pending", "n_skipped",
+    ))
+    append_history(counts, "documents", metadata_cols=["n_pending", "n_skipped"])
+    return pending
 
 
 def document_excerpts(spark: SparkSession, root: str) -> DataFrame:
