@@ -81,6 +81,7 @@ CASES = [
     ("downstream_impact", platform.downstream_impact, reports.DOWNSTREAM_IMPACT_SQL),
     ("duplicate_emails", accounts.duplicate_emails, accounts.DUPLICATE_EMAILS_SQL),
     ("check_incidents", reports.check_incidents, reports.CHECK_INCIDENTS_SQL),
+    ("cadence_drift", platform.cadence_drift, platform.CADENCE_DRIFT_SQL),
     ("dimension_coverage", reports.dimension_coverage, reports.DIMENSION_COVERAGE_SQL),
     ("account_materialize", publish.account_materialize, publish.ACCOUNTS_AS_WRITTEN_SQL),
     ("check_results_archive", publish.check_results_archive, publish.ARCHIVED_RESULTS_SQL),

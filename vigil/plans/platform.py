@@ -688,3 +688,57 @@ SELECT dst AS asset_key, count(DISTINCT src)::BIGINT AS n_stale_ancestors, list_
 FROM st GROUP BY dst
 """
 
+
+
+# --- cadence drift -----------------------------------------------------------------------------
+
+CADENCE_MINUTES = {"15min": 15, "hourly": 60, "6hourly": 360, "daily": 1440, "weekly": 10080}
+
+
+def cadence_drift(spark: SparkSession, root: str, factor: float = 2.0,
+                  accuracy: int = 10_000) -> DataFrame:
+    """Assets whose observed update cadence during the month differs from the declared one.
+
+    The observed cadence is the median gap, in minutes, between consecutive
+    distinct successful update times inside the month (``percentile_approx``,
+    exact for small groups, bounded memory for large ones). ``drifting`` is true
+    when it is more than ``factor`` times the declared period or less than its
+    ``1 / factor``; NULL with fewer than two updates.
+    """
+    t = open_tables(spark, root)
+    declared = F.create_map(*[x for k, v in CADENCE_MINUTES.items() for x in (F.lit(k), F.lit(v))])
+    registry = t["asset_registry"].where(F.col("cadence").isin(*CADENCE_MINUTES)).select(
+        "asset_key", "cadence", declared[F.col("cadence")].alias("declared_minutes")
+    )
+    times = _month_times(t).join(registry.select("asset_key"), "asset_key", "left_semi")
+    p = with_previous(times, ["asset_key"], ["t"], ["t"], day_bucket("t"), prefix="prev_")
+    gaps = p.where(F.col("prev_t").isNotNull()).select(
+        "asset_key", ((micros(F.col("t")) - micros(F.col("prev_t"))) / float(MICROS_PER_MINUTE)).alias("gap")
+    )
+    observed = gaps.groupBy("asset_key").agg(
+        (F.count(F.lit(1)) + 1).alias("n_updates"),
+        F.percentile_approx("gap", 0.5, accuracy).alias("observed_minutes"),
+    )
+    out = registry.join(observed, "asset_key", "left")
+    ratio = F.col("observed_minutes") / F.col("declared_minutes")
+    return out.select(
+        "asset_key", "cadence", "declared_minutes",
+        F.coalesce(F.col("n_updates"), F.lit(0)).cast("long").alias("n_updates"),
+        "observed_minutes",
+        ((ratio > factor) | (ratio < 1.0 / factor)).alias("drifting"),
+    )
+
+
+CADENCE_DRIFT_SQL = f"""
+WITH r AS (SELECT asset_key, cadence, CASE cadence WHEN '15min' THEN 15 WHEN 'hourly' THEN 60
+                  WHEN '6hourly' THEN 360 WHEN 'daily' THEN 1440 WHEN 'weekly' THEN 10080 END AS declared_minutes
+           FROM asset_registry WHERE cadence IN ('15min', 'hourly', '6hourly', 'daily', 'weekly')),
+u AS (SELECT * FROM ({_UPDATES_SQL}) WHERE us >= {_START_US} AND us < {_AS_OF_US}),
+g AS (SELECT asset_key, (us - lag(us) OVER (PARTITION BY asset_key ORDER BY us)) / 60000000.0 AS gap FROM u),
+o AS (SELECT asset_key, count(*) + 1 AS n_updates, quantile_disc(gap, 0.5) AS observed_minutes
+      FROM g WHERE gap IS NOT NULL GROUP BY asset_key)
+SELECT r.asset_key, r.cadence, r.declared_minutes, coalesce(o.n_updates, 0)::BIGINT AS n_updates,
+       o.observed_minutes,
+       o.observed_minutes / r.declared_minutes > 2.0 OR o.observed_minutes / r.declared_minutes < 0.5 AS drifting
+FROM r LEFT JOIN o USING (asset_key)
+"""
