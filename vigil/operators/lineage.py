@@ -82,3 +82,20 @@ def longest_depth(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000)
         if not changed:
             break
     return depth
+
+
+def stale_parents(edges: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per child: its distinct parents, how many are stale, and which (sorted).
+
+    ``fresh`` lists the nodes (column ``node``) whose freshness verdict passed;
+    every other parent, including one without a verdict, is stale.
+    """
+    f = fresh.select(F.col("node").alias("parent")).distinct().withColumn("_fresh", F.lit(True))
+    e = edges.select("parent", "child").distinct().join(f, "parent", "left")
+    stale = F.col("_fresh").isNull()
+    out = e.groupBy("child").agg(
+        F.count(F.lit(1)).alias("n_parents"),
+        F.count_if(stale).alias("n_stale"),
+        F.array_sort(F.collect_list(F.when(stale, F.col("parent")))).alias("stale_parents"),
+    )
+    return out.withColumn("all_fresh", F.col("n_stale") == 0)

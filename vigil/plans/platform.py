@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from vigil.functions.robust import MAD_SCALE, median_and_mad
 from vigil.functions.times import (
-    MICROS_PER_DAY,
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     micros,
@@ -21,7 +20,7 @@ from vigil.functions.times import (
     utc_date,
     utc_literal,
 )
-from vigil.operators.lineage import distinct_edges, longest_depth, reachable
+from vigil.operators.lineage import distinct_edges, longest_depth, reachable, stale_parents
 from vigil.operators.ordered import (
     day_bucket,
     with_previous,
@@ -30,7 +29,7 @@ from vigil.operators.ordered import (
     with_trailing,
 )
 from vigil.operators.reports import asset_health
-from vigil.operators.timeliness import deadline_freshness, freshness
+from vigil.operators.timeliness import deadline_freshness, freshness, late_gaps, missed_periods
 from vigil.plans.common import MONTH_END, MONTH_START, history_path, open_tables
 from vigil.session import cut_lineage
 from vigil.sources.results import HISTORY_COLUMNS, now_utc, record_results
@@ -121,84 +120,22 @@ def deadline_check_run(spark: SparkSession, root: str) -> DataFrame:
 # --- deliveries and gaps --------------------------------------------------------------
 
 def missed_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """(asset, period) pairs of the month in which a regularly delivered asset got no update.
-
-    Updates are first reduced to the distinct hours of the month in which an
-    asset was updated (at most 720 rows per asset), so the join with the
-    registry and the anti join with the calendar stay small.
-    """
+    """(asset, period) pairs of the month in which a regularly delivered asset got no update."""
     t = open_tables(spark, root)
-    start_us, end_us = to_micros(MONTH_START), to_micros(MONTH_END)
     cad = F.create_map(*[x for k, v in CADENCE_HOURS.items() for x in (F.lit(k), F.lit(v))])
     registry = t["asset_registry"].where(F.col("cadence").isin(*CADENCE_HOURS)).select(
         "asset_key", cad[F.col("cadence")].alias("hours")
     )
-    registry = registry.withColumn(
-        "n_periods", F.floor(F.lit((end_us - start_us) // MICROS_PER_HOUR) / F.col("hours"))
-    )
-    u = successful_updates(t["materializations"])
-    us = micros(F.col("updated_at"))
-    hours = u.where((us >= start_us) & (us < end_us)).select(
-        "asset_key", F.floor((us - F.lit(start_us)) / F.lit(MICROS_PER_HOUR)).alias("hour")
-    ).distinct()
-    delivered = hours.join(registry, "asset_key").select(
-        "asset_key", F.floor(F.col("hour") / F.col("hours")).alias("period")
-    ).distinct()
-    calendar = registry.where(F.col("n_periods") > 0).select(
-        "asset_key", "hours",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_periods") - 1)).alias("period"),
-    )
-    missed = calendar.join(delivered, ["asset_key", "period"], "left_anti")
-    p_start = F.lit(start_us) + F.col("period") * F.col("hours") * F.lit(MICROS_PER_HOUR)
-    return missed.select(
-        "asset_key",
-        F.timestamp_micros(p_start).alias("period_start"),
-        F.timestamp_micros(p_start + F.col("hours") * F.lit(MICROS_PER_HOUR)).alias("period_end"),
-    )
+    return missed_periods(successful_updates(t["materializations"]), registry, "asset_key", "updated_at",
+                          "hours", MONTH_START, MONTH_END)
 
 
 def arrival_anomalies(spark: SparkSession, root: str, as_of: str = MONTH_END,
                       lookback: int = 20, min_history: int = 5, k: float = 3.0) -> DataFrame:
-    """Gaps between updates that are long for the asset's own recent cadence.
-
-    A gap is late above ``median + k * max(1.4826 * MAD, 1 s)`` of the asset's
-    previous ``lookback`` gaps (at least ``min_history``). The open gap, from the
-    last update to ``as_of``, is scored against the last ``lookback`` gaps.
-
-    One pass gives every update time its previous ``lookback + 1`` update
-    times; the gap and its history are the differences of that short array.
-    The open gap is a synthetic point at ``as_of`` scored the same way.
-    """
+    """Gaps between updates, including the open one, that are long for the asset's own cadence."""
     t = open_tables(spark, root)
-    as_of_us = to_micros(as_of)
-    u = successful_updates(t["materializations"]).where(F.col("updated_at") <= utc_literal(as_of))
-    times = u.select("asset_key", micros(F.col("updated_at")).alias("us")).distinct().withColumn(
-        "is_open", F.lit(False)
-    )
-    open_points = times.select("asset_key").distinct().select(
-        "asset_key", F.lit(as_of_us).alias("us"), F.lit(True).alias("is_open")
-    )
-    points = times.unionByName(open_points)
-    hist = with_trailing(points, ["asset_key"], ["us", "is_open"], "us", lookback + 1,
-                         F.floor(F.col("us") / F.lit(MICROS_PER_DAY)), name="before")
-    n = F.size("before")
-    diffs = F.zip_with(F.slice("before", F.lit(2), n - 1), F.slice("before", F.lit(1), n - 1),
-                       lambda a, b: (a - b) / 1e6)
-    scored = hist.where(n >= 1).select(
-        "asset_key", "us", "is_open",
-        ((F.col("us") - F.element_at("before", -1)) / 1e6).alias("gap_seconds"),
-        F.when(n >= 2, diffs).otherwise(F.array().cast("array<double>")).alias("history"),
-    ).where(F.size("history") >= min_history)
-    scored = scored.withColumn("_st", median_and_mad(F.col("history")))
-    scored = scored.withColumn("_m", F.col("_st.m")).withColumn("_mad", F.col("_st.mad"))
-    scored = scored.withColumn(
-        "threshold_seconds",
-        F.col("_m") + F.lit(k) * F.greatest(F.lit(MAD_SCALE) * F.col("_mad"), F.lit(1.0)),
-    )
-    return scored.where(F.col("gap_seconds") > F.col("threshold_seconds")).select(
-        "asset_key", F.timestamp_micros(F.col("us")).alias("gap_end"), "gap_seconds",
-        "threshold_seconds", "is_open",
-    )
+    return late_gaps(successful_updates(t["materializations"]), "asset_key", "updated_at", as_of,
+                     lookback, min_history, k)
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -425,16 +362,8 @@ def fresh_assets(t) -> DataFrame:
 def upstream_staleness(spark: SparkSession, root: str) -> DataFrame:
     """Each child's direct parents that are stale (failed or no freshness verdict)."""
     t = open_tables(spark, root)
-    edges = distinct_edges(t["asset_lineage"])
-    fresh = fresh_assets(t).withColumnRenamed("node", "parent").withColumn("_fresh", F.lit(True))
-    e = edges.join(fresh, "parent", "left")
-    stale = F.col("_fresh").isNull()
-    out = e.groupBy(F.col("child").alias("child_key")).agg(
-        F.count(F.lit(1)).alias("n_parents"),
-        F.count_if(stale).alias("n_stale"),
-        F.array_sort(F.collect_list(F.when(stale, F.col("parent")))).alias("stale_parents"),
-    )
-    return out.withColumn("all_fresh", F.col("n_stale") == 0)
+    out = stale_parents(distinct_edges(t["asset_lineage"]), fresh_assets(t))
+    return out.withColumnRenamed("child", "child_key")
 
 
 def lineage_depth(spark: SparkSession, root: str) -> DataFrame:
