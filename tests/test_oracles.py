@@ -7,6 +7,7 @@ from oracle import assert_same
 from vigil.plans import (
     accounts,
     drivers,
+    embeddings,
     ledger,
     payloads,
     platform,
@@ -82,6 +83,7 @@ CASES = [
     ("duplicate_emails", accounts.duplicate_emails, accounts.DUPLICATE_EMAILS_SQL),
     ("check_incidents", reports.check_incidents, reports.CHECK_INCIDENTS_SQL),
     ("cadence_drift", platform.cadence_drift, platform.CADENCE_DRIFT_SQL),
+    ("embedding_near_duplicates", embeddings.embedding_near_duplicates, embeddings.EXACT_PAIRS_SQL),
     ("dimension_coverage", reports.dimension_coverage, reports.DIMENSION_COVERAGE_SQL),
     ("account_materialize", publish.account_materialize, publish.ACCOUNTS_AS_WRITTEN_SQL),
     ("check_results_archive", publish.check_results_archive, publish.ARCHIVED_RESULTS_SQL),
@@ -96,3 +98,24 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+def batch_stale_episodes(spark, root):
+    from pyspark.sql import functions as F
+
+    from vigil.streaming.freshness import stale_episodes
+
+    m = spark.read.parquet(f"{root}/materializations.parquet")
+    times = m.where("status = 'SUCCESS' AND updated_at IS NOT NULL").select(
+        "asset_key", F.col("updated_at").alias("t")).distinct()
+    reg = spark.read.parquet(f"{root}/asset_registry.parquet").where(
+        "max_age_minutes IS NOT NULL").select("asset_key", "max_age_minutes")
+    return stale_episodes(times, reg, "2026-12-02 00:00:00")
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_stale_episodes_match_reference_sql(spark, request, which):
+    from vigil.streaming.freshness import STALE_EPISODES_SQL
+
+    root = request.getfixturevalue(which)
+    assert_same(batch_stale_episodes(spark, root), root, STALE_EPISODES_SQL)

@@ -220,3 +220,7 @@ def balance_stream(spark: SparkSession, ledger_source: str, ledger_schema: T.Str
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write)
     _run(writer, checkpoint, processing_time)
+
+
+# Reference SQL (DuckDB): the landed update feed is one row per event id.
+LANDED_UPDATES_SQL = "SELECT DISTINCT * FROM materializations"

@@ -113,3 +113,23 @@ def read_episodes(spark: SparkSession, episodes_table: str) -> DataFrame:
     return spark.read.parquet(episodes_table).where(F.col("kind") == EPISODE).select(
         "asset_key", "stale_at", "recovered_at"
     )
+
+
+# Reference SQL (DuckDB) for the episodes over a whole feed, as of 2026-12-02 00:00 UTC.
+STALE_EPISODES_SQL = """
+WITH r AS (SELECT asset_key, max_age_minutes::BIGINT * 60000000 AS lim FROM asset_registry
+           WHERE max_age_minutes IS NOT NULL),
+u AS (SELECT DISTINCT asset_key, epoch_us(updated_at) AS us FROM materializations
+      WHERE status = 'SUCCESS' AND updated_at IS NOT NULL
+        AND updated_at <= TIMESTAMPTZ '2026-12-02 00:00:00+00'),
+g AS (SELECT u.asset_key, u.us, r.lim, lead(u.us) OVER (PARTITION BY u.asset_key ORDER BY u.us) AS nxt
+      FROM u JOIN r USING (asset_key))
+SELECT asset_key, make_timestamp(us + lim) AT TIME ZONE 'UTC' AS stale_at,
+       make_timestamp(nxt) AT TIME ZONE 'UTC' AS recovered_at
+FROM g WHERE nxt IS NOT NULL AND nxt - us > lim
+UNION ALL
+SELECT asset_key, make_timestamp(us + lim) AT TIME ZONE 'UTC', NULL
+FROM g WHERE nxt IS NULL AND epoch_us(TIMESTAMPTZ '2026-12-02 00:00:00+00') - us > lim
+UNION ALL
+SELECT asset_key, NULL, NULL FROM r WHERE asset_key NOT IN (SELECT asset_key FROM u)
+"""
