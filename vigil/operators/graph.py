@@ -50,12 +50,13 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
         jumped = step.join(rep, "comp", "left").select(
             "node", F.least(F.col("comp"), F.coalesce(F.col("_rep_comp"), F.col("comp"))).alias("comp")
         )
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("comp", "_old"), "node").where(
-            F.col("comp") != F.col("_old")
+        # The round's labels and whether any changed are stored together, so the
+        # convergence test reads the checkpoint instead of recomputing the round.
+        marked = jumped.join(labels.withColumnRenamed("comp", "_old"), "node").select(
+            "node", "comp", (F.col("comp") != F.col("_old")).alias("_changed")
         )
-        done = changed.isEmpty()
-        labels = jumped
-        if done:
+        marked = cut_lineage(marked)
+        labels = marked.select("node", "comp")
+        if marked.where(F.col("_changed")).isEmpty():
             break
     return labels

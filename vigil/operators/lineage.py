@@ -39,10 +39,11 @@ def reachable(edges: DataFrame, sources: DataFrame | None = None, max_rounds: in
         start.select(F.col("parent").alias("source"), F.col("child").alias("target"),
                      F.lit(1).alias("hops"))
     )
-    found = frontier
+    levels = [frontier]
     hops = 1
     while hops < max_rounds:
         hops += 1
+        found = _union_all(levels)
         step = (
             frontier.join(e, frontier["target"] == e["parent"])
             .select(frontier["source"], e["child"].alias("target"))
@@ -52,9 +53,17 @@ def reachable(edges: DataFrame, sources: DataFrame | None = None, max_rounds: in
         new = cut_lineage(new.withColumn("hops", F.lit(hops)))
         if new.isEmpty():
             break
-        found = cut_lineage(found.unionByName(new))
+        levels.append(new)
         frontier = new
-    return found
+    return _union_all(levels)
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union of checkpointed levels; each level is stored once and never rewritten."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def longest_depth(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
