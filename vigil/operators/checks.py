@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.values import EMAIL_PATTERN, in_set, is_missing, matches_whole
+from vigil.functions.values import EMAIL_PATTERN, is_missing, matches_whole
 
 ERROR = "ERROR"
 WARN = "WARN"
@@ -87,7 +87,8 @@ def accepted_values(column: str, values: Sequence, name: str | None = None,
     NULL values pass here; a not-null check covers them.
     """
     allowed = list(values)
-    in_set(F.lit(None), allowed)  # rejects NULL inside the allowed set
+    if any(v is None for v in allowed):
+        raise ValueError("an allowed set may not contain NULL: x NOT IN (a, NULL) is never true")
     return RowCheck(
         name or f"{column}_in_set",
         dimension,
