@@ -108,3 +108,29 @@ def stale_parents(edges: DataFrame, fresh: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.when(stale, F.col("parent")))).alias("stale_parents"),
     )
     return out.withColumn("all_fresh", F.col("n_stale") == 0)
+
+
+def path_levels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """(source, target, level): target is reachable from source by a path of exactly ``level`` edges.
+
+    Each level is the previous one joined with the edge list and made
+    distinct; levels are checkpointed and the walk stops at the first empty
+    level, so it runs as many rounds as the longest path.
+    """
+    e = cut_lineage(edges.select("parent", "child").distinct())
+    frontier = cut_lineage(e.select(F.col("parent").alias("source"), F.col("child").alias("target"),
+                                    F.lit(1).alias("level")))
+    levels = [frontier]
+    for level in range(2, max_rounds + 2):
+        nxt = (
+            frontier.join(e, frontier["target"] == e["parent"])
+            .select(frontier["source"], e["child"].alias("target"))
+            .distinct()
+            .withColumn("level", F.lit(level))
+        )
+        nxt = cut_lineage(nxt)
+        if nxt.isEmpty():
+            break
+        levels.append(nxt)
+        frontier = nxt
+    return _union_all(levels)

@@ -20,7 +20,7 @@ from vigil.functions.times import (
     utc_date,
     utc_literal,
 )
-from vigil.operators.lineage import distinct_edges, longest_depth, reachable, stale_parents
+from vigil.operators.lineage import distinct_edges, path_levels, reachable, stale_parents
 from vigil.operators.ordered import (
     day_bucket,
     with_previous,
@@ -367,7 +367,13 @@ def upstream_staleness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lineage_depth(spark: SparkSession, root: str) -> DataFrame:
-    """Depth from the sources (longest path) and number of transitive ancestors of every node."""
+    """Depth from the sources (longest path) and number of transitive ancestors of every node.
+
+    One level-by-level walk gives every (ancestor, node, path length); the
+    longest path ending at a node starts at a node without parents, so its depth
+    is the deepest level reaching it, and its ancestors are the distinct
+    sources reaching it.
+    """
     t = open_tables(spark, root)
     edges = distinct_edges(t["asset_lineage"])
     nodes = (
@@ -375,13 +381,13 @@ def lineage_depth(spark: SparkSession, root: str) -> DataFrame:
         .unionAll(edges.select(F.col("parent").alias("node")))
         .unionAll(edges.select(F.col("child").alias("node")))
     ).where(F.col("node").isNotNull()).distinct()
-    depth = longest_depth(nodes, edges)
-    anc = reachable(edges).groupBy(F.col("target").alias("node")).agg(
-        F.count(F.lit(1)).alias("n_ancestors")
+    per_node = path_levels(edges).groupBy(F.col("target").alias("node")).agg(
+        F.max("level").alias("depth"), F.count_distinct("source").alias("n_ancestors")
     )
-    out = depth.join(anc, "node", "left")
+    out = nodes.join(per_node, "node", "left")
     return out.select(
-        F.col("node").alias("asset_key"), F.col("depth").cast("int").alias("depth"),
+        F.col("node").alias("asset_key"),
+        F.coalesce(F.col("depth"), F.lit(0)).cast("int").alias("depth"),
         F.coalesce(F.col("n_ancestors"), F.lit(0)).cast("long").alias("n_ancestors"),
     )
 
