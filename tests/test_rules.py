@@ -122,3 +122,14 @@ def test_haversine_across_the_antimeridian(spark):
     d = [r[0] for r in df.select(haversine_m("a", "b", "c", "d")).collect()]
     assert abs(d[0] - 222.39) < 0.5
     assert d[1] == 0.0
+
+
+def test_custom_checks_as_row_predicate_and_as_violations(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(1, 5), (2, -1), (3, -7)], "id long, qty long")
+    as_column = C.custom_check("qty_positive", lambda d: F.col("qty") <= 0)
+    as_frame = C.custom_check("qty_not_tiny", lambda d: d.where(F.col("qty") < -5), severity=C.WARN)
+    got = verdicts(run_suite(df, [as_column, as_frame]))
+    assert got == {"qty_positive": (3, 2, False), "qty_not_tiny": (3, 1, False)}
+    assert sorted(r["id"] for r in as_frame.violations(df).collect()) == [3]
