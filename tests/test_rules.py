@@ -125,8 +125,6 @@ def test_haversine_across_the_antimeridian(spark):
 
 
 def test_custom_checks_as_row_predicate_and_as_violations(spark):
-    from pyspark.sql import functions as F
-
     df = spark.createDataFrame([(1, 5), (2, -1), (3, -7)], "id long, qty long")
     as_column = C.custom_check("qty_positive", lambda d: F.col("qty") <= 0)
     as_frame = C.custom_check("qty_not_tiny", lambda d: d.where(F.col("qty") < -5), severity=C.WARN)
