@@ -66,13 +66,23 @@ def deadline_freshness(assets: DataFrame, updates: DataFrame, key: str, ts: str,
     dl = dl.withColumn(
         "_open_us", F.col("_deadline_us") - F.col(window_minutes).cast("long") * MICROS_PER_MINUTE
     )
-    u = updates.where(F.col(ts).isNotNull() & (F.col(ts) <= utc_literal(as_of))).select(key, ts)
+    # Updates are first reduced to one row per (asset, minute) with the minute's
+    # earliest and latest update: deadlines and windows fall on whole minutes,
+    # so this loses nothing, and a busy asset reaches the join as at most one
+    # row per minute instead of all its rows.
+    t_us = micros(F.col(ts))
+    minute = F.floor(t_us / F.lit(MICROS_PER_MINUTE)) * F.lit(MICROS_PER_MINUTE)
+    per_minute = updates.where(F.col(ts).isNotNull() & (F.col(ts) <= utc_literal(as_of))).groupBy(
+        key, minute.alias("_m")
+    ).agg(F.min(t_us).alias("_lo"), F.max(t_us).alias("_hi"))
     windows = dl.select(key, "_deadline_us", "_open_us")
-    joined = u.join(windows, key, "inner")
-    t = micros(F.col(ts))
+    joined = per_minute.join(windows, key, "inner")
+    inside = ((F.col("_m") >= F.col("_open_us")) & (F.col("_m") < F.col("_deadline_us"))) | (
+        (F.col("_m") == F.col("_deadline_us")) & (F.col("_lo") == F.col("_deadline_us"))
+    )
     per_asset = joined.groupBy(key).agg(
-        F.max(ts).alias("last_update"),
-        F.max((t >= F.col("_open_us")) & (t <= F.col("_deadline_us"))).alias("_on_time"),
+        F.timestamp_micros(F.max("_hi")).alias("last_update"),
+        F.max(inside).alias("_on_time"),
     )
     out = dl.join(per_asset, key, "left")
     return (
