@@ -263,13 +263,13 @@ def hourly_freshness_compliance(spark: SparkSession, root: str) -> DataFrame:
     registry = t["asset_registry"].where(F.col("max_age_minutes").isNotNull()).select(
         "asset_key", "max_age_minutes"
     )
-    u = successful_updates(t["materializations"]).join(registry.select("asset_key"), "asset_key",
-                                                       "left_semi")
+    u = successful_updates(t["materializations"])
     us = micros(F.col("updated_at"))
     idx = F.greatest(F.lit(1), F.ceil((us - F.lit(start_us)) / F.lit(MICROS_PER_HOUR)))
     per_hour = u.select("asset_key", idx.alias("h"), us.alias("us")).where(
         F.col("h") <= n_hours
     ).groupBy("asset_key", "h").agg(F.max("us").alias("us"))
+    per_hour = per_hour.join(registry.select("asset_key"), "asset_key", "left_semi")
     calendar = registry.select(
         "asset_key", "max_age_minutes",
         F.explode(F.sequence(F.lit(1).cast("long"), F.lit(n_hours).cast("long"))).alias("h"),
