@@ -74,3 +74,20 @@ def test_sequence_gaps_are_interior_and_ignore_repeats(spark):
 def test_block_bucket_is_floor(spark):
     df = spark.createDataFrame([(0,), (4095,), (4096,), (-1,)], "n long")
     assert [r[0] for r in df.select(block_bucket("n")).collect()] == [0, 0, 1, -1]
+
+
+@pytest.mark.parametrize("target", [25, 1_000_000])
+def test_adaptive_buckets_match_plain_windows(events, target):
+    from vigil.operators.ordered import with_adaptive_bucket
+
+    b = with_adaptive_bucket(events, ["k"], "ts", name="tb", target_rows=target)
+    if target == 25:
+        per_key = {r["k"]: r["n"] for r in b.groupBy("k").agg(F.count_distinct("tb").alias("n")).collect()}
+        assert per_key["hot"] > 20
+    got = with_trailing(b, ["k"], ["ts", "id"], "v", 5, F.col("tb"), name="h").drop("tb")
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    want = events.select("id", F.collect_list("v").over(w.rowsBetween(-5, -1)).alias("h"))
+    assert sorted(got.select("id", "h").collect()) == sorted(want.collect())
+    prev = with_previous(events, ["k"], ["ts", "id"], ["id"], prefix="p_")
+    want_prev = events.select("id", F.lag("id").over(w).alias("p_id"))
+    assert sorted(prev.select("id", "p_id").collect()) == sorted(want_prev.collect())

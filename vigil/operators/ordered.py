@@ -2,8 +2,9 @@
 
 A plain ``Window.partitionBy(key).orderBy(t)`` sends every row of a key to one
 task, so a key holding a third of the data becomes a third of the job in one
-task. Here each key is cut into *buckets* of its ordering value (a day of
-timestamps, a block of sequence numbers). Windows run per ``(key, bucket)``,
+task. Here each key is cut into *buckets* of its ordering value: by default
+time intervals whose width is chosen per key so that a bucket holds about a
+million rows (a quiet key gets one bucket), or blocks of sequence numbers. Windows run per ``(key, bucket)``,
 and what crosses a bucket border (the previous row, a row offset, the last
 ``k`` values) comes from a small per-bucket summary table that has one row
 per ``(key, bucket)``. The results are exact; only the amount of work per
@@ -16,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.functions.times import MICROS_PER_DAY, micros
 
@@ -28,12 +30,54 @@ def day_bucket(ts: Column | str) -> Column:
     return F.floor(micros(c) / F.lit(MICROS_PER_DAY))
 
 
+# Rows a bucket should hold: enough to amortise the per-bucket summary, small
+# enough for one task.
+TARGET_BUCKET_ROWS = 1_000_000
+
+
+def with_adaptive_bucket(df: DataFrame, keys: Sequence[str], ts: str, name: str = "_tbucket",
+                         target_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
+    """Add ``name``: a time bucket whose width is chosen per key.
+
+    Each key's time span is cut into about ``count / target_rows`` equal
+    intervals, so a bucket holds about ``target_rows`` rows whether the key is
+    quiet or holds a third of the table; a small key gets a single bucket. The
+    per-key widths come from one partial aggregate (one row per key).
+    """
+    keys = list(keys)
+    dtype = df.schema[ts].dataType
+    us = micros(F.col(ts)) if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)) else F.col(ts).cast("long")
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi")
+    )
+    width = F.greatest(
+        F.lit(1).cast("long"),
+        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(float(target_rows)) / F.col("_n")).cast("long"),
+    )
+    stats = stats.select(*[F.col(k).alias(f"_w_{k}") for k in keys], width.alias("_w"))
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & df[k].eqNullSafe(stats[f"_w_{k}"])
+    out = df.join(stats, cond, "left")
+    return out.withColumn(name, F.floor(us / F.coalesce(F.col("_w"), F.lit(1)))).drop(
+        "_w", *[f"_w_{k}" for k in keys]
+    )
+
+
 def block_bucket(n: Column | str, width: int = 4096) -> Column:
     """Bucket an integer by blocks of ``width`` consecutive values."""
     c = F.col(n) if isinstance(n, str) else n
     return F.floor(c / F.lit(width))
 
 
+def _bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+              bucket: Column | None) -> DataFrame:
+    """``df`` with the bucket column ``BUCKET``; adaptive on the first order column when none is given."""
+    if bucket is None:
+        return with_adaptive_bucket(df, keys, order[0], name=BUCKET)
+    return df.withColumn(BUCKET, bucket)
+
+
 def _attach(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join a per-(key, bucket) summary back onto the rows."""
     right = summary.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col(BUCKET).alias("_r_b"),
@@ -46,13 +90,13 @@ def _attach(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  carry: Sequence[str], bucket: Column, prefix: str = "prev_") -> DataFrame:
+                  carry: Sequence[str], bucket: Column | None = None, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row of the key.
 
     Rows are ordered by ``order`` within ``keys``; the first row of a key gets NULL.
     """
     keys, order, carry = list(keys), list(order), list(carry)
-    d = df.withColumn(BUCKET, bucket)
+    d = _bucketed(df, keys, order, bucket)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     for c in carry:
         d = d.withColumn(prefix + c, F.lag(c).over(w))
@@ -73,10 +117,10 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def with_running_index(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                       bucket: Column, name: str = "idx") -> DataFrame:
+                       bucket: Column | None = None, name: str = "idx") -> DataFrame:
     """Add a 1-based row number within ``keys`` in ``order``, computed bucket by bucket."""
     keys, order = list(keys), list(order)
-    d = df.withColumn(BUCKET, bucket)
+    d = _bucketed(df, keys, order, bucket)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     d = d.withColumn("_local", F.row_number().over(w))
     sizes = d.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
@@ -89,10 +133,11 @@ def with_running_index(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                     bucket: Column, name: str, inclusive: bool = False) -> DataFrame:
+                     bucket: Column | None = None, name: str = "running_max",
+                     inclusive: bool = False) -> DataFrame:
     """Add the maximum of ``value`` over the earlier rows of the key (or up to this row)."""
     keys, order = list(keys), list(order)
-    d = df.withColumn(BUCKET, bucket)
+    d = _bucketed(df, keys, order, bucket)
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     d = d.withColumn("_local_max", F.max(value).over(w))
@@ -106,7 +151,7 @@ def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], v
 
 
 def with_trailing(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                  k: int, bucket: Column, name: str = "history") -> DataFrame:
+                  k: int, bucket: Column | None = None, name: str = "history") -> DataFrame:
     """Add an array of ``value`` on the up to ``k`` previous rows of the key, oldest first.
 
     Each bucket receives, as a *halo*, the last ``k`` rows before it, taken from
@@ -114,7 +159,8 @@ def with_trailing(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     row). The halo rows join the bucket's window and are then dropped.
     """
     keys, order = list(keys), list(order)
-    d = df.withColumn(BUCKET, bucket).withColumn("_halo", F.lit(False))
+    d = _bucketed(df, keys, order, bucket)
+    d = d.withColumn("_halo", F.lit(False))
     w_desc = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(c).desc() for c in order])
     ord_struct = F.struct(*[F.col(c).alias(c) for c in order], F.col(value).alias("_v"))
     tails = (

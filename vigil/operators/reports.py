@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.times import utc_date
-from vigil.operators.ordered import day_bucket, with_previous
+from vigil.operators.ordered import with_previous
 
 
 def latest_results(history: DataFrame, keys: Sequence[str] = ("asset_key", "check_name"),
@@ -70,7 +70,7 @@ def asset_health(history: DataFrame, registry: DataFrame, key: str = "asset_key"
 def with_previous_result(history: DataFrame, keys: Sequence[str] = ("asset_key", "check_name"),
                          ts: str = "evaluated_at", tiebreak: str = "evaluation_id") -> DataFrame:
     """Add ``prev_passed``: the verdict of the check's previous result (NULL for the first)."""
-    return with_previous(history, list(keys), [ts, tiebreak], ["passed"], day_bucket(ts))
+    return with_previous(history, list(keys), [ts, tiebreak], ["passed"])
 
 
 def alert_transitions(history: DataFrame) -> DataFrame:

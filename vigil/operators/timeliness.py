@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from vigil.functions.robust import MAD_SCALE, median_and_mad
 from vigil.functions.times import (
-    MICROS_PER_DAY,
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     latest_deadline,
@@ -143,7 +142,7 @@ def late_gaps(updates: DataFrame, key: str, ts: str, as_of: str, lookback: int =
         key, F.lit(as_of_us).alias("_us"), F.lit(True).alias("is_open")
     )
     hist = with_trailing(times.unionByName(open_points), [key], ["_us", "is_open"], "_us", lookback + 1,
-                         F.floor(F.col("_us") / F.lit(MICROS_PER_DAY)), name="_before")
+                         name="_before")
     n = F.size("_before")
     diffs = F.zip_with(F.slice("_before", F.lit(2), n - 1), F.slice("_before", F.lit(1), n - 1),
                        lambda a, b: (a - b) / 1e6)

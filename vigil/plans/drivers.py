@@ -14,7 +14,7 @@ from vigil.functions.geo import haversine_m, valid_position
 from vigil.functions.times import micros
 from vigil.operators import checks as C
 from vigil.operators.compare import categorical_accuracy
-from vigil.operators.ordered import day_bucket, with_previous
+from vigil.operators.ordered import with_previous
 from vigil.operators.suite import run_suite
 from vigil.plans.common import open_tables
 
@@ -82,8 +82,7 @@ def implausible_jumps(pings: DataFrame, max_speed_mps: float = MAX_SPEED_MPS) ->
         "ping_id", "driver_id", "reported_at", "lat", "lon"
     )
     d = with_previous(valid, ["driver_id"], ["reported_at", "ping_id"],
-                      ["ping_id", "reported_at", "lat", "lon"], day_bucket("reported_at"),
-                      prefix="prev_")
+                      ["ping_id", "reported_at", "lat", "lon"], prefix="prev_")
     d = d.where(F.col("prev_ping_id").isNotNull())
     dist = haversine_m("prev_lat", "prev_lon", "lat", "lon")
     secs = (micros(F.col("reported_at")) - micros(F.col("prev_reported_at"))) / 1e6

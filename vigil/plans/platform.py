@@ -22,7 +22,6 @@ from vigil.functions.times import (
 )
 from vigil.operators.lineage import distinct_edges, path_levels, reachable, stale_parents
 from vigil.operators.ordered import (
-    day_bucket,
     with_previous,
     with_running_index,
     with_running_max,
@@ -172,7 +171,7 @@ def sla_breach_minutes(spark: SparkSession, root: str) -> DataFrame:
     times = _month_times(t).join(registry.select("asset_key"), "asset_key", "left_semi")
     ends = times.select("asset_key").distinct().select("asset_key", utc_literal(MONTH_END).alias("t"))
     points = times.unionByName(ends)
-    with_prev = with_previous(points, ["asset_key"], ["t"], ["t"], day_bucket("t"), prefix="prev_")
+    with_prev = with_previous(points, ["asset_key"], ["t"], ["t"], prefix="prev_")
     gaps = with_prev.where(F.col("prev_t").isNotNull()).select(
         "asset_key", ((micros(F.col("t")) - micros(F.col("prev_t"))) / float(MICROS_PER_MINUTE)).alias("gap")
     )
@@ -203,12 +202,11 @@ def failed_run_streaks(spark: SparkSession, root: str, min_runs: int = 3) -> Dat
         (F.col("event_kind") == "materialization") & F.col("updated_at").isNotNull(),
     )
     order = ["updated_at", "event_id"]
-    ev = with_running_index(ev, ["asset_key"], order, day_bucket("updated_at"), name="idx")
+    ev = with_running_index(ev, ["asset_key"], order, name="idx")
     ev = ev.withColumn("_ok", F.col("status") == "SUCCESS").withColumn(
         "_ok_idx", F.when(F.col("_ok"), F.col("idx"))
     )
-    ev = with_running_max(ev, ["asset_key"], order, "_ok_idx", day_bucket("updated_at"),
-                          name="last_ok_idx")
+    ev = with_running_max(ev, ["asset_key"], order, "_ok_idx", name="last_ok_idx")
     fails = ev.where(~F.col("_ok")).withColumn("streak", F.coalesce(F.col("last_ok_idx"), F.lit(0)))
     streaks = fails.groupBy("asset_key", "streak").agg(
         F.min(F.struct("updated_at", "event_id")).alias("_first"),
@@ -297,7 +295,7 @@ def row_count_anomalies(spark: SparkSession, root: str, lookback: int = 20,
         (F.col("status") == "SUCCESS") & F.col("updated_at").isNotNull() & F.col("row_count").isNotNull(),
     ).withColumn("x", F.log(F.col("row_count").cast("double") + 1.0))
     hist = with_trailing(ev, ["asset_key"], ["updated_at", "event_id"], "x", lookback,
-                         day_bucket("updated_at"), name="history")
+                         name="history")
     scored = hist.where(F.size("history") >= min_history)
     scored = scored.withColumn("_st", median_and_mad(F.col("history")))
     scored = scored.withColumn("_m", F.col("_st.m")).withColumn("_mad", F.col("_st.mad"))
@@ -646,7 +644,7 @@ def cadence_drift(spark: SparkSession, root: str, factor: float = 2.0,
         "asset_key", "cadence", declared[F.col("cadence")].alias("declared_minutes")
     )
     times = _month_times(t).join(registry.select("asset_key"), "asset_key", "left_semi")
-    p = with_previous(times, ["asset_key"], ["t"], ["t"], day_bucket("t"), prefix="prev_")
+    p = with_previous(times, ["asset_key"], ["t"], ["t"], prefix="prev_")
     gaps = p.where(F.col("prev_t").isNotNull()).select(
         "asset_key", ((micros(F.col("t")) - micros(F.col("prev_t"))) / float(MICROS_PER_MINUTE)).alias("gap")
     )

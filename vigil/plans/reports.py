@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.times import micros, utc_date, utc_literal
-from vigil.operators.ordered import day_bucket, with_previous
+from vigil.operators.ordered import with_previous
 from vigil.operators.reports import (
     alert_transitions,
     asset_health,
@@ -240,7 +240,7 @@ def check_incidents(spark: SparkSession, root: str) -> DataFrame:
     alerts = alert_transitions(open_tables(spark, root)["check_history"])
     paired = with_previous(alerts, ["asset_key", "check_name"], ["evaluated_at", "evaluation_id"],
                            ["alert", "evaluated_at", "evaluation_id", "severity"],
-                           day_bucket("evaluated_at"), prefix="open_")
+                           prefix="open_")
     closed = paired.where((F.col("alert") == "recovered") & (F.col("open_alert") == "failing")).select(
         "asset_key", "check_name", F.col("open_evaluation_id").alias("evaluation_id"),
         F.col("open_severity").alias("severity"), F.col("open_evaluated_at").alias("failing_since"),

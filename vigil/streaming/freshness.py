@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions.times import MICROS_PER_MINUTE, micros, to_micros, utc_literal
-from vigil.operators.ordered import day_bucket, with_previous
+from vigil.operators.ordered import with_previous
 from vigil.sources.writers import path_exists
 from vigil.streaming.feeds import _run, read_feed
 
@@ -41,7 +41,7 @@ def stale_episodes(times: DataFrame, registry: DataFrame, end: str) -> DataFrame
     end_us = to_micros(end)
     upto = times.where(F.col("t") <= utc_literal(end))
     t = upto.join(registry, "asset_key")
-    p = with_previous(t, ["asset_key"], ["t"], ["t"], day_bucket("t"), prefix="prev_")
+    p = with_previous(t, ["asset_key"], ["t"], ["t"], prefix="prev_")
     lim = F.col("max_age_minutes").cast("long") * F.lit(MICROS_PER_MINUTE)
     closed = p.where(
         F.col("prev_t").isNotNull() & (micros(F.col("t")) - micros(F.col("prev_t")) > lim)
