@@ -22,6 +22,7 @@ from vigil.functions.times import (
 )
 from vigil.operators.lineage import distinct_edges, path_levels, reachable, stale_parents
 from vigil.operators.ordered import (
+    with_adaptive_bucket,
     with_previous,
     with_running_index,
     with_running_max,
@@ -202,11 +203,12 @@ def failed_run_streaks(spark: SparkSession, root: str, min_runs: int = 3) -> Dat
         (F.col("event_kind") == "materialization") & F.col("updated_at").isNotNull(),
     )
     order = ["updated_at", "event_id"]
-    ev = with_running_index(ev, ["asset_key"], order, name="idx")
+    ev = with_adaptive_bucket(ev, ["asset_key"], "updated_at", name="_tb")
+    ev = with_running_index(ev, ["asset_key"], order, F.col("_tb"), name="idx")
     ev = ev.withColumn("_ok", F.col("status") == "SUCCESS").withColumn(
         "_ok_idx", F.when(F.col("_ok"), F.col("idx"))
     )
-    ev = with_running_max(ev, ["asset_key"], order, "_ok_idx", name="last_ok_idx")
+    ev = with_running_max(ev, ["asset_key"], order, "_ok_idx", F.col("_tb"), name="last_ok_idx")
     fails = ev.where(~F.col("_ok")).withColumn("streak", F.coalesce(F.col("last_ok_idx"), F.lit(0)))
     streaks = fails.groupBy("asset_key", "streak").agg(
         F.min(F.struct("updated_at", "event_id")).alias("_first"),
