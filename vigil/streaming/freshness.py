@@ -1,9 +1,10 @@
 """Freshness monitoring of an update feed as a stream: stale episodes per asset.
 
 Late updates can split or close an episode that was already reported, so the
-monitor keeps the distinct update times (far fewer than feed rows) in a times
-table and, after every micro-batch, recomputes the episodes of the assets the
-batch touched. Both tables are partitioned by a hash bucket of the asset key:
+monitor keeps the distinct update times (de-duplicated in the state store) in
+a times table, one partition per bucket and micro-batch so a replayed batch
+rewrites its own rows, and after every micro-batch recomputes the episodes of
+the buckets the batch touched. Both tables are partitioned by a hash bucket of the asset key:
 a batch reads and rewrites only its buckets (dynamic partition overwrite), and
 each bucket always holds a marker row so an emptied bucket is still replaced.
 Registered assets that never appear are seeded before the first batch.
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from vigil.functions.times import MICROS_PER_MINUTE, micros, to_micros, utc_literal
 from vigil.operators.ordered import with_previous
 from vigil.sources.writers import path_exists
-from vigil.streaming.feeds import _run, read_feed
+from vigil.streaming.feeds import BATCH_COLUMN, _run, read_feed, use_rocksdb_state
 
 N_BUCKETS = 16
 EPISODE = "episode"
@@ -81,23 +82,25 @@ def monitor_stale_episodes(spark: SparkSession, source: str, schema: T.StructTyp
         _bucket_rows(stale_episodes(seed_times, reg, end), all_buckets).write.mode("overwrite") \
             .partitionBy("bucket").parquet(episodes_table)
 
-    def write(batch: DataFrame, _id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        new = batch.where((F.col("status") == "SUCCESS") & F.col("updated_at").isNotNull()).select(
-            "asset_key", F.col("updated_at").alias("t")
-        ).distinct().join(reg.select("asset_key"), "asset_key", "left_semi")
-        cached = new.withColumn("bucket", asset_bucket()).persist()
+        new = batch.join(reg.select("asset_key"), "asset_key", "left_semi").withColumn(
+            "bucket", asset_bucket()
+        ).persist()
         try:
-            touched = [r[0] for r in cached.select("bucket").distinct().collect()]
+            touched = [r[0] for r in new.select("bucket").distinct().collect()]
             if not touched:
                 return
-            fresh = cached
-            if path_exists(s, times_table):
-                seen = s.read.parquet(times_table).where(F.col("bucket").isin(touched))
-                fresh = cached.join(seen, ["asset_key", "t", "bucket"], "left_anti")
-            fresh.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(times_table)
+            (
+                new.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+                .repartition("bucket")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket", BATCH_COLUMN)
+                .parquet(times_table)
+            )
         finally:
-            cached.unpersist()
+            new.unpersist()
         times = s.read.parquet(times_table).where(F.col("bucket").isin(touched)).select("asset_key", "t")
         reg_b = reg.where(asset_bucket().isin(touched))
         buckets = s.createDataFrame([(b,) for b in touched], "bucket int")
@@ -105,7 +108,13 @@ def monitor_stale_episodes(spark: SparkSession, source: str, schema: T.StructTyp
         rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("bucket").parquet(episodes_table)
 
-    feed = read_feed(spark, source, schema, files_per_batch)
+    use_rocksdb_state(spark)
+    feed = (
+        read_feed(spark, source, schema, files_per_batch)
+        .where((F.col("status") == "SUCCESS") & F.col("updated_at").isNotNull())
+        .select("asset_key", F.col("updated_at").alias("t"))
+        .dropDuplicates(["asset_key", "t"])
+    )
     _run(feed.writeStream.foreachBatch(write), checkpoint, processing_time)
 
 
