@@ -6,7 +6,8 @@ one link per pair, so a key shared by a third of the rows adds one link per
 row, not a quadratic number. Components are then found by min-label
 propagation with pointer jumping: each round takes the smallest label among a
 node's neighbours and then the label of that label, which converges in about
-log(diameter) rounds. Each round is checkpointed.
+log(diameter) rounds. Rounds go on until no label changes, and each is written
+to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.session import cut_lineage
+from vigil.session import stored
 
 
 def star_links(df: DataFrame, node: str, key: Column | Sequence[Column]) -> DataFrame:
@@ -34,14 +35,14 @@ def star_links(df: DataFrame, node: str, key: Column | Sequence[Column]) -> Data
     )
 
 
-def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links``; the component is its smallest node id."""
     e = links.select("src", "dst").unionByName(
         links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct()
-    e = cut_lineage(e)
-    labels = cut_lineage(e.select(F.col("src").alias("node")).distinct().withColumn("comp", F.col("node")))
-    for _ in range(max_rounds):
+    e = stored(e)
+    labels = stored(e.select(F.col("src").alias("node")).distinct().withColumn("comp", F.col("node")))
+    while True:
         from_neighbours = e.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "comp"
         )
@@ -51,12 +52,11 @@ def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
             "node", F.least(F.col("comp"), F.coalesce(F.col("_rep_comp"), F.col("comp"))).alias("comp")
         )
         # The round's labels and whether any changed are stored together, so the
-        # convergence test reads the checkpoint instead of recomputing the round.
+        # convergence test reads the stored table instead of recomputing the round.
         marked = jumped.join(labels.withColumnRenamed("comp", "_old"), "node").select(
             "node", "comp", (F.col("comp") != F.col("_old")).alias("_changed")
         )
-        marked = cut_lineage(marked)
+        marked = stored(marked)
         labels = marked.select("node", "comp")
         if marked.where(F.col("_changed")).isEmpty():
-            break
-    return labels
+            return labels

@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
+import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +27,14 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names, or an error when none is set."""
+    """The shared checkpoint folder the cluster names; without one, an error on a cluster and a new folder in local mode."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        # One process does all the work, so a folder of this machine is shared by all of it.
+        root = tempfile.mkdtemp(prefix="vigil-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
@@ -68,3 +75,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and return it reread.
+
+    Like ``cut_lineage`` it survives the loss of executors, but computes ``df``
+    only once, which matters when its tasks are costly. Each call writes a new
+    folder below ``<checkpoint folder>/stages``; delete old ones when no job
+    that reads them is running.
+    """
+    root = checkpoint_root(df.sparkSession)
+    path = posixpath.join(root, "stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
