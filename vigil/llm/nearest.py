@@ -78,7 +78,7 @@ class BallTree:
         self.ids, self.vectors = ids[order], vectors[order]
         self.centre, self.radius = np.array(self.centre), np.array(self.radius)
 
-    def search(self, query_id: int, query: np.ndarray, k: int, floor: int) -> list[tuple[int, int]]:
+    def search(self, query_id: int, query: np.ndarray, k: int, floor: float) -> list[tuple[int, int]]:
         """The ``k`` best (score, vec_id) with scores from ``floor``, without ``query_id``; ties to smaller ids."""
         point = query.astype(np.float64)
         length = float(np.linalg.norm(point))
@@ -162,7 +162,7 @@ def _search(index: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
                     ids.append(i)
                     vectors.append(vector)
                 else:
-                    asked.append((floor, i, vector))
+                    asked.append((-math.inf if floor == _NONE else floor, i, vector))
             if not ids or not asked:
                 continue
             tree = BallTree(np.array(ids, np.int64), whole(vectors, search.scale), search.leaf)
@@ -201,7 +201,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, search: Search = Search(), id_
     split = {name: -(-rows // search.shard_rows) for name, rows, _ in parts}
     of = {length: [(name, int(name.split("/")[1]), reach) for name, _, reach in parts if name.startswith(f"{length}/")]
           for length in pivots}
-    cuts = F.create_map(*[F.lit(x) for item in split.items() for x in item]) if split else F.lit(None)
+    cuts = F.create_map(*[F.lit(x) for item in [("", 1), *split.items()] for x in item])
     index = dealt.withColumn("shard", F.concat_ws("/", "pivot", F.pmod(F.xxhash64("id"), cuts[F.col("pivot")])))
     blocks = max(1, -(-queries.count() // search.block_rows))
 

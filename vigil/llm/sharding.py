@@ -39,32 +39,42 @@ def _numbered(rows: DataFrame, by: str, total: int) -> DataFrame:
         "place", (F.col("_begin") + F.col("_row")).cast("long")).drop("_bucket", "_begin", "_row")
 
 
-def propagate(blocks: DataFrame, quotas: list[int]) -> DataFrame:
+def propagate(blocks: DataFrame, quotas: list[int], least: float = 0.002) -> DataFrame:
     """Move linked documents towards their neighbours: ``blocks`` has ``text_hash``, ``shard`` and the count ``n``.
 
-    Each round, the part of a text's documents outside its largest shard asks to
-    move there. A shard takes the share of the requests that it has room for.
-    Rounds go on as long as they bring more documents together.
+    Each round, documents ask to move to the shard that holds most of their
+    neighbours, of those with room. A shard takes the share of the requests that
+    it has room for, those for texts with few documents first, as these fit in
+    whole. Rounds end when one would move less than the share ``least`` of the
+    linked documents.
     """
     own = Window.partitionBy("text_hash")
-    best = F.max(F.struct("n", F.xxhash64("text_hash", "shard").alias("tie"), "shard")).over(own)["shard"]
-    apart, turn = None, 0
+    size = F.struct("n", F.xxhash64("text_hash", "shard").alias("tie"), "shard")
+    turn = 0
     while True:
-        asked = stored(blocks.withColumn("target", best), "blocks")
-        load = dict(asked.groupBy("shard").agg(F.sum("n")).collect())
-        asks = dict(asked.where("shard <> target").groupBy("target").agg(F.sum("n")).collect())
-        still = sum(asks.values())
-        if not still or (apart is not None and still >= apart):
-            return asked.drop("target")
-        share = [min(1.0, max(0, q - load.get(s, 0)) / asks[s]) if s in asks else 0.0 for s, q in enumerate(quotas)]
-        wanted = F.col("n") * F.element_at(F.array(*map(F.lit, share)), F.col("target") + 1)
-        moved = F.when(F.col("shard") == F.col("target"), 0).otherwise(
-            F.least(F.col("n"), F.floor(wanted + _uniform("text_hash", "shard", F.lit(turn)))))
+        blocks = stored(blocks, "blocks")
+        load = dict(blocks.groupBy("shard").agg(F.sum("n")).collect())
+        total = sum(load.values())
+        room = [max(0, quota - load.get(shard, 0)) for shard, quota in enumerate(quotas)]
+        open_ = F.element_at(F.array(*map(F.lit, room)), F.col("shard") + 1) > 0
+        best = F.max(F.when(open_, size)).over(own)
+        asked = blocks.withColumn("target", F.when(best > size, best["shard"])).withColumn(
+            "many", F.sum("n").over(own) > quotas[0] // 8)
+        asks = {(r["target"], r["many"]): r["n"] for r in
+                asked.where("target IS NOT NULL").groupBy("target", "many").agg(F.sum("n").alias("n")).collect()}
+        few, many = ([asks.get((shard, kind), 0) for shard in range(len(quotas))] for kind in (False, True))
+        if sum(min(a + b, r) for a, b, r in zip(few, many, room, strict=True)) <= least * total:
+            return blocks
+        shares = [F.array(*[F.lit(min(1.0, max(0, r) / max(n, 1))) for r, n in pairs]) for pairs in (
+            list(zip(room, few, strict=True)), [(r - a, b) for r, a, b in zip(room, few, many, strict=True)])]
+        wanted = F.col("n") * F.element_at(F.when(F.col("many"), shares[1]).otherwise(shares[0]), F.col("target") + 1)
+        moved = F.when(F.col("target").isNull(), 0).otherwise(
+            F.least("n", F.floor(wanted + _uniform("text_hash", "shard", F.lit(turn)))))
         parts = F.array(F.struct(F.col("shard"), (F.col("n") - F.col("moved")).alias("n")),
                         F.struct(F.col("target").alias("shard"), F.col("moved").alias("n")))
         blocks = asked.withColumn("moved", moved).select("text_hash", F.inline(parts)).where("n > 0").groupBy(
             "text_hash", "shard").agg(F.sum("n").alias("n"))
-        apart, turn = still, turn + 1
+        turn += 1
 
 
 def balanced_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
