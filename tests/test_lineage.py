@@ -1,6 +1,8 @@
 """Lineage walks on a small made-up graph."""
 
-from vigil.operators.lineage import longest_depth, path_levels, reachable, stale_parents
+import pytest
+
+from vigil.operators.lineage import longest_depth, reachable, stale_parents
 
 
 def edges_df(spark):
@@ -14,14 +16,7 @@ def test_reachable_has_shortest_hops(spark):
                    ("a", "c"): 2, ("b", "d"): 2, ("x", "d"): 2}
 
 
-def test_levels_give_longest_depth_and_ancestors(spark):
-    levels = path_levels(edges_df(spark)).collect()
-    depth, anc = {}, {}
-    for r in levels:
-        depth[r["target"]] = max(depth.get(r["target"], 0), r["level"])
-        anc.setdefault(r["target"], set()).add(r["source"])
-    assert depth == {"b": 1, "c": 2, "d": 3}
-    assert {k: len(v) for k, v in anc.items()} == {"b": 1, "c": 3, "d": 4}
+def test_longest_depth(spark):
     nodes = spark.createDataFrame([(n,) for n in "abcdx"], "node string")
     relaxed = {r["node"]: r["depth"] for r in longest_depth(nodes, edges_df(spark)).collect()}
     assert relaxed == {"a": 0, "x": 0, "b": 1, "c": 2, "d": 3}
@@ -34,3 +29,16 @@ def test_stale_parents_counts_missing_verdicts_as_stale(spark):
     assert got["b"] == (1, 0, [], True)
     assert got["c"] == (2, 2, ["b", "x"], False)
     assert got["d"] == (2, 1, ["c"], False)
+
+
+def test_long_chains_are_followed_to_the_end_and_cycles_refused(spark):
+    chain = [(f"n{k:02d}", f"n{k + 1:02d}") for k in range(12)]
+    edges = spark.createDataFrame(chain, "parent string, child string")
+    nodes = spark.createDataFrame([(f"n{k:02d}",) for k in range(13)], "node string")
+    assert {r["node"]: r["depth"] for r in longest_depth(nodes, edges).collect()} == {f"n{k:02d}": k for k in range(13)}
+    assert reachable(edges).count() == 13 * 12 // 2
+    loop = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a")], "parent string, child string")
+    with pytest.raises(ValueError, match="cycle"):
+        reachable(loop)
+    with pytest.raises(ValueError, match="cycle"):
+        longest_depth(loop.selectExpr("parent AS node"), loop)

@@ -33,17 +33,28 @@ def test_order_payload_rules(spark):
         (15, 200, GOOD.replace('"currency": "eur"', '"currency": 978')),
         (16, 404, "<html><body>Not found</body></html>"),
         (17, 200, "<html><body>Bad gateway</body></html>"),
+        (18, 200, GOOD + " trailing"),
+        (19, 200, GOOD + GOOD),
+        (20, 200, GOOD + "]"),
+        (21, 200, GOOD + "}"),
+        (22, 200, GOOD + "," + GOOD),
+        (23, 200, " " + GOOD + "\n"),
+        (24, 200, GOOD.replace("2026-11-04T18:36:34Z", "2026-11-04T18:36Z")),
+        (25, 200, GOOD.replace("2026-11-04T18:36:34Z", "2026-11-04T18:36:34.123456789Z")),
     ]
     got = classes(spark, rows)
     want = {1: "ok", 2: "http_error", 3: "malformed", 4: "malformed", 5: "malformed", 6: "malformed",
             7: "missing_field", 8: "missing_field", 9: "wrong_type", 10: "wrong_type", 11: "ok",
             12: "wrong_type", 13: "wrong_type", 14: "ok", 15: "wrong_type", 16: "http_error",
-            17: "malformed"}
+            17: "malformed", 18: "malformed", 19: "malformed", 20: "malformed", 21: "malformed", 22: "malformed",
+            23: "ok", 24: "ok", 25: "ok"}
     assert {k: r["class"] for k, r in got.items()} == want
     ok = got[1]
     assert (ok["order_id"], ok["item_id"], ok["quantity"], ok["unit_price"], ok["currency"]) == (7, 8, 2, 3.5, "eur")
     assert ok["placed_at"] == dt.datetime(2026, 11, 4, 18, 36, 34)
     assert got[14]["placed_at"] == dt.datetime(2026, 11, 4, 18, 36, 34, 250000)
+    assert got[24]["placed_at"] == dt.datetime(2026, 11, 4, 18, 36)
+    assert got[25]["placed_at"] == dt.datetime(2026, 11, 4, 18, 36, 34, 123456)
     assert got[11]["unit_price"] == 3.0
     for k in (2, 7, 9):
         assert got[k]["order_id"] is None

@@ -4,10 +4,13 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from vigil.operators import checks as C
 from vigil.plans.publish import gated_write
 from vigil.sources.csv import scan_csv
-from vigil.sources.writers import append_new, materialize, merge_newest, refresh_partitions
+from vigil.sources.writers import append_new, materialize, merge_newest, path_exists, publish, read_published, refresh_partitions
 from vigil.streaming import feeds
 
 UTC = dt.timezone.utc
@@ -29,7 +32,7 @@ def test_gated_write_blocks_and_publishes(spark, scratch_dir):
 
     done = gated_write(good, checks, target, "demo")
     assert {r["published"] for r in done.collect()} == {True}
-    assert sorted(spark.read.parquet(target).collect()) == sorted(good.collect())
+    assert sorted(read_published(spark, target).collect()) == sorted(good.collect())
 
     before = files_with_times(target)
     gated_write(bad, checks, target, "demo")
@@ -38,7 +41,7 @@ def test_gated_write_blocks_and_publishes(spark, scratch_dir):
     warn_only = spark.createDataFrame([(5, "X")], "id long, status string")
     res = gated_write(warn_only, checks, target, "demo", stage=True)
     assert {r["published"] for r in res.collect()} == {True}
-    assert sorted(spark.read.parquet(target).collect()) == sorted(warn_only.collect())
+    assert sorted(read_published(spark, target).collect()) == sorted(warn_only.collect())
 
 
 def test_materialize_replaces_and_logs(spark, scratch_dir):
@@ -50,6 +53,30 @@ def test_materialize_replaces_and_logs(spark, scratch_dir):
     assert [r["asset"] for r in spark.read.parquet(log).collect()] == ["demo.asset", "demo.asset"]
 
 
+def test_failed_write_keeps_the_last_version(spark, scratch_dir):
+    path, log = os.path.join(scratch_dir, "asset"), os.path.join(scratch_dir, "log")
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    materialize(good, path, "demo.asset", log)
+    with pytest.raises(Exception, match="broken"):
+        materialize(good.withColumn("v", F.raise_error(F.lit("broken"))), path, "demo.asset", log)
+    assert sorted(read_published(spark, path).collect()) == sorted(good.collect())
+    assert spark.read.parquet(log).count() == 1
+    doubled = publish(read_published(spark, path).selectExpr("id * 2 AS id", "v"), path)
+    assert sorted(r["id"] for r in doubled.collect()) == [2, 4]
+
+
+def test_unreadable_tables_are_not_taken_for_absent(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "archive")
+    assert not path_exists(spark, path)
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.parquet"), "w") as out:
+        out.write("damaged on purpose for the test")
+    batch = spark.createDataFrame([(1, "a")], "id long, v string")
+    with pytest.raises(Exception):
+        append_new(batch, path, "id")
+    assert os.listdir(path) == ["part-0.parquet"]
+
+
 def test_append_new_is_idempotent_and_keeps_old_partitions(spark, scratch_dir):
     path = os.path.join(scratch_dir, "archive")
     day1 = spark.createDataFrame([(1, dt.date(2026, 11, 1)), (2, dt.date(2026, 11, 1))], "id long, d date")
@@ -73,6 +100,8 @@ def test_refresh_partitions_rewrites_only_chosen_days(spark, scratch_dir):
     got = sorted((r["day"].day, r["n"]) for r in spark.read.parquet(path).collect())
     assert got == [(1, 1), (2, 1), (3, 7)]
     assert {p: os.path.getmtime(p) for p in untouched} == untouched
+    refresh_partitions(new.where("false"), path, "day", [dt.date(2026, 11, 3), dt.date(2026, 11, 4)])
+    assert sorted((r["day"].day, r["n"]) for r in spark.read.parquet(path).collect()) == [(1, 1), (2, 1)]
 
 
 def test_merge_newest_rules_and_rerun(spark):

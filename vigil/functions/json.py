@@ -13,13 +13,22 @@ from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
-# An ISO-8601 UTC time: date, 'T', time with optional fraction, and 'Z' or a zero offset.
-ISO_UTC_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]00:?00)\z"
+# An ISO-8601 UTC time: date, 'T', time with optional seconds and fraction, and 'Z' or a zero offset.
+ISO_UTC_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]00(:?00)?)\z"
 
 
 def parse(col: Column | str) -> Column:
+    """The VARIANT of a text that is one JSON value, else NULL.
+
+    ``try_parse_json`` stops after the first value and ignores what follows, so
+    the text must also parse within an array, as its only element, and within
+    an object: no trailing text or bracket passes both.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_parse_json(c)
+    array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    single = array.isNotNull() & member.isNotNull() & F.variant_get(array, "$[1]", "variant").isNull()
+    return F.when(single, F.try_parse_json(c))
 
 
 def type_of(variant: Column) -> Column:
@@ -66,5 +75,5 @@ def as_string(value: Column) -> Column:
 
 def iso_utc_time(text: Column) -> Column:
     """Parse an ISO-8601 UTC time string to a TIMESTAMP, NULL when it is not one."""
-    ok = text.rlike(ISO_UTC_PATTERN)
-    return F.when(ok, F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")))
+    local = F.regexp_replace(text, r"(Z|[+-]00(:?00)?)\z", "")
+    return F.when(text.rlike(ISO_UTC_PATTERN), F.concat(local, F.lit("Z")).try_cast("timestamp"))

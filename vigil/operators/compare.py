@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def null_safe_join_cond(left: DataFrame, right: DataFrame, cols: Sequence[str],
@@ -175,7 +176,11 @@ def numeric_accuracy(df: DataFrame, truth: DataFrame, keys: Sequence[str], colum
     """
     keys = list(keys)
     j = df.join(_truth_side(truth, keys, [column]), keys, "inner")
-    diff = F.abs(F.col(column) - F.col(f"_t_{column}"))
+    kind = df.schema[column].dataType
+    if isinstance(kind, T.DecimalType) and kind.precision == 38:
+        # The difference of two 38-digit numbers needs 39, for which a decimal place would go.
+        kind = T.DecimalType(37, kind.scale)
+    diff = F.abs(F.col(column).cast(kind) - F.col(f"_t_{column}").cast(kind))
     return j.withColumn("expected", F.col(f"_t_{column}")).withColumn("abs_difference", diff).where(
-        F.col("abs_difference") > F.lit(tolerance)
+        F.col("abs_difference") > F.lit(tolerance).cast(kind)
     ).drop(f"_t_{column}")

@@ -5,7 +5,8 @@ joins only the pairs first found in round ``k - 1`` with the edge list, and
 keeps the pairs not seen before, so each pair is found once, at its shortest
 distance. Each round's new pairs are checkpointed to the shared checkpoint
 folder, which keeps plans short and lets a lost executor recompute one round
-instead of all of them. The loop runs as many rounds as the longest path.
+instead of all of them. The loops end when a round finds nothing new; a cycle is an error,
+as it makes an asset its own source.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.session import cut_lineage
+from vigil.session import stored
 
 
 def distinct_edges(lineage: DataFrame, parent: str = "parent_key", child: str = "child_key") -> DataFrame:
@@ -24,24 +25,24 @@ def distinct_edges(lineage: DataFrame, parent: str = "parent_key", child: str =
     )
 
 
-def reachable(edges: DataFrame, sources: DataFrame | None = None, max_rounds: int = 10_000) -> DataFrame:
+def reachable(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """All (source, target, hops) with target reachable from source by >= 1 edge.
 
     ``edges`` has ``parent`` and ``child``; ``sources`` optionally limits the
     start nodes (a one-column frame named ``source``). ``hops`` is the length
     of the shortest path.
     """
-    e = cut_lineage(edges.select("parent", "child").distinct())
+    e = stored(edges.select("parent", "child").distinct())
     start = e
     if sources is not None:
         start = e.join(sources.select(F.col("source").alias("parent")).distinct(), "parent", "left_semi")
-    frontier = cut_lineage(
+    frontier = stored(
         start.select(F.col("parent").alias("source"), F.col("child").alias("target"),
                      F.lit(1).alias("hops"))
     )
     levels = [frontier]
     hops = 1
-    while hops < max_rounds:
+    while True:
         hops += 1
         found = _union_all(levels)
         step = (
@@ -50,12 +51,18 @@ def reachable(edges: DataFrame, sources: DataFrame | None = None, max_rounds: in
             .distinct()
         )
         new = step.join(found.select("source", "target"), ["source", "target"], "left_anti")
-        new = cut_lineage(new.withColumn("hops", F.lit(hops)))
+        new = stored(new.withColumn("hops", F.lit(hops)))
         if new.isEmpty():
-            break
+            return _union_all(levels)
+        _refuse_cycle(new.where(F.col("source") == F.col("target")))
         levels.append(new)
         frontier = new
-    return _union_all(levels)
+
+
+def _refuse_cycle(closed: DataFrame) -> None:
+    found = closed.select("target").first()
+    if found:
+        raise ValueError(f"the lineage has a cycle through {found['target']}")
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -66,15 +73,16 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def longest_depth(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def longest_depth(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Depth of every node: edges on the longest path from a node without parents.
 
     Depths are relaxed round by round (``depth(child) >= depth(parent) + 1``)
     until nothing changes; the number of rounds is the longest path length.
     """
-    e = cut_lineage(edges.select("parent", "child").distinct())
-    depth = cut_lineage(nodes.select("node").distinct().withColumn("depth", F.lit(0)))
-    for _ in range(max_rounds):
+    e = stored(edges.select("parent", "child").distinct())
+    depth = stored(nodes.select("node").distinct().withColumn("depth", F.lit(0)))
+    # Without a cycle no path has more edges than there are nodes.
+    for _ in range(depth.count() + 1):
         cand = (
             e.join(depth.withColumnRenamed("node", "parent"), "parent")
             .groupBy(F.col("child").alias("node"))
@@ -85,12 +93,12 @@ def longest_depth(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000)
             F.greatest(F.col("depth"), F.coalesce(F.col("cand"), F.lit(0))).alias("depth"),
             (F.coalesce(F.col("cand"), F.lit(0)) > F.col("depth")).alias("_changed"),
         )
-        nxt = cut_lineage(nxt)
+        nxt = stored(nxt)
         changed = not nxt.where("_changed").isEmpty()
         depth = nxt.drop("_changed")
         if not changed:
-            break
-    return depth
+            return depth
+    raise ValueError("the lineage has a cycle")
 
 
 def stale_parents(edges: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -109,28 +117,3 @@ def stale_parents(edges: DataFrame, fresh: DataFrame) -> DataFrame:
     )
     return out.withColumn("all_fresh", F.col("n_stale") == 0)
 
-
-def path_levels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """(source, target, level): target is reachable from source by a path of exactly ``level`` edges.
-
-    Each level is the previous one joined with the edge list and made
-    distinct; levels are checkpointed and the walk stops at the first empty
-    level, so it runs as many rounds as the longest path.
-    """
-    e = cut_lineage(edges.select("parent", "child").distinct())
-    frontier = cut_lineage(e.select(F.col("parent").alias("source"), F.col("child").alias("target"),
-                                    F.lit(1).alias("level")))
-    levels = [frontier]
-    for level in range(2, max_rounds + 2):
-        nxt = (
-            frontier.join(e, frontier["target"] == e["parent"])
-            .select(frontier["source"], e["child"].alias("target"))
-            .distinct()
-            .withColumn("level", F.lit(level))
-        )
-        nxt = cut_lineage(nxt)
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        frontier = nxt
-    return _union_all(levels)

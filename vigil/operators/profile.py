@@ -51,6 +51,12 @@ def _distinct_key(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _sketch_key(c: Column, dtype: T.DataType) -> Column:
+    """The distinct key for sketches, which pass over empty strings."""
+    key = _distinct_key(c, dtype)
+    return F.concat(F.lit("="), key) if isinstance(dtype, T.StringType) else key
+
+
 def _statistics(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, f in enumerate(fields):
@@ -89,7 +95,7 @@ def _exact_distinct(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
 
 def _estimated_distinct(df: DataFrame, fields: list[T.StructField], lg_k: int) -> DataFrame:
     est = df.agg(*[
-        F.hll_sketch_estimate(F.hll_sketch_agg(_distinct_key(F.col(f"`{f.name}`"), f.dataType), lg_k))
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key(F.col(f"`{f.name}`"), f.dataType), lg_k))
         .alias(f"d_{i}")
         for i, f in enumerate(fields)
     ])

@@ -53,10 +53,10 @@ def _block_pairs(threshold: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         a = pdf[pdf["_side"] == 0]
         b = pdf[pdf["_side"] == 1]
-        same = b.empty
+        same = bool((pdf["_ta"] == pdf["_tb"]).all())
         if same:
             b = a
-        if a.empty:
+        if a.empty or b.empty:
             return pd.DataFrame({"vec_id_a": [], "vec_id_b": [], "cosine": []})
         va = np.vstack(a["vec"].to_numpy()).astype(np.float64)
         vb = np.vstack(b["vec"].to_numpy()).astype(np.float64)

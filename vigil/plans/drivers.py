@@ -20,7 +20,7 @@ from vigil.plans.common import open_tables
 
 MAX_DISTANCE_M = 100.0
 # 300 km/h in metres per second.
-MAX_SPEED_MPS = 300_000.0 / 3600.0
+MAX_SPEED_MPS = 83.333333
 
 
 def truth_by_instant(truth: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.times import utc_date
 from vigil.operators import checks as C
-from vigil.operators.compare import net_flows, reconcile_totals
+from vigil.operators.compare import net_flows, numeric_accuracy, reconcile_totals
 from vigil.operators.ordered import sequence_gaps
 from vigil.plans.common import append_history, open_tables, settle
 from vigil.session import cut_lineage
@@ -105,14 +105,10 @@ def ledger_amount_accuracy(spark: SparkSession, root: str, tolerance: str = "0.0
     ledger = t["ledger_entries"].where(F.col("tx_hash").isNotNull()).select(
         "entry_id", "tx_hash", "sender", "receiver", "symbol", "amount"
     )
-    j = ledger.join(truth, ["tx_hash", "sender", "receiver", "symbol"], "inner")
-    diff = F.abs(exact_minus(F.col("amount"), F.col("chain_amount")))
-    return j.withColumn("abs_difference", diff).where(
-        F.col("abs_difference") > F.lit(tolerance).cast(DEC)
-    ).select(
-        "entry_id", "tx_hash", F.col("amount").cast(DEC).alias("ledger_amount"), "chain_amount",
-        "abs_difference",
-    )
+    far = numeric_accuracy(ledger, truth.withColumnRenamed("chain_amount", "amount"),
+                           ["tx_hash", "sender", "receiver", "symbol"], "amount", tolerance)
+    return far.select("entry_id", "tx_hash", F.col("amount").cast(DEC).alias("ledger_amount"),
+                      F.col("expected").alias("chain_amount"), F.col("abs_difference").cast(DEC).alias("abs_difference"))
 
 
 def ledger_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:

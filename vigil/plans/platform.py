@@ -20,7 +20,7 @@ from vigil.functions.times import (
     utc_date,
     utc_literal,
 )
-from vigil.operators.lineage import distinct_edges, path_levels, reachable, stale_parents
+from vigil.operators.lineage import distinct_edges, longest_depth, reachable, stale_parents
 from vigil.operators.ordered import (
     with_adaptive_bucket,
     with_previous,
@@ -369,10 +369,8 @@ def upstream_staleness(spark: SparkSession, root: str) -> DataFrame:
 def lineage_depth(spark: SparkSession, root: str) -> DataFrame:
     """Depth from the sources (longest path) and number of transitive ancestors of every node.
 
-    One level-by-level walk gives every (ancestor, node, path length); the
-    longest path ending at a node starts at a node without parents, so its depth
-    is the deepest level reaching it, and its ancestors are the distinct
-    sources reaching it.
+    Depths are relaxed along the edges until they stand; ancestors are the
+    distinct sources that reach a node, each pair stored once.
     """
     t = open_tables(spark, root)
     edges = distinct_edges(t["asset_lineage"])
@@ -381,9 +379,8 @@ def lineage_depth(spark: SparkSession, root: str) -> DataFrame:
         .unionAll(edges.select(F.col("parent").alias("node")))
         .unionAll(edges.select(F.col("child").alias("node")))
     ).where(F.col("node").isNotNull()).distinct()
-    per_node = path_levels(edges).groupBy(F.col("target").alias("node")).agg(
-        F.max("level").alias("depth"), F.count_distinct("source").alias("n_ancestors")
-    )
+    ancestors = reachable(edges).groupBy(F.col("target").alias("node")).agg(F.count("source").alias("n_ancestors"))
+    per_node = longest_depth(nodes, edges).join(ancestors, "node", "left")
     out = nodes.join(per_node, "node", "left")
     return out.select(
         F.col("node").alias("asset_key"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from vigil.sources.writers import (
     append_new,
     materialize,
     merge_newest,
-    overwrite_in_place,
     path_exists,
+    publish,
+    read_published,
     refresh_partitions,
 )
 
@@ -58,13 +60,13 @@ def gated_write(df: DataFrame, checks: list, path: str, asset: str, stage: bool
     The checks and the write read the same rows: a file-based snapshot is read
     twice, or, with ``stage``, the input is first materialised in the shared
     checkpoint folder and both the checks and the write use that copy. When
-    blocked, the target is not touched at all.
+    blocked, the target is not touched at all; readers use ``read_published``.
     """
     data = cut_lineage(df) if stage else df
     results = settle(run_suite(data, checks))
     published = blocking_failures(results).isEmpty()
     if published:
-        data.write.mode("overwrite").parquet(path)
+        publish(data, path)
     out = settle(results.withColumn("published", F.lit(published)))
     append_history(out.drop("published"), asset)
     return out
@@ -91,12 +93,12 @@ def replica_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the system of record into the replica in place: newest ``updated_at`` wins per account."""
     t = open_tables(spark, root)
     target = workspace(spark, "replica", "accounts", input_tag(t.path("account_replica")))
-    if not path_exists(spark, target):
-        t["account_replica"].withColumn("from_source", F.lit(False)).write.parquet(target)
-    current = spark.read.parquet(target)
+    if not path_exists(spark, posixpath.join(target, "published")):
+        publish(t["account_replica"].withColumn("from_source", F.lit(False)), target)
+    current = read_published(spark, target)
     merged = merge_newest(t["account_records"], current, "account_id", ACCOUNT_COLUMNS)
-    stored = overwrite_in_place(merged.select(*ACCOUNT_COLUMNS, "synced_at", "from_source"), target)
-    return stored.select(*ACCOUNT_COLUMNS, "from_source")
+    newest = publish(merged.select(*ACCOUNT_COLUMNS, "synced_at", "from_source"), target)
+    return newest.select(*ACCOUNT_COLUMNS, "from_source")
 
 
 REFRESH_DAYS = [_dt.date(2026, 11, 25) + _dt.timedelta(days=i) for i in range(7)]
@@ -121,9 +123,10 @@ def update_volume_partitions(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, target):
         volumes.write.mode("overwrite").partitionBy("day").parquet(target)
     days = REFRESH_DAYS
-    recent = update_volumes(
-        t["materializations"].where(utc_date(F.col("updated_at")).isin(days))
-    )
+    first, after = (_dt.datetime.combine(d, _dt.time(), _dt.timezone.utc) for d in (days[0], days[-1] + _dt.timedelta(days=1)))
+    # Compared as it is stored, the time also filters the files' row groups.
+    week = t["materializations"].where((F.col("updated_at") >= F.lit(first)) & (F.col("updated_at") < F.lit(after)))
+    recent = update_volumes(week)
     refresh_partitions(recent, target, "day", days)
     return spark.read.parquet(target).select("day", "asset_key", "n_success", "n_failure", "total_rows")
 

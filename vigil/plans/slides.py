@@ -19,6 +19,7 @@ from vigil.operators.enrich import (
 )
 from vigil.plans.common import append_history, open_tables, settle
 from vigil.session import input_tag, workspace
+from vigil.sources.writers import path_exists
 
 PDF_INPUT = r"\Aslides/[^/]+\.pdf\z"
 THUMBNAIL = r"\Aslides/[^/]+\.jpg\z"
@@ -75,12 +76,11 @@ def slide_excerpts(spark: SparkSession, root: str) -> DataFrame:
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
 
-def lead_sentences(text: str, n: int = 2, max_chars: int = 400) -> str:
+def lead_sentences(text: str, n: int = 2) -> str:
     """A local stand-in generator: the first ``n`` sentences of the text, on one line."""
     flat = " ".join(line.strip(" #*-") for line in text.splitlines() if line.strip())
     parts = [p for p in _SENTENCE_END.split(flat) if p]
-    out = " ".join(parts[:n]).strip()
-    return out[:max_chars]
+    return " ".join(parts[:n]).strip()
 
 
 def slide_descriptions(spark: SparkSession, root: str, generator=lead_sentences,
@@ -97,7 +97,7 @@ def slide_descriptions(spark: SparkSession, root: str, generator=lead_sentences,
     files = open_tables(spark, root)["slide_files"].select("file_id", "path", "file_kind", "text")
     target = workspace(spark, "slide_descriptions", input_tag(root))
     ex = deck_excerpts(files).select("file_id", "path", "excerpt")
-    if _exists(spark, target):
+    if path_exists(spark, target):
         done = spark.read.parquet(target).where(F.col("status") == SUCCEEDED).select("file_id")
         ex = pending_inputs(ex, done, "file_id")
     run_id = uuid.uuid4().hex
@@ -121,14 +121,6 @@ def slide_descriptions(spark: SparkSession, root: str, generator=lead_sentences,
     return latest.select("file_id", "_l.path", "_l.description", "_l.status", "_l.attempts")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 THUMBNAIL_BACKLOG_SQL = r"""
 WITH i AS (SELECT path, regexp_replace(path, '\.pdf', '.jpg') AS thumbnail_path FROM slide_files
            WHERE regexp_full_match(path, 'slides/[^/]+\.pdf'))

@@ -1,29 +1,56 @@
 """Writing tables: materialise with an update log, gated publish, archives, partition refresh, merge.
 
 Plain Parquet folders are the storage; each writer documents what it
-guarantees about partial failure. Jobs that overwrite a table they also read
-first cut the plan's lineage to the shared checkpoint folder, so the write
-never reads the files it is replacing.
+guarantees about partial failure. A table that is replaced as a whole keeps its
+versions side by side, and a small log names the one to read: a write that fails
+leaves the last good version in place, and a job may read the table it replaces.
+Old versions stay until they are removed by hand.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import posixpath
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.session import cut_lineage
+from vigil.session import stored
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """Whether there is a Parquet table at ``path``; one that cannot be read is an error, not absent."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
+def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The last version that ``publish`` completed at ``path``."""
+    log = spark.read.parquet(posixpath.join(path, "published"))
+    version = log.orderBy(F.desc("published_at"), F.desc("version")).first()["version"]
+    return spark.read.format(fmt).load(posixpath.join(path, version))
+
+
+def publish(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return it read back.
+
+    Readers (``read_published``) see the old version until the new one is
+    complete, and go on seeing it when the write fails.
+    """
+    spark = df.sparkSession
+    version = f"version-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(posixpath.join(path, version))
+    done = spark.createDataFrame([(version, _dt.datetime.now(_dt.timezone.utc))], "version string, published_at timestamp")
+    done.coalesce(1).write.mode("append").parquet(posixpath.join(path, "published"))
+    return read_published(spark, path, fmt)
 
 
 def materialize(df: DataFrame, path: str, asset: str, updates_log: str,
@@ -31,14 +58,14 @@ def materialize(df: DataFrame, path: str, asset: str, updates_log: str,
     """Replace the table at ``path`` with ``df`` and log one update for ``asset``.
 
     The log row ``(asset, updated_at)`` is appended only after the write
-    succeeded; a failed write adds no row. Returns the written table read back.
+    succeeded; a failed write adds no row and keeps the last version. Returns the written table read back.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").format(fmt).save(path)
+    table = publish(df, path, fmt)
     done = _dt.datetime.now(_dt.timezone.utc)
     log = spark.createDataFrame([(asset, done)], "asset string, updated_at timestamp")
     log.write.mode("append").parquet(updates_log)
-    return spark.read.format(fmt).load(path)
+    return table
 
 
 def append_new(batch: DataFrame, path: str, key: str | Sequence[str],
@@ -67,16 +94,21 @@ def append_new(batch: DataFrame, path: str, key: str | Sequence[str],
 def refresh_partitions(df: DataFrame, path: str, partition_col: str, values: Sequence) -> None:
     """Recompute and replace only the partitions ``partition_col in values``.
 
-    Uses dynamic partition overwrite: partitions absent from the new rows are
-    left untouched, files and all.
+    Uses dynamic partition overwrite: partitions that are not chosen are left
+    untouched, files and all. A chosen partition without new rows becomes empty.
     """
-    chosen = df.where(F.col(partition_col).isin(list(values)))
+    chosen = stored(df.where(F.col(partition_col).isin(list(values))), "partitions")
     (
         chosen.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
+    filled = {row[0] for row in chosen.select(partition_col).distinct().collect()}
+    for value in set(values) - filled:
+        partition = posixpath.join(path, f"{partition_col}={value}")
+        if path_exists(df.sparkSession, partition):
+            chosen.drop(partition_col).limit(0).write.mode("overwrite").parquet(partition)
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -112,13 +144,3 @@ def merge_newest(source: DataFrame, target: DataFrame, key: str, columns: Sequen
     )
     return out
 
-
-def overwrite_in_place(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` even when ``df`` reads ``path``.
-
-    The result is first checkpointed to the shared checkpoint folder, so the
-    overwrite reads the checkpoint, not the files being replaced.
-    """
-    settled = cut_lineage(df)
-    settled.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
