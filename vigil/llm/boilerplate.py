@@ -26,11 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.words import WordHashes, window_hashes
+from vigil.llm.words import WordHashes, mixed, window_hashes
 from vigil.session import stored
 
 _DIGIT = re.compile(rb"[0-9]")
-_SPACES = b" \t\n\x0b\x0c\r"
 
 
 @dataclass(frozen=True)
@@ -59,37 +58,58 @@ class _Tokens(WordHashes):
         return super().__missing__(word)
 
 
-def _key(h: np.ndarray) -> int:
-    return int(window_hashes(h, len(h)).view(np.int64)[0])
+def _parse(ids: list[int], texts: list[bytes | None], hashes: _Tokens, template: Template) -> pa.RecordBatch:
+    """The lines of some texts, all hashed at once: a span's hash is a difference of running sums."""
+    owners, numbers, counts, words = [], [], [], []
+    for k, text in enumerate(texts):
+        for number, line in enumerate((text or b"").split(b"\n")):
+            if own := line.split():
+                owners.append(k)
+                numbers.append(number)
+                counts.append(len(own))
+                words += own
+    owner, count = np.array(owners, np.int64), np.array(counts, np.int64)
+    start = np.cumsum(count) - count
+    h = hashes.of(words)
+    # A token counts with its place in the line, so equal spans of lines of equal length have equal sums.
+    place = (np.arange(len(h)) - np.repeat(start, count)).astype(np.uint64)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(h + mixed(place + np.uint64(1))))))
+    lead = start + np.minimum(count, template.depth)
+    leaf = mixed(sums[lead] - sums[start] + mixed(count.astype(np.uint64)))
+    pieces = np.minimum(template.segments, start + count - lead)
+    line = np.repeat(np.arange(len(count)), pieces)
+    nth = np.arange(len(line)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begin, end = (lead[line] + (nth + k) * (start + count - lead)[line] // pieces[line] for k in (0, 1))
+    lists = pa.array(np.concatenate(([0], np.cumsum(pieces))), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array([ids[k] for k in owners], pa.int64()), pa.array(numbers, pa.int32()), pa.array(count, pa.int32()),
+         pa.array(_sketches(h, owner, count, len(texts))[owner].view(np.int64)), pa.array(leaf.view(np.int64)),
+         pa.ListArray.from_arrays(lists, pa.array(mixed(sums[end] - sums[begin]).view(np.int64))),
+         pa.ListArray.from_arrays(lists, pa.array(end - begin, pa.int32()))],
+        names=["doc_id", "line", "tokens", "sketch", "leaf", "parts", "sizes"])
+
+
+def _sketches(h: np.ndarray, owner: np.ndarray, count: np.ndarray, texts: int) -> np.ndarray:
+    """For each text the least hash of five successive tokens, or of one token in a text of fewer."""
+    size = np.bincount(owner, count, texts).astype(np.int64)
+    start = np.cumsum(size) - size
+    out = np.zeros(texts, np.uint64)
+    for width, chosen in ((5, np.flatnonzero(size >= 5)), (1, np.flatnonzero((size > 0) & (size < 5)))):
+        if len(chosen):
+            windows = np.append(window_hashes(h, width), np.uint64(2**64 - 1))
+            edges = np.column_stack((start[chosen], start[chosen] + size[chosen] - width + 1)).ravel()
+            out[chosen] = np.minimum.reduceat(windows, edges)[::2]
+    return out
 
 
 def parsed_lines(documents: DataFrame, template: Template) -> DataFrame:
     """A row per line with a word: its leaf, and the hashes and sizes of its segments."""
-    depth = template.depth
-
-    def lines_of(doc_id: int, text: bytes, hashes: _Tokens) -> Iterator[tuple]:
-        lines = [(k, hashes.of(words)) for k, line in enumerate(text.split(b"\n")) if (words := line.split())]
-        if not lines:
-            return
-        every = np.concatenate([h for _, h in lines])
-        sketch = int(window_hashes(every, min(5, len(every))).min().view(np.int64))
-        for k, h in lines:
-            lead = np.concatenate((h[:depth], np.array([len(h)], np.uint64)))
-            cuts = np.linspace(depth, len(h), min(template.segments, max(0, len(h) - depth)) + 1).astype(int)
-            spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)) if len(h) > depth else []
-            yield doc_id, k, len(h), sketch, _key(lead), [_key(h[a:b]) for a, b in spans], [b - a for a, b in spans]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _Tokens()
-        schema = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("tokens", pa.int32()), ("sketch", pa.int64()),
-                            ("leaf", pa.int64()), ("parts", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32()))])
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                ids, texts = (c.to_pylist() for c in batch.slice(first, 1000).columns)
-                rows = [row for i, t in zip(ids, texts, strict=True) for row in lines_of(i, t or b"", hashes)]
-                columns = list(zip(*rows, strict=True)) or [[]] * len(schema)
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)],
-                                                 schema=schema)
+            for first in range(0, batch.num_rows, 500):
+                yield _parse(*(c.to_pylist() for c in batch.slice(first, 500).columns), hashes, template)
 
     return documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, _LINES)
 
