@@ -76,4 +76,5 @@ def as_string(value: Column) -> Column:
 def iso_utc_time(text: Column) -> Column:
     """Parse an ISO-8601 UTC time string to a TIMESTAMP, NULL when it is not one."""
     local = F.regexp_replace(text, r"(Z|[+-]00(:?00)?)\z", "")
+    local = F.regexp_replace(local, r"(T\d{2}:\d{2})\z", "$1:00")
     return F.when(text.rlike(ISO_UTC_PATTERN), F.concat(local, F.lit("Z")).try_cast("timestamp"))
