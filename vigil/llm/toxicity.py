@@ -29,7 +29,7 @@ class Settings:
     """``sample``: the most labelled documents the model is fitted to. ``least_documents`` and ``least_z``:
     in how many of them a term occurs, and how clearly it prefers one label, to be part of the model."""
 
-    sample: int = 20_000
+    sample: int = 16_000
     bits: int = 22
     prefixes: tuple[int, ...] = (4, 5, 6)
     least_documents: int = 3
@@ -121,17 +121,18 @@ def fit(examples: list[tuple[int, bytes]], settings: Settings) -> Model:
     if not 0 < y.sum() < len(y):
         return Model(settings, bias, empty, np.zeros(0), np.zeros((0, settings.factors)))
     own = [np.frombuffer(terms, np.uint32) for _, terms in examples]
-    row = np.repeat(np.arange(len(own)), [len(t) for t in own])
-    term = np.concatenate(own).astype(np.int64)
-    size = 1 << settings.bits
-    seen = np.bincount(term, minlength=size).astype(np.float64)
-    toxic = np.bincount(term, weights=y[row], minlength=size)
+    seen, toxic = np.zeros((2, 1 << settings.bits), np.float32)
+    for label, terms in zip(y, own, strict=True):  # a document has each term once
+        seen[terms] += 1
+        toxic[terms] += label
     p = y.mean()
-    z = (toxic - seen * p) / np.sqrt(np.maximum(seen, 1) * p * (1 - p))
-    known = np.flatnonzero((seen >= settings.least_documents) & (np.abs(z) >= settings.least_z))
-    place = np.full(size, -1)
+    often = np.flatnonzero(seen >= settings.least_documents)
+    z = (toxic[often] - seen[often] * p) / np.sqrt(seen[often] * p * (1 - p))
+    known = often[np.abs(z) >= settings.least_z]
+    place = np.full(1 << settings.bits, -1, np.int32)
     place[known] = np.arange(len(known))
-    row, term = row[place[term] >= 0], place[term[place[term] >= 0]]
+    own = [places[places >= 0] for places in (place[terms] for terms in own)]
+    row, term = np.repeat(np.arange(len(own)), [len(t) for t in own]), np.concatenate(own)
     n, m, k = len(y), len(known), settings.factors
     w, v = np.zeros(m), np.random.default_rng(settings.seed).normal(0, 0.01, (m, k))
     past_b, past_w, past_v = 1e-8, np.full(m, 1e-8), np.full((m, k), 1e-8)
