@@ -19,6 +19,7 @@ import os
 import posixpath
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +48,11 @@ class WordIds(dict):
     def _learn(self, words: Iterable[bytes]) -> None:
         words = list(words)
         texts = [w.decode("utf-8", "replace") for w in words]
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        data, end = np.fromiter(chain.from_iterable(found), "<u4").tobytes(), 0
+        for word, ids in zip(words, found, strict=True):
+            start, end = end, end + 4 * len(ids)
+            self[word] = data[start:end]
 
     def of(self, texts: list[bytes]) -> list[bytes]:
         # Names of special tokens are told from other text by their case.
