@@ -127,7 +127,8 @@ def test_mixture_meets_its_weights(spark):
 def test_packed_tokens_are_those_of_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(7)
-    odd = [None, "", "  ", "It's 3.5%, OK?..", "<|endoftext|> <|ENDOFTEXT|>x.", "É é,. ΣΑΣ a b\x1fc d . \U0001f600.,", "don'T. A.B.,"]
+    odd = [None, "", "  ", "It's 3.5%, OK?..", "<|endoftext|> <|ENDOFTEXT|>x.", "É é,. ΣΑΣ a b\x1fc d . \U0001f600.,", "don'T. A.B.,",
+           "a\x01b \x01 c"]
     rows = [(k, t) for k, t in enumerate(odd + [" ".join(f"Word{rng.randrange(99)}." for _ in range(rng.randrange(900)))
                                                for _ in range(60)])]
     docs = spark.createDataFrame([*rows, rows[10]], TEXTS).selectExpr("*", "0 AS offset").coalesce(2)

@@ -19,7 +19,6 @@ import os
 import posixpath
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,19 +39,32 @@ class WordIds(dict):
     it: a text's ids are then those of its words in a row. ``most`` bounds the memory.
     """
 
+    BREAK = "\x01"
+
     def __init__(self, path: str, most: int = 1_000_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.most = most
+        self.break_ids = self._encode([self.BREAK])[0]
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: Iterable[bytes]) -> None:
-        words = list(words)
-        texts = [w.decode("utf-8", "replace") for w in words]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        data, end = np.fromiter(chain.from_iterable(found), "<u4").tobytes(), 0
-        for word, ids in zip(words, found, strict=True):
-            start, end = end, end + 4 * len(ids)
-            self[word] = data[start:end]
+        """Add ``words``. Many at a time are one text with a break after each, as every call to the tokenizer costs."""
+        mark, joined, alone = self.BREAK.encode(), [], []
+        for word in words:
+            (alone if mark in word or len(self.break_ids) != 1 else joined).append(word)
+        for first in range(0, len(joined), 5000):
+            part = joined[first:first + 5000]
+            text = b"".join(word + b" " + mark + b" " for word in part).decode("utf-8", "replace")
+            ids = np.array(self._encode([text])[0], "<u4")
+            data, start = ids.tobytes(), 0
+            for word, end in zip(part, np.flatnonzero(ids == self.break_ids[0]).tolist(), strict=True):
+                self[word] = data[4 * start:4 * end]
+                start = end + 1
+        for word, ids in zip(alone, self._encode([w.decode("utf-8", "replace") for w in alone]), strict=True):
+            self[word] = np.array(ids, "<u4").tobytes()
 
     def of(self, texts: list[bytes]) -> list[bytes]:
         # Names of special tokens are told from other text by their case.
