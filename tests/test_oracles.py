@@ -6,8 +6,10 @@ import pytest
 from oracle import assert_same
 from vigil.plans import (
     accounts,
+    catalog,
     drivers,
     embeddings,
+    forecasts,
     ledger,
     payloads,
     platform,
@@ -16,6 +18,7 @@ from vigil.plans import (
     reports,
     shared,
     slides,
+    versions,
 )
 
 CASES = [
@@ -90,6 +93,13 @@ CASES = [
     ("update_volume_partitions", publish.update_volume_partitions, publish.UPDATE_VOLUMES_SQL),
     ("replica_upsert", publish.replica_upsert, publish.REPLICA_AFTER_MERGE_SQL),
     ("account_gated_publish", publish.account_gated_publish, publish.GATED_PUBLISH_VERDICTS_SQL),
+    ("branch_balance_accuracy", replica.branch_balance_accuracy, replica.BRANCH_BALANCES_SQL),
+    ("catalog_search_index", catalog.catalog_search_index, catalog.SEARCH_INDEX_SQL),
+    ("freshness_forecast", forecasts.freshness_forecast, forecasts.FRESHNESS_FORECAST_SQL),
+    ("runtime_regressions", forecasts.runtime_regressions, forecasts.RUNTIME_REGRESSIONS_SQL),
+    ("last_good_versions", versions.last_good_versions, versions.LAST_GOOD_VERSIONS_SQL),
+    ("partition_refresh_plan", versions.partition_refresh_plan, versions.PARTITION_WAVES_SQL),
+    ("schema_drift", versions.schema_drift, versions.SCHEMA_DRIFT_SQL),
 ]
 
 

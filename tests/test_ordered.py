@@ -11,6 +11,7 @@ from vigil.operators.ordered import (
     block_bucket,
     day_bucket,
     sequence_gaps,
+    with_adaptive_bucket,
     with_previous,
     with_running_index,
     with_running_max,
@@ -91,3 +92,26 @@ def test_adaptive_buckets_match_plain_windows(events, target):
     prev = with_previous(events, ["k"], ["ts", "id"], ["id"], prefix="p_")
     want_prev = events.select("id", F.lag("id").over(w).alias("p_id"))
     assert sorted(prev.select("id", "p_id").collect()) == sorted(want_prev.collect())
+
+
+def test_a_burst_is_cut_into_many_buckets(spark):
+    # Made-up arrivals: one row, and 9,999 more within 10 milliseconds a month later.
+    rows = spark.range(10_000).selectExpr(
+        "'hot' AS k", "id", "timestamp_micros(if(id = 0, 0, 2592000000000 + id)) AS ts")
+    quiet = [("quiet", 1, None), ("quiet", 2, dt.datetime(2026, 1, 1))]
+    rows = rows.unionByName(spark.createDataFrame(quiet, "k string, id long, ts timestamp"))
+    bucketed = with_adaptive_bucket(rows, ["k"], "ts", target_rows=100)
+    assert bucketed.count() == 10_002
+    sizes = bucketed.where("k = 'hot'").groupBy("_tbucket").agg(
+        F.count("*").alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")).orderBy("_tbucket").collect()
+    assert max(r["n"] for r in sizes) <= 400 and len(sizes) <= 400
+    assert all(a["hi"] < b["lo"] for a, b in zip(sizes, sizes[1:], strict=False))
+    got = with_previous(bucketed, ["k"], ["ts"], ["id"], F.col("_tbucket")).where("k = 'hot' AND id > 0")
+    assert got.where("prev_id = id - 1").count() == 9_999
+
+
+@pytest.mark.parametrize("target", [1, 40, 700])
+def test_buckets_follow_the_order(events, target):
+    sizes = with_adaptive_bucket(events, ["k"], "ts", target_rows=target).groupBy("k", "_tbucket").agg(
+        F.min("ts").alias("lo"), F.max("ts").alias("hi")).orderBy("k", "_tbucket").collect()
+    assert all(a["hi"] < b["lo"] for a, b in zip(sizes, sizes[1:], strict=False) if a["k"] == b["k"])

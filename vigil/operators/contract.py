@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.operators import checks as C
 from vigil.operators.suite import run_suite
@@ -51,3 +52,46 @@ def run_contract(tables: Mapping[str, DataFrame], contract: Mapping[str, Mapping
         )
         out = res if out is None else out.unionByName(res)
     return out
+
+
+SUGGESTIONS = "table_name string, column_name string, test string, accepted array<string>"
+
+
+def _suggested(table: DataFrame, most_values: int) -> list[tuple[str, str, list[str] | None]]:
+    columns = [f for f in table.schema if not isinstance(f.dataType, (T.MapType, T.VariantType))]
+
+    def value(field: T.StructField):
+        c = F.col(f"`{field.name}`")
+        return F.when(~F.isnan(c), c) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else c
+
+    facts = table.agg(F.count(F.lit(1)), *[x for f in columns for x in (
+        F.count(value(f)),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value(f).isNotNull(), F.xxhash64(value(f))), 14)))]).first()
+    n_rows, found = facts[0], []
+    few = []
+    for field, present, distinct in zip(columns, facts[1::2], facts[2::2], strict=True):
+        if n_rows and present == n_rows:
+            found.append((field.name, "not_null", None))
+        # The estimate is within a few percent; columns that may pass are then looked at exactly.
+        if present and distinct > 0.9 * present:
+            repeated = table.select(value(field).alias("v")).where("v IS NOT NULL").groupBy("v").count().where("count > 1")
+            if repeated.isEmpty():
+                found.append((field.name, "unique", None))
+        if isinstance(field.dataType, T.StringType) and 0 < distinct <= 2 * most_values:
+            few.append(field)
+    if few:
+        for field, values in zip(few, table.agg(*[F.collect_set(value(f)) for f in few]).first(), strict=True):
+            if len(values) <= most_values:
+                found.append((field.name, "accepted_values", sorted(values)))
+    return found
+
+
+def suggest_contract(spark: SparkSession, tables: Mapping[str, DataFrame], most_values: int = 10) -> DataFrame:
+    """The tests that every column of ``tables`` passes now: never missing, unique, or of few values.
+
+    Missing is NULL or NaN. ``accepted`` lists the values of a string column with
+    at most ``most_values`` of them. One aggregate per table rules out most
+    columns; only those that look unique are grouped by value. Maps are left out.
+    """
+    rows = [(name, *found) for name, table in tables.items() for found in _suggested(table, most_values)]
+    return spark.createDataFrame(rows, SUGGESTIONS)

@@ -3,9 +3,9 @@
 A plain ``Window.partitionBy(key).orderBy(t)`` sends every row of a key to one
 task, so a key holding a third of the data becomes a third of the job in one
 task. Here each key is cut into *buckets* of its ordering value: by default
-time intervals whose width is chosen per key so that a bucket holds about a
-million rows (a quiet key gets one bucket), or blocks of sequence numbers. Windows run per ``(key, bucket)``,
-and what crosses a bucket border (the previous row, a row offset, the last
+intervals that follow where the key's rows lie, so that each holds about a
+million rows (a quiet key gets one bucket), or blocks of sequence numbers.
+Windows run per ``(key, bucket)``, and what crosses a bucket border (the previous row, a row offset, the last
 ``k`` values) comes from a small per-bucket summary table that has one row
 per ``(key, bucket)``. The results are exact; only the amount of work per
 task is bounded.
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.robust import let
 from vigil.functions.times import MICROS_PER_DAY, micros
 
 BUCKET = "_bucket"
@@ -34,34 +35,47 @@ def day_bucket(ts: Column | str) -> Column:
 # enough for one task.
 TARGET_BUCKET_ROWS = 1_000_000
 
+# Values of a key that are sampled to find where its rows lie.
+SAMPLED_VALUES = 256
+
 
 def with_adaptive_bucket(df: DataFrame, keys: Sequence[str], ts: str, name: str = "_tbucket",
                          target_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
-    """Add ``name``: a time bucket whose width is chosen per key.
+    """Add ``name``: a bucket of ``ts`` that holds about ``target_rows`` rows of its key.
 
-    Each key's time span is cut into about ``count / target_rows`` equal
-    intervals, so a bucket holds about ``target_rows`` rows whether the key is
-    quiet or holds a third of the table; a small key gets a single bucket. The
-    per-key widths come from one partial aggregate (one row per key).
+    A small key is one bucket. A large one is cut at values sampled from it, so a
+    burst gets as many buckets as its rows need, and evenly between them when it
+    is larger still. The sample is chosen by a hash of the values: computing it
+    again, as plans and retries do, gives the same buckets. Rows that share one
+    value of ``ts`` stay together.
     """
     keys = list(keys)
     dtype = df.schema[ts].dataType
     us = micros(F.col(ts)) if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)) else F.col(ts).cast("long")
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi")
-    )
-    width = F.greatest(
-        F.lit(1).cast("long"),
-        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(float(target_rows)) / F.col("_n")).cast("long"),
-    )
-    stats = stats.select(*[F.col(k).alias(f"_w_{k}") for k in keys], width.alias("_w"))
+    hashed = F.xxhash64(us)
+    parts = df.groupBy(*keys, F.pmod(hashed, F.lit(SAMPLED_VALUES)).alias("_part")).agg(
+        F.count(us).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi"), F.min_by(us, hashed).alias("_value"))
+    stats = parts.groupBy(*keys).agg(
+        F.sum("_n").alias("_n"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"),
+        F.array_sort(F.collect_list("_value")).alias("_values"))
+    # Every how many sampled values a cut is due, and into how many pieces what lies between is cut.
+    every = F.greatest(F.lit(1), F.floor(F.lit(float(target_rows * SAMPLED_VALUES)) / F.col("_n"))).cast("int")
+    pieces = F.ceil(F.col("_n") * every / float(target_rows * SAMPLED_VALUES))
+    cuts = F.concat(F.array("_lo"), F.filter("_values", lambda _, i: i % every == every - 1), F.array(F.col("_hi") + 1))
+    stats = stats.select(*[F.col(k).alias(f"_w_{k}") for k in keys],
+                         F.when(F.col("_n") > target_rows, cuts).alias("_cuts"), pieces.alias("_pieces"))
     cond = F.lit(True)
     for k in keys:
         cond = cond & df[k].eqNullSafe(stats[f"_w_{k}"])
-    out = df.join(stats, cond, "left")
-    return out.withColumn(name, F.floor(us / F.coalesce(F.col("_w"), F.lit(1)))).drop(
-        "_w", *[f"_w_{k}" for k in keys]
-    )
+
+    def lower_end(i: Column) -> Column:
+        low, high = F.get("_cuts", i - 1), F.get("_cuts", i)
+        width = F.greatest(F.lit(1), F.ceil((high - low) / F.col("_pieces")))
+        return low + F.floor((us - low) / width) * width
+
+    place = let(F.size(F.filter("_cuts", lambda cut: cut <= us)), lower_end)
+    bucket = F.when(us.isNotNull(), F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(place)).cast("long")
+    return df.join(stats, cond, "left").withColumn(name, bucket).drop("_cuts", "_pieces", *[f"_w_{k}" for k in keys])
 
 
 def block_bucket(n: Column | str, width: int = 4096) -> Column:

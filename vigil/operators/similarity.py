@@ -128,19 +128,18 @@ def lsh_parameters(n: int, threshold: float, recall: float = 0.9,
     return bits, max(1, bands)
 
 
-def _signatures(bits: int, bands: int, seed: int, dim_by_group: dict[int, int]):
-    planes = {
-        d: np.random.default_rng(seed + d).standard_normal((d, bits * bands))
-        for d in dim_by_group
-    }
+def _signatures(bits: int, bands: int, seed: int):
     weights = (1 << np.arange(bits, dtype=np.int64))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        planes: dict[int, np.ndarray] = {}  # made from the seed in each task, as they are too large to send
         for pdf in batches:
             out = []
             for d, part in pdf.groupby("dim"):
                 m = np.vstack(part["vec"].to_numpy()).astype(np.float64)
-                signs = (m @ planes[int(d)]) >= 0
+                if d not in planes:
+                    planes[d] = np.random.default_rng(seed + int(d)).standard_normal((int(d), bits * bands))
+                signs = (m @ planes[d]) >= 0
                 codes = signs.reshape(len(part), bands, bits).astype(np.int64) @ weights
                 out.append(pd.DataFrame({
                     "id": np.repeat(part["id"].to_numpy(), bands),
@@ -167,12 +166,11 @@ def near_duplicates_lsh(df: DataFrame, id_col: str, vec_col: str, threshold: flo
         return df.sparkSession.createDataFrame([], PAIR_SCHEMA)
     n = max(r["n"] for r in stats)
     bits, bands = lsh_parameters(n, threshold, recall)
-    dims = {int(r["dim"]): int(r["n"]) for r in stats}
     schema = T.StructType([
         T.StructField("id", T.LongType()), T.StructField("vec", T.ArrayType(T.DoubleType())),
         T.StructField("dim", T.IntegerType()), T.StructField("band", T.IntegerType()),
         T.StructField("code", T.LongType()),
     ])
-    banded = v.mapInPandas(_signatures(bits, bands, seed, dims), schema)
+    banded = v.mapInPandas(_signatures(bits, bands, seed), schema)
     pairs = tiled_pairs(banded, ["dim", "band", "code"], threshold, tile_rows)
     return pairs.dropDuplicates(["vec_id_a", "vec_id_b"])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.times import utc_date
-from vigil.operators.contract import run_contract
+from vigil.operators.contract import run_contract, suggest_contract
 from vigil.operators.profile import profile_tables
 from vigil.plans.common import append_history, open_tables, settle
+from vigil.session import input_tag, workspace
+from vigil.sources.writers import publish
 
 REGISTRY_KEY = {"relationships": {"to": "asset_registry", "field": "asset_key"}}
 
@@ -70,3 +72,40 @@ def daily_distinct_runs_approx(spark: SparkSession, root: str, lg_k: int = 14) -
         F.hll_sketch_estimate(F.hll_sketch_agg("run_id", lg_k)).cast("double").alias("n_runs_est"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+DRAFTED_TABLES = ["account_records", "asset_registry", "check_history", "driver_pings", "materializations"]
+
+
+def contract_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """A first column contract for five tables, drafted from the data: every test in it passes today."""
+    t = open_tables(spark, root)
+    return suggest_contract(spark, {name: t[name] for name in DRAFTED_TABLES})
+
+
+def search_terms(text: str) -> Column:
+    """The words of a text in lower case: runs of letters and decimal digits of any script."""
+    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.lower)
+
+
+def catalog_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Which assets mention a word in their key or description; replaces the published index when complete."""
+    t = open_tables(spark, root)
+    assets = t["asset_registry"].select("asset_key", "description")
+    words = assets.select("asset_key", F.explode(search_terms("asset_key")).alias("term"), F.lit(1).alias("in_key")).unionByName(
+        assets.select("asset_key", F.explode(search_terms("description")).alias("term"), F.lit(0).alias("in_key")))
+    found = words.groupBy("term", "asset_key").agg(
+        F.sum("in_key").alias("n_in_key"), F.sum(1 - F.col("in_key")).alias("n_in_description"))
+    index = found.join(found.groupBy("term").agg(F.count(F.lit(1)).alias("n_assets")), "term")
+    return publish(index, workspace(spark, "search_index", input_tag(t.path("asset_registry"))))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+SEARCH_INDEX_SQL = r"""
+WITH w AS (SELECT asset_key, unnest(regexp_extract_all(asset_key, '[\p{L}\p{Nd}]+')) AS term, 1 AS k FROM asset_registry
+           UNION ALL
+           SELECT asset_key, unnest(regexp_extract_all(description, '[\p{L}\p{Nd}]+')), 0 FROM asset_registry)
+SELECT lower(term) AS term, asset_key, sum(k)::BIGINT, sum(1 - k)::BIGINT, count(*) OVER (PARTITION BY lower(term))
+FROM w GROUP BY lower(term), asset_key
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigil.operators.compare import replica_diff as diff_tables
 from vigil.operators.compare import verify_load
@@ -28,6 +29,28 @@ def load_verification(spark: SparkSession, root: str) -> DataFrame:
                        t["account_replica"].select(*ACCOUNT_COLUMNS), "account_type", ACCOUNT_COLUMNS)
 
 
+def branch_balance_accuracy(spark: SparkSession, root: str, percent: int = 1) -> DataFrame:
+    """Branches whose total balance in the replica is off the true total by more than ``percent`` percent."""
+    t = open_tables(spark, root)
+    balances = t["account_records"].select("branch_code", F.col("balance").alias("true")).unionByName(
+        t["account_replica"].select("branch_code", F.col("balance").alias("reported")), allowMissingColumns=True)
+    none = F.lit(0).cast("decimal(28,2)")
+    totals = balances.groupBy("branch_code").agg(
+        F.coalesce(F.sum("true"), none).alias("true"), F.coalesce(F.sum("reported"), none).alias("reported"))
+    difference = F.col("reported") - F.col("true")
+    return totals.where(F.abs(difference) * 100 > F.abs("true") * percent).select(
+        "branch_code", *[c.cast("decimal(38,2)").alias(name) for name, c in (
+            ("true_total", F.col("true")), ("reported_total", F.col("reported")), ("difference", difference))])
+
+
+BRANCH_BALANCES_SQL = """
+WITH b AS (SELECT branch_code, balance AS t, 0 AS r FROM account_records
+           UNION ALL SELECT branch_code, 0, balance FROM account_replica),
+s AS (SELECT branch_code, coalesce(sum(t), 0)::DECIMAL(38,2) AS t, coalesce(sum(r), 0)::DECIMAL(38,2) AS r FROM b GROUP BY ALL)
+SELECT branch_code, t, r, r - t FROM s WHERE abs(r - t) * 100 > abs(t)
+"""
+
+
 _CMP = ["first_name", "last_name", "email", "account_type", "branch_code", "balance", "opened_at", "updated_at"]
 
 REPLICA_DIFF_SQL = """
