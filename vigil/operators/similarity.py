@@ -10,18 +10,20 @@ more than two tiles, and no pair below the threshold is ever materialised.
   compared, so the result is exact (the work is quadratic by nature).
 * ``near_duplicates_lsh``: groups are random-hyperplane (SimHash) band
   signatures (Charikar 2002); only vectors that agree on a band are compared,
-  so the work grows as n^(1 + rho) with rho < 1 instead of n^2. Each pair found
-  is verified exactly, so no false pair is reported.
+  so the work grows as n^(1 + rho) with rho < 1 instead of n^2. A vector enters
+  its bands as a sketch of ``SKETCH_BITS`` further signs; few unrelated pairs
+  pass a comparison of sketches, and those that pass are joined with their
+  vectors and verified exactly, so no false pair is reported.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +32,7 @@ PAIR_SCHEMA = T.StructType([
     T.StructField("vec_id_b", T.LongType()),
     T.StructField("cosine", T.DoubleType()),
 ])
+SKETCH_BITS = 512
 
 
 def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -49,7 +52,17 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     return d.where(norm2 > 0).withColumn("dim", F.size("vec"))
 
 
-def _block_pairs(threshold: float):
+def _stacked(vectors: pd.Series) -> np.ndarray:
+    return np.vstack(vectors.to_numpy()).astype(np.float64)
+
+
+def _signs(sketches: pd.Series) -> np.ndarray:
+    """Packed sign bits as rows of 1 and -1."""
+    packed = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)
+    return np.unpackbits(packed, axis=1).astype(np.float32) * 2 - 1
+
+
+def _block_pairs(threshold: float, unpack: Callable[[pd.Series], np.ndarray]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         a = pdf[pdf["_side"] == 0]
         b = pdf[pdf["_side"] == 1]
@@ -58,8 +71,7 @@ def _block_pairs(threshold: float):
             b = a
         if a.empty or b.empty:
             return pd.DataFrame({"vec_id_a": [], "vec_id_b": [], "cosine": []})
-        va = np.vstack(a["vec"].to_numpy()).astype(np.float64)
-        vb = np.vstack(b["vec"].to_numpy()).astype(np.float64)
+        va, vb = unpack(a["vec"]), unpack(b["vec"])
         va /= np.linalg.norm(va, axis=1, keepdims=True)
         vb /= np.linalg.norm(vb, axis=1, keepdims=True)
         sims = va @ vb.T
@@ -78,16 +90,17 @@ def _block_pairs(threshold: float):
     return run
 
 
-def tiled_pairs(vectors: DataFrame, group_cols: list[str], threshold: float,
-                tile_rows: int = 512) -> DataFrame:
+def tiled_pairs(vectors: DataFrame, group_cols: list[str], threshold: float, tile_rows: int = 512,
+                unpack: Callable[[pd.Series], np.ndarray] = _stacked) -> DataFrame:
     """All pairs with cosine >= ``threshold`` among vectors sharing ``group_cols``.
 
-    ``vectors`` has ``id``, ``vec`` and the group columns. Each group of size
+    ``vectors`` has ``id``, ``vec`` (which ``unpack`` turns into rows of a matrix)
+    and the group columns. Each group of size
     ``s`` gets ``ceil(s / tile_rows)`` tiles; a row is sent once to every tile
     pair that contains its tile. Pairs are unordered with ``vec_id_a < vec_id_b``;
     a pair found in several groups appears once per group.
     """
-    sizes = vectors.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = vectors.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
     v = vectors.join(sizes, group_cols).withColumn(
         "_tiles", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(tile_rows))).cast("int")
     )
@@ -101,7 +114,7 @@ def tiled_pairs(vectors: DataFrame, group_cols: list[str], threshold: float,
         F.when(F.col("_tile") <= F.col("_other"), F.lit(0)).otherwise(F.lit(1)).alias("_side"),
     )
     return v.groupBy(*group_cols, "_ta", "_tb").applyInPandas(
-        _block_pairs(threshold), PAIR_SCHEMA
+        _block_pairs(threshold, unpack), PAIR_SCHEMA
     )
 
 
@@ -134,43 +147,57 @@ def _signatures(bits: int, bands: int, seed: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         planes: dict[int, np.ndarray] = {}  # made from the seed in each task, as they are too large to send
         for pdf in batches:
-            out = []
             for d, part in pdf.groupby("dim"):
-                m = np.vstack(part["vec"].to_numpy()).astype(np.float64)
                 if d not in planes:
-                    planes[d] = np.random.default_rng(seed + int(d)).standard_normal((int(d), bits * bands))
-                signs = (m @ planes[d]) >= 0
-                codes = signs.reshape(len(part), bands, bits).astype(np.int64) @ weights
-                out.append(pd.DataFrame({
-                    "id": np.repeat(part["id"].to_numpy(), bands),
-                    "vec": np.repeat(part["vec"].to_numpy(), bands),
-                    "dim": np.repeat(part["dim"].to_numpy(), bands),
-                    "band": np.tile(np.arange(bands, dtype=np.int32), len(part)),
-                    "code": codes.reshape(-1),
-                }))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+                    planes[d] = np.random.default_rng(seed + int(d)).standard_normal((int(d), bits * bands + SKETCH_BITS))
+                for first in range(0, len(part), 256):  # bounds the rows made at a time
+                    some = part.iloc[first:first + 256]
+                    signs = (_stacked(some["vec"]) @ planes[d]) >= 0
+                    codes = signs[:, SKETCH_BITS:].reshape(len(some), bands, bits).astype(np.int64) @ weights
+                    sketches = [row.tobytes() for row in np.packbits(signs[:, :SKETCH_BITS], axis=1)]
+                    yield pd.DataFrame({
+                        "id": np.repeat(some["id"].to_numpy(), bands),
+                        "vec": np.repeat(np.array(sketches, object), bands),
+                        "dim": np.int32(d),
+                        "band": np.tile(np.arange(bands, dtype=np.int32), len(some)),
+                        "code": codes.reshape(-1),
+                    })
 
     return run
 
 
+def sketch_threshold(threshold: float, misses: float = 2.5) -> float:
+    """The least cosine of two sign sketches whose vectors have a cosine of ``threshold``.
+
+    ``misses`` standard deviations of leeway let 99% of the pairs at the threshold pass, and more above it.
+    """
+    differ = math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    return 1.0 - 2.0 * (differ + misses * math.sqrt(differ * (1.0 - differ) / SKETCH_BITS)) - 1e-6
+
+
 def near_duplicates_lsh(df: DataFrame, id_col: str, vec_col: str, threshold: float,
-                        seed: int = 42, recall: float = 0.9, tile_rows: int = 512) -> DataFrame:
+                        seed: int = 42, recall: float = 0.9, tile_rows: int = 512,
+                        bits: int | None = None, bands: int | None = None) -> DataFrame:
     """Pairs with cosine >= ``threshold`` found through SimHash band buckets, verified exactly.
 
-    The same ``seed`` gives the same hyperplanes, hence the same output.
+    The same ``seed`` gives the same hyperplanes, hence the same output. ``bits``
+    and ``bands`` follow from the number of vectors and ``recall`` unless given;
+    given ones keep a pair's fate independent of how many other vectors there are.
     """
     v = usable_vectors(df, id_col, vec_col)
-    stats = v.groupBy("dim").agg(F.count(F.lit(1)).alias("n")).collect()
-    if not stats:
-        return df.sparkSession.createDataFrame([], PAIR_SCHEMA)
-    n = max(r["n"] for r in stats)
-    bits, bands = lsh_parameters(n, threshold, recall)
-    schema = T.StructType([
-        T.StructField("id", T.LongType()), T.StructField("vec", T.ArrayType(T.DoubleType())),
-        T.StructField("dim", T.IntegerType()), T.StructField("band", T.IntegerType()),
-        T.StructField("code", T.LongType()),
-    ])
-    banded = v.mapInPandas(_signatures(bits, bands, seed), schema)
-    pairs = tiled_pairs(banded, ["dim", "band", "code"], threshold, tile_rows)
-    return pairs.dropDuplicates(["vec_id_a", "vec_id_b"])
+    if bits is None or bands is None:
+        largest = v.groupBy("dim").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+        bits, bands = lsh_parameters(largest or 0, threshold, recall)
+    banded = v.mapInPandas(_signatures(bits, bands, seed), "id long, vec binary, dim int, band int, code long")
+    near = tiled_pairs(banded, ["dim", "band", "code"], sketch_threshold(threshold), tile_rows, _signs)
+    near = near.select("vec_id_a", "vec_id_b").distinct()
+    a, b = (v.select(F.col("id").alias(f"vec_id_{side}"), F.col("vec").alias(f"_{side}"), F.col("dim").alias(f"_d{side}"))
+            for side in "ab")
+
+    def dot(x: str, y: str) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, p: total + p)
+
+    both = near.join(a, "vec_id_a").join(b, "vec_id_b").where("_da = _db")
+    cosine = dot("_a", "_b") / F.sqrt(dot("_a", "_a") * dot("_b", "_b"))
+    return both.select("vec_id_a", "vec_id_b", cosine.alias("cosine")).where(F.col("cosine") >= threshold).groupBy(
+        "vec_id_a", "vec_id_b").agg(F.max("cosine").alias("cosine"))
