@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from vigil.operators.ordered import (
     block_bucket,
-    day_bucket,
     sequence_gaps,
     with_adaptive_bucket,
     with_previous,
@@ -19,6 +18,10 @@ from vigil.operators.ordered import (
 )
 
 
+def day_bucket(ts):
+    return F.floor(F.unix_micros(ts) / F.lit(24 * 3_600_000_000))
+
+
 @pytest.fixture(scope="module")
 def events(spark):
     rng = random.Random(7)

@@ -5,7 +5,6 @@ from vigil.functions.text import drop_lines, strip_trailing_newlines, utf8_lengt
 from vigil.functions.times import micros, ntz_as_utc, utc_date, utc_literal
 from vigil.functions.values import (
     EMAIL_PATTERN,
-    in_set,
     is_missing,
     matches_whole,
     normalize_text,
@@ -16,7 +15,6 @@ __all__ = [
     "EMAIL_PATTERN",
     "drop_lines",
     "haversine_m",
-    "in_set",
     "is_missing",
     "matches_whole",
     "micros",

@@ -32,19 +32,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def seconds_between(later: Column | str, earlier: Column | str) -> Column:
-    """``later - earlier`` in seconds, fractional."""
-    return (micros(later) - micros(earlier)) / F.lit(float(MICROS_PER_SECOND))
-
-
-def minutes_between(later: Column | str, earlier: Column | str) -> Column:
-    return (micros(later) - micros(earlier)) / F.lit(float(MICROS_PER_MINUTE))
-
-
-def from_micros(us: Column) -> Column:
-    return F.timestamp_micros(us)
-
-
 def utc_literal(value: str | _dt.datetime) -> Column:
     """A TIMESTAMP literal for a UTC wall-clock time like ``'2026-12-02 00:00:00'``."""
     return F.timestamp_micros(F.lit(to_micros(value)))

@@ -50,14 +50,3 @@ def normalize_text(col: Column | str) -> Column:
     """Lower-case with full Unicode case mapping and strip white space at both ends."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(F.lower(c), r"(?U)\A\s+|\s+\z", "")
-
-
-def in_set(col: Column | str, values: list) -> Column:
-    """Membership in an allowed set.
-
-    NULL in ``values`` is rejected because ``x NOT IN (a, NULL)`` is never true.
-    """
-    if any(v is None for v in values):
-        raise ValueError("an allowed set may not contain NULL")
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isin(list(values))

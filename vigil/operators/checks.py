@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.values import EMAIL_PATTERN, is_missing, matches_whole
+from vigil.functions.values import is_missing, matches_whole
 
 ERROR = "ERROR"
 WARN = "WARN"
@@ -108,11 +108,6 @@ def matches_format(column: str, pattern: str, name: str | None = None,
     )
 
 
-def valid_email(column: str, name: str | None = None, dimension: str = "validity",
-                severity: str = ERROR) -> RowCheck:
-    return matches_format(column, EMAIL_PATTERN, name or f"{column}_format", dimension, severity)
-
-
 def missing_fields(df: DataFrame, required: Sequence[str]) -> Column:
     """Array of the names of the required fields that are missing, in the given order."""
     flags = [F.when(is_missing(F.col(c), _dtype(df, c)), F.lit(c)) for c in required]

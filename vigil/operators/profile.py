@@ -1,15 +1,13 @@
 """Catalog profiles: per column its type, counts, distinct values and range.
 
-A table is profiled with two aggregates over one read plan:
-
-* **statistics** — rows, NULLs, NaNs, minimum and maximum of every column in a
-  single global aggregate (one partial row per task);
-* **distinct values** — either exact, by unpivoting each row into
-  ``(column, value)`` pairs and counting distinct pairs with a hash aggregate
-  (partial aggregation removes repeats before the shuffle), or estimated with
-  DataSketches HLL sketches (``hll_sketch_agg``), one fixed-size, mergeable
-  sketch per column and task, so nothing proportional to the distinct values is
-  shuffled.
+* **statistics** — rows, NULLs, NaNs, minimum and maximum of every column come
+  from a single global aggregate (one partial row per task);
+* **estimated distinct values** are part of that same aggregate: DataSketches HLL
+  sketches, one fixed-size, mergeable sketch per column and task, so a table is
+  read once and nothing proportional to the distinct values is shuffled;
+* **exact distinct values** take a second pass, which unpivots each row into
+  ``(column, value)`` pairs and counts distinct pairs with a hash aggregate
+  (partial aggregation removes repeats before the shuffle).
 """
 
 from __future__ import annotations
@@ -57,7 +55,8 @@ def _sketch_key(c: Column, dtype: T.DataType) -> Column:
     return F.concat(F.lit("="), key) if isinstance(dtype, T.StringType) else key
 
 
-def _statistics(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
+def _statistics(df: DataFrame, fields: list[T.StructField], lg_k: int | None) -> DataFrame:
+    """Counts and ranges, and with ``lg_k`` also estimates of the distinct values."""
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
@@ -68,6 +67,8 @@ def _statistics(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
             F.min(ranged).alias(f"min_{i}"),
             F.max(ranged).alias(f"max_{i}"),
         ]
+        if lg_k is not None:
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key(c, f.dataType), lg_k)).alias(f"distinct_{i}"))
     stats = df.agg(*aggs)
     rows = F.array(*[
         F.struct(
@@ -79,6 +80,7 @@ def _statistics(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
             F.col(f"nan_{i}").cast("long").alias("n_nan"),
             _as_text(F.col(f"min_{i}"), f.dataType).alias("min_value"),
             _as_text(F.col(f"max_{i}"), f.dataType).alias("max_value"),
+            *([] if lg_k is None else [F.col(f"distinct_{i}").cast("double").alias("n_distinct_est")]),
         )
         for i, f in enumerate(fields)
     ])
@@ -93,25 +95,13 @@ def _exact_distinct(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
     return pairs.distinct().groupBy("idx").agg(F.count(F.lit(1)).alias("n_distinct"))
 
 
-def _estimated_distinct(df: DataFrame, fields: list[T.StructField], lg_k: int) -> DataFrame:
-    est = df.agg(*[
-        F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key(F.col(f"`{f.name}`"), f.dataType), lg_k))
-        .alias(f"d_{i}")
-        for i, f in enumerate(fields)
-    ])
-    rows = F.array(*[F.struct(F.lit(i).alias("idx"), F.col(f"d_{i}").cast("double").alias("n_distinct_est"))
-                     for i in range(len(fields))])
-    return est.select(F.inline(rows))
-
-
 def profile_table(df: DataFrame, table_name: str, exact: bool = True, lg_k: int = HLL_LG_K) -> DataFrame:
     """One row per column: type, rows, NULLs, NaNs, distinct values (exact or estimated) and range."""
     fields = [f for f in df.schema.fields if _profilable(f.dataType)]
-    stats = _statistics(df, fields)
-    distinct = _exact_distinct(df, fields) if exact else _estimated_distinct(df, fields, lg_k)
+    out = _statistics(df, fields, None if exact else lg_k)
     name = "n_distinct" if exact else "n_distinct_est"
-    zero = F.lit(0).cast("long" if exact else "double")
-    out = stats.join(distinct, "idx", "left").withColumn(name, F.coalesce(F.col(name), zero))
+    if exact:
+        out = out.join(_exact_distinct(df, fields), "idx", "left").withColumn(name, F.coalesce(name, F.lit(0).cast("long")))
     return out.select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type", "n_rows", "n_nulls", "n_nan",
         name, "min_value", "max_value",

@@ -107,9 +107,8 @@ def missed_periods(updates: DataFrame, assets: DataFrame, key: str, ts: str, hou
     reg = assets.select(key, F.col(hours).cast("long").alias("_h")).withColumn(
         "_n", F.floor(F.lit(window_hours) / F.col("_h"))
     )
-    us = micros(F.col(ts))
-    hour_idx = updates.where(F.col(ts).isNotNull() & (us >= start_us) & (us < end_us)).select(
-        key, F.floor((us - F.lit(start_us)) / F.lit(MICROS_PER_HOUR)).alias("_hour")
+    hour_idx = updates.where((F.col(ts) >= utc_literal(start)) & (F.col(ts) < utc_literal(end))).select(
+        key, F.floor((micros(F.col(ts)) - F.lit(start_us)) / F.lit(MICROS_PER_HOUR)).alias("_hour")
     ).distinct()
     delivered = hour_idx.join(reg, key).select(key, F.floor(F.col("_hour") / F.col("_h")).alias("_p")).distinct()
     calendar = reg.where(F.col("_n") > 0).select(

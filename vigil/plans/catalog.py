@@ -52,15 +52,15 @@ def approx_table_profiles(spark: SparkSession, root: str) -> DataFrame:
     return profile_tables({n: t[n] for n in PROFILED_TABLES}, exact=False)
 
 
-def busiest_assets_approx(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+def busiest_assets_approx(spark: SparkSession, root: str, top: int = 10, lg_k: int = 17) -> DataFrame:
     """The ``top`` assets with the most distinct update events.
 
-    Events are counted per asset over distinct (asset, event id) pairs, an
-    aggregate whose hash maps spill to disk, so memory stays bounded; the top
-    rows are kept with a bounded heap, not a full sort.
+    Each asset has one sketch of its event ids, which passes over events that were
+    delivered twice and has 2^``lg_k`` bytes at most (a standard error of 0.3%);
+    only sketches are shuffled. The top rows are kept with a bounded heap.
     """
     m = open_tables(spark, root)["materializations"].select("asset_key", "event_id")
-    counts = m.groupBy("asset_key").agg(F.count_distinct("event_id").cast("double").alias("n_events_est"))
+    counts = m.groupBy("asset_key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("event_id", lg_k)).cast("double").alias("n_events_est"))
     return counts.orderBy(F.col("n_events_est").desc(), F.col("asset_key")).limit(top)
 
 

@@ -26,13 +26,12 @@ from vigil.functions.geo import haversine_m, valid_position
 from vigil.operators.payloads import OK, ORDER_FIELDS, classify_orders
 
 
-def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A file feed as a stream; ``files_per_batch`` bounds the size of each micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
+    """A file feed as a stream; ``files_per_batch`` bounds each micro-batch, None takes all that has landed."""
+    feed = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        feed = feed.option("maxFilesPerTrigger", files_per_batch)
+    return feed.parquet(source)
 
 
 def _run(writer, checkpoint: str, processing_time: str | None = None) -> None:
@@ -58,10 +57,14 @@ def write_batch(batch: DataFrame, target: str, batch_id: int) -> None:
     )
 
 
-def read_sink(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of a sink written by ``write_batch``, without the batch column."""
-    df = spark.read.parquet(target)
-    return df.drop(BATCH_COLUMN)
+def read_sink(spark: SparkSession, target: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """The rows of a sink written by ``write_batch``, without the batch column.
+
+    A sink that no batch has written a row to holds no file to take a schema
+    from; with ``schema`` it reads as an empty table.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(target).drop(BATCH_COLUMN)
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -73,7 +76,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def ingest_updates(spark: SparkSession, source: str, schema: T.StructType, target: str,
-                   checkpoint: str, key: str = "event_id", files_per_batch: int = 1,
+                   checkpoint: str, key: str = "event_id", files_per_batch: int | None = 1,
                    processing_time: str | None = None) -> None:
     """Land an update feed in ``target``, one row per event id.
 
@@ -88,7 +91,7 @@ def ingest_updates(spark: SparkSession, source: str, schema: T.StructType, targe
 
 
 def land_payload_stream(spark: SparkSession, source: str, schema: T.StructType, orders: str,
-                        quarantine: str, checkpoint: str, files_per_batch: int = 1,
+                        quarantine: str, checkpoint: str, files_per_batch: int | None = 1,
                         processing_time: str | None = None) -> None:
     """Validate API responses as they land: ok ones to ``orders``, the rest to ``quarantine``."""
 
@@ -109,7 +112,7 @@ def land_payload_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 def ping_accuracy_stream(spark: SparkSession, source: str, schema: T.StructType, truth: DataFrame,
                          violations: str, checkpoint: str, max_m: float = 100.0,
-                         files_per_batch: int = 1, processing_time: str | None = None) -> None:
+                         files_per_batch: int | None = 1, processing_time: str | None = None) -> None:
     """Check pings against verified positions as they stream in; flagged pings go to ``violations``."""
     t = truth.dropDuplicates(["driver_id", "observed_at"]).select(
         "driver_id", F.col("observed_at").alias("reported_at"),
@@ -128,6 +131,7 @@ def ping_accuracy_stream(spark: SparkSession, source: str, schema: T.StructType,
     _run(writer, checkpoint, processing_time)
 
 
+VIOLATIONS = "ping_id long, driver_id long, reported_at timestamp, distance_m double"
 ALERT_SCHEMA = T.StructType([
     T.StructField("evaluation_id", T.LongType()),
     T.StructField("asset_key", T.StringType()),
@@ -145,27 +149,18 @@ _LAST_RESULT = T.StructType([
 
 def _alert_transitions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per check: emit failing/recovered alerts, keeping only the last verdict as state."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["evaluated_at", "evaluation_id"])
-    prev = state.get[0] if state.exists else None
-    alerts = []
-    last = None
-    for row in pdf.itertuples(index=False):
-        passed = bool(row.passed)
-        if not passed and (prev is None or prev):
-            alerts.append((row.evaluation_id, row.asset_key, row.check_name, "failing",
-                           row.evaluated_at, row.severity))
-        elif passed and prev is not None and not prev:
-            alerts.append((row.evaluation_id, row.asset_key, row.check_name, "recovered",
-                           row.evaluated_at, row.severity))
-        prev = passed
-        last = row
-    if last is not None:
-        state.update((prev, last.evaluated_at, int(last.evaluation_id)))
-    yield pd.DataFrame(alerts, columns=[f.name for f in ALERT_SCHEMA.fields])
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["evaluated_at", "evaluation_id"])
+    passed = rows["passed"].astype(bool)
+    before = passed.shift(fill_value=bool(state.get[0]) if state.exists else True)  # a check starts out passing
+    last = rows.iloc[-1]
+    state.update((bool(passed.iloc[-1]), last["evaluated_at"], int(last["evaluation_id"])))
+    alerts = rows.assign(alert=passed.map({True: "recovered", False: "failing"}))[passed != before]
+    if len(alerts):
+        yield alerts[[f.name for f in ALERT_SCHEMA.fields]]
 
 
 def check_alerts_stream(spark: SparkSession, source: str, schema: T.StructType, alerts: str,
-                        checkpoint: str, files_per_batch: int = 1,
+                        checkpoint: str, files_per_batch: int | None = 1,
                         processing_time: str | None = None) -> None:
     """Raise failing and recovered alerts as check results stream in (in evaluation order).
 
@@ -185,13 +180,14 @@ def check_alerts_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 def balance_stream(spark: SparkSession, ledger_source: str, ledger_schema: T.StructType,
                    chain_source: str, chain_schema: T.StructType, results: str, checkpoint: str,
-                   files_per_batch: int = 1, processing_time: str | None = None) -> None:
-    """Keep ledger and chain net balances per (wallet, token) current; ``results`` holds the mismatches.
+                   files_per_batch: int | None = 1, processing_time: str | None = None) -> None:
+    """Keep ledger and chain net balances per (wallet, token) current in ``results``.
 
     Both feeds become signed flows; a streaming aggregate keeps the running
-    totals in the state store. Each trigger rewrites the mismatch table from
-    the complete totals, so the table always reflects everything read so far.
+    totals in the state store. A trigger writes the totals of the wallets that it
+    changed, which replace the earlier ones as the table is read (``read_mismatches``).
     """
+    use_rocksdb_state(spark)
     dec = "decimal(38,8)"
     zero = F.lit(0).cast(dec)
     led = read_feed(spark, ledger_source, ledger_schema, files_per_batch)
@@ -210,17 +206,19 @@ def balance_stream(spark: SparkSession, ledger_source: str, ledger_schema: T.Str
         F.sum("l").cast(dec).alias("ledger_net"), F.sum("c").cast(dec).alias("chain_net")
     )
 
-    def write(batch: DataFrame, _id: int) -> None:
-        mism = batch.where(F.col("ledger_net") != F.col("chain_net")).select(
-            "wallet", "symbol", "ledger_net", "chain_net",
-            (F.col("ledger_net").cast("decimal(37,8)") - F.col("chain_net").cast("decimal(37,8)"))
-            .cast(dec).alias("difference"),
-        )
-        mism.write.mode("overwrite").parquet(results)
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(write)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, results, i))
     _run(writer, checkpoint, processing_time)
 
 
+def read_mismatches(spark: SparkSession, results: str) -> DataFrame:
+    """Wallets and tokens whose current net balances differ, from what ``balance_stream`` has written."""
+    totals = "wallet string, symbol string, ledger_net decimal(38,8), chain_net decimal(38,8)"
+    written = spark.read.schema(f"{totals}, {BATCH_COLUMN} long").parquet(results)
+    newest = written.groupBy("wallet", "symbol").agg(F.max_by(F.struct("ledger_net", "chain_net"), BATCH_COLUMN).alias("_t"))
+    narrow = [F.col(c).cast("decimal(37,8)") for c in ("ledger_net", "chain_net")]
+    return newest.select("wallet", "symbol", "_t.*").where("ledger_net <> chain_net").withColumn(
+        "difference", (narrow[0] - narrow[1]).cast("decimal(38,8)"))
+
+
 # Reference SQL (DuckDB): the landed update feed is one row per event id.
 LANDED_UPDATES_SQL = "SELECT DISTINCT * FROM materializations"

@@ -1,12 +1,10 @@
 """Freshness monitoring of an update feed as a stream: stale episodes per asset.
 
-Late updates can split or close an episode that was already reported, so the
-monitor keeps the distinct update times (far fewer than feed rows) in a times
-table and, after every micro-batch, recomputes the episodes of the assets the
-batch touched. Both tables are partitioned by a hash bucket of the asset key:
-a batch reads and rewrites only its buckets (dynamic partition overwrite), and
-each bucket always holds a marker row so an emptied bucket is still replaced.
-Registered assets that never appear are seeded before the first batch.
+Late updates, by hours or days, can split or close an episode that seemed
+settled. So the stream keeps what episodes follow from, the distinct update
+times of registered assets, and a micro-batch only adds its own: its cost never
+grows with the history. Episodes are derived from all times when they are asked
+for, which makes them independent of arrival order, batches and restarts.
 """
 
 from __future__ import annotations
@@ -17,16 +15,11 @@ from pyspark.sql import types as T
 
 from vigil.functions.times import MICROS_PER_MINUTE, micros, to_micros, utc_literal
 from vigil.operators.ordered import with_previous
+from vigil.session import stored
 from vigil.sources.writers import path_exists
-from vigil.streaming.feeds import _run, read_feed
+from vigil.streaming.feeds import _run, read_feed, read_sink, write_batch
 
-N_BUCKETS = 16
-EPISODE = "episode"
-MARKER = "marker"
-
-
-def asset_bucket(col="asset_key", n: int = N_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
+UPDATE_TIMES = "asset_key string, t timestamp"
 
 
 def stale_episodes(times: DataFrame, registry: DataFrame, end: str) -> DataFrame:
@@ -60,59 +53,32 @@ def stale_episodes(times: DataFrame, registry: DataFrame, end: str) -> DataFrame
     return closed.unionByName(open_).unionByName(never)
 
 
-def _bucket_rows(episodes: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Episode rows with their bucket, plus one marker row per bucket."""
-    ep = episodes.withColumn("kind", F.lit(EPISODE)).withColumn("bucket", asset_bucket())
-    markers = buckets.select(
-        F.lit(None).cast("string").alias("asset_key"), F.lit(None).cast("timestamp").alias("stale_at"),
-        F.lit(None).cast("timestamp").alias("recovered_at"), F.lit(MARKER).alias("kind"), "bucket",
-    )
-    return ep.unionByName(markers)
-
-
-def monitor_stale_episodes(spark: SparkSession, source: str, schema: T.StructType, registry: DataFrame,
-                           times_table: str, episodes_table: str, checkpoint: str, end: str,
-                           files_per_batch: int = 1, processing_time: str | None = None) -> None:
-    """Run the stale-episode monitor over an update feed until the landed files are processed."""
-    reg = registry.where(F.col("max_age_minutes").isNotNull()).select("asset_key", "max_age_minutes")
-    all_buckets = spark.range(N_BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    if not path_exists(spark, episodes_table):
-        seed_times = spark.createDataFrame([], "asset_key string, t timestamp")
-        _bucket_rows(stale_episodes(seed_times, reg, end), all_buckets).write.mode("overwrite") \
-            .partitionBy("bucket").parquet(episodes_table)
-
-    def write(batch: DataFrame, _id: int) -> None:
-        s = batch.sparkSession
-        new = batch.where((F.col("status") == "SUCCESS") & F.col("updated_at").isNotNull()).select(
-            "asset_key", F.col("updated_at").alias("t")
-        ).distinct().join(reg.select("asset_key"), "asset_key", "left_semi")
-        cached = new.withColumn("bucket", asset_bucket()).persist()
-        try:
-            touched = [r[0] for r in cached.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            fresh = cached
-            if path_exists(s, times_table):
-                seen = s.read.parquet(times_table).where(F.col("bucket").isin(touched))
-                fresh = cached.join(seen, ["asset_key", "t", "bucket"], "left_anti")
-            fresh.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(times_table)
-        finally:
-            cached.unpersist()
-        times = s.read.parquet(times_table).where(F.col("bucket").isin(touched)).select("asset_key", "t")
-        reg_b = reg.where(asset_bucket().isin(touched))
-        buckets = s.createDataFrame([(b,) for b in touched], "bucket int")
-        rows = _bucket_rows(stale_episodes(times, reg_b, end), buckets)
-        rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(episodes_table)
+def _judged(registry: DataFrame) -> DataFrame:
+    return registry.where(F.col("max_age_minutes").isNotNull()).select("asset_key", "max_age_minutes")
+
+
+def follow_update_times(spark: SparkSession, source: str, schema: T.StructType, registry: DataFrame, times_table: str,
+                        checkpoint: str, files_per_batch: int | None = 1, processing_time: str | None = None) -> None:
+    """Add the successful update times that the feed at ``source`` brings to ``times_table``."""
+    judged = _judged(registry).select("asset_key")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        done = batch.where((F.col("status") == "SUCCESS") & F.col("updated_at").isNotNull())
+        times = done.select("asset_key", F.col("updated_at").alias("t")).distinct()
+        write_batch(times.join(judged, "asset_key", "left_semi"), times_table, batch_id)
 
     feed = read_feed(spark, source, schema, files_per_batch)
     _run(feed.writeStream.foreachBatch(write), checkpoint, processing_time)
 
 
-def read_episodes(spark: SparkSession, episodes_table: str) -> DataFrame:
-    return spark.read.parquet(episodes_table).where(F.col("kind") == EPISODE).select(
-        "asset_key", "stale_at", "recovered_at"
-    )
+def current_episodes(spark: SparkSession, times_table: str, registry: DataFrame, end: str) -> DataFrame:
+    """The stale episodes up to ``end`` by all that ``follow_update_times`` has stored so far.
+
+    Assets that the feed never named are judged too, also before its first batch.
+    """
+    times = (read_sink(spark, times_table, UPDATE_TIMES) if path_exists(spark, times_table)
+             else spark.createDataFrame([], UPDATE_TIMES))
+    return stale_episodes(stored(times.distinct(), "times"), _judged(registry), end)
 
 
 # Reference SQL (DuckDB) for the episodes over a whole feed, as of 2026-12-02 00:00 UTC.

@@ -71,7 +71,7 @@ def sensor_alerts(known: DataFrame, registry: DataFrame, start: str | _dt.dateti
 
 
 def follow_updates(spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
-                   files_per_batch: int = 1, processing_time: str | None = None) -> None:
+                   files_per_batch: int | None = 1, processing_time: str | None = None) -> None:
     """Keep ``table`` current with what the feed at ``source`` makes known."""
     feed = read_feed(spark, source, schema, files_per_batch)
     _run(feed.writeStream.foreachBatch(lambda batch, number: write_batch(known_updates(batch), table, number)),
