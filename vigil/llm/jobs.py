@@ -9,7 +9,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import archives, boilerplate, licenses, mixing, near_duplicates, nearest, packing, quality, sharding, toxicity
+from vigil.llm import (
+    archives,
+    boilerplate,
+    infilling,
+    licenses,
+    mixing,
+    near_duplicates,
+    nearest,
+    packing,
+    quality,
+    sharding,
+    toxicity,
+)
 from vigil.session import checkpoint_root
 from vigil.sources.tables import read_table
 
@@ -75,3 +87,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document's text names or contains."""
     return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for learning to fill gaps: its cuts, and checksums of the new and the restored text."""
+    texts = infilling.restored_texts(infilling.fill_in_middle(read_table(spark, folder, "documents")))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))

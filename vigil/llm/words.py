@@ -7,10 +7,11 @@ beside Unicode white space, which belongs to words here.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import xxhash
+from pyspark.sql import DataFrame
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -64,5 +65,16 @@ def shingle_set(h: np.ndarray, width: int) -> np.ndarray:
     return mixed(window_hashes(h, len(h)) + np.uint64(len(h)))
 
 
-def encoded(texts: Iterable[str | None]) -> list[bytes]:
-    return [b"" if t is None else t.encode("utf-8", "replace") for t in texts]
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bounded_batches(texts: DataFrame, most: str = "32m") -> DataFrame:
+    """``texts`` as they are, after limiting how many bytes reach a Python worker at once in this session.
+
+    By rows alone, a batch of very long texts could outgrow the worker. A limit
+    that the user has set stays.
+    """
+    conf = texts.sparkSession.conf
+    if conf.get(BATCH_BYTES, None) is None:
+        conf.set(BATCH_BYTES, most)
+    return texts
