@@ -14,6 +14,7 @@ from vigil.llm import (
     boilerplate,
     infilling,
     licenses,
+    likelihood,
     mixing,
     near_duplicates,
     nearest,
@@ -94,3 +95,10 @@ def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
     texts = infilling.restored_texts(infilling.fill_in_middle(read_table(spark, folder, "documents")))
     return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                         F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is by a language model; a tenth is held out to measure it by."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    scores = likelihood.likelihoods(read_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
