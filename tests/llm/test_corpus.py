@@ -73,6 +73,9 @@ def test_search_equals_brute_force(spark):
         best = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)[:10]
         want += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
     assert sorted(map(tuple, got)) == want
+    empty = vectors.unionByName(spark.createDataFrame([(-40, []), (-41, [])], "vec_id long, embedding array<float>").selectExpr("*", "1 AS score"))
+    again = nearest.top_k(empty, empty.where("vec_id % 20 = 0"), search).collect()
+    assert sorted(map(tuple, again)) == sorted([*want, (-40, 1, -41, 0)])
     assert nearest.top_k(vectors.where("false"), vectors, search).collect() == []
     assert nearest.top_k(vectors, vectors.where("false"), search).collect() == []
 
@@ -121,6 +124,10 @@ def test_mixture_meets_its_weights(spark):
     assert mixed.columns == [*docs.columns, "copy", "position"]
     again = mixing.mix(docs.repartition(7), mixing.repetition_rates(docs, weights))
     assert sorted(map(str, again.collect())) == sorted(map(str, mixed.collect()))
+    clashing = docs.selectExpr("*", "'own' AS copy", "1 AS Position", "2 AS _draw", "3 AS _times", "4 AS _row", "5 AS _from")
+    names = mixing.mix(clashing, mixing.repetition_rates(docs, weights))
+    assert names.columns == [*docs.columns, "_draw", "_times", "_row", "_from", "copy", "position"]
+    assert names.where("copy >= 1 AND _row = 4").count() == mixed.count()
     assert mixing.mix(docs.where("false"), mixing.repetition_rates(docs.where("false"))).collect() == []
 
 

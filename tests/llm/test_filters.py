@@ -77,6 +77,21 @@ def test_pairs_of_terms_decide_toxicity(spark):
     assert toxicity.toxicity(docs.where("false"), marks).collect() == []
 
 
+def test_words_that_say_nothing_alone(spark):
+    """Made-up texts, marked if they have both of two words or neither: each word is as frequent in both kinds."""
+    rng = random.Random(5)
+    rows, labels = [], []
+    for k in range(4000):
+        one, two = rng.random() < 0.5, rng.random() < 0.5
+        words = [f"{rng.choice('abcdefgh')}{rng.randrange(60)}" for _ in range(25)] + ["grumbly"] * one + ["marsfolk"] * two
+        rng.shuffle(words)
+        rows.append((k, " ".join(words)))
+        labels.append((k, int(one == two)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = toxicity.toxicity(docs, spark.createDataFrame(labels[:3000], "doc_id long, toxic int")).where("doc_id >= 3000").collect()
+    assert sum((r["score"] >= 0.5) == bool(labels[r["doc_id"]][1]) for r in scores) >= 950
+
+
 def test_recurring_templates_go_and_copies_stay(spark):
     rng = random.Random(4)
     rows = []
@@ -96,6 +111,24 @@ def test_recurring_templates_go_and_copies_stay(spark):
     assert boilerplate.drop_boilerplate(docs.where("false")).collect() == []
 
 
+def test_numbers_and_source_code_stay(spark):
+    """Made-up files: rows of numbers and common lines of code are alike in all of them, one notice is too."""
+    rng = random.Random(8)
+    code = ["}", "return x", "else {", "    i += 1", "import os", "from typing import Any", "for (int i = 0; i < n; i++) {", "#include <stdio.h>"]
+    notice = "This file is part of the example collection and comes without warranty"
+    rows, want = [], {}
+    for k in range(60):
+        numbers = [" ".join(str(rng.randrange(10**6)) for _ in range(5)) for _ in range(3)]
+        body = [*numbers, *code, prose(rng, 12, 5000)]
+        rng.shuffle(body)
+        want[k] = "\n".join(body)
+        rows.append((k, "\n".join([body[0], notice, *body[1:]])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "7 AS dropped_lines", "8 AS _id", "9 AS _drops")
+    got = boilerplate.drop_boilerplate(docs)
+    assert got.columns == ["doc_id", "text", "_id", "_drops", "dropped_lines"]
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == want
+
+
 def brute_force(words, template, threshold):
     """The best Dice coefficient of any passage as long as the template."""
     size = min(len(template), len(words))

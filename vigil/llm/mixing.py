@@ -62,6 +62,7 @@ def mix(documents: DataFrame, rates: DataFrame, seed: int = 42) -> DataFrame:
 
     Keeps the columns of ``documents`` and adds ``copy`` (from 1) and
     ``position``: a random number by which the rows of every file are sorted.
+    Columns of ``documents`` with these names are replaced.
     A null source is a source like others; null texts count as empty; repeated
     rows are repeated alike.
     """
@@ -72,12 +73,14 @@ def mix(documents: DataFrame, rates: DataFrame, seed: int = 42) -> DataFrame:
             yield pd.DataFrame({"_source": batch["source"], "_first": [f for f, _ in found],
                                 "_steps": [s for _, s in found]})
 
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) * F.lit(2.0**-53)
     # Stored, its size is known when the join is planned, so no text moves if it is small.
     table = stored(rates.select("source", "rate").where("rate > 0").mapInPandas(
         steps, "_source string, _first long, _steps array<double>"), "rates")
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) * F.lit(2.0**-53)
+    kept = [c for c in documents.columns if c.lower() not in ("copy", "position")]
+    rows = documents.select(F.struct(*kept).alias("_row"), F.col("source").alias("_from"), draw.alias("_draw"))
     times = F.col("_first") + F.size(F.filter("_steps", lambda s: s <= F.col("_draw")))
-    drawn = documents.withColumn("_draw", draw).join(table, F.expr("source <=> _source")).withColumn("_times", times)
-    copies = drawn.where("_times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times"))))
-    placed = copies.withColumn("position", F.xxhash64("doc_id", "copy", "_draw", F.lit(seed + 1)))
-    return placed.select(*documents.columns, "copy", "position").repartition("position").sortWithinPartitions("position")
+    drawn = rows.join(table, F.expr("_from <=> _source")).withColumn("_times", times).where("_times > 0")
+    copies = drawn.select("_row", "_draw", F.explode(F.sequence(F.lit(1).cast("long"), "_times")).alias("copy"))
+    placed = copies.select("_row.*", "copy", F.xxhash64("_row.doc_id", "copy", "_draw", F.lit(seed + 1)).alias("position"))
+    return placed.repartition("position").sortWithinPartitions("position")

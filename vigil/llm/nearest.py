@@ -46,7 +46,7 @@ class Search:
 
 def whole(vectors: list[list[float]], scale: int) -> np.ndarray:
     """Components times ``scale``, rounded down, as whole numbers of any size."""
-    scaled = np.floor(np.array(vectors, np.float64).reshape(len(vectors), -1) * scale)
+    scaled = np.floor(np.array(vectors, np.float64) * scale)
     small = not scaled.size or np.abs(scaled).max() < 2**24
     return scaled.astype(np.int64) if small else np.array([[int(x) for x in row] for row in scaled], object)
 
@@ -122,8 +122,8 @@ def _pivots(vectors: DataFrame, count: int, search: Search) -> dict[int, np.ndar
     lengths = {r[0] for r in vectors.select(F.size("vector")).distinct().collect()}
     out = {}
     for length in lengths:
-        own = np.array([r["vector"] for r in rows if len(r["vector"]) == length], np.float64).reshape(-1, length)
-        own = np.floor(own * search.scale) if len(own) else np.zeros((1, length))
+        own = np.array([r["vector"] for r in rows if len(r["vector"]) == length], np.float64)
+        own = np.floor(own.reshape(len(own), length) * search.scale) if len(own) else np.zeros((1, length))
         chosen = [own.mean(0)]
         apart = np.linalg.norm(own - chosen[0], axis=1)
         for _ in range(min(len(own), count // search.shard_rows)):
@@ -188,7 +188,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, search: Search = Search(), id_
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to
     the smaller id, and a query's own id is left out. Vectors that are null or
     hold null or non-finite components, and rows without an id, take no part.
-    Only vectors of equal length are compared. A repeated row of ``vectors`` is
+    Only vectors of equal length are compared, empty ones too. A repeated row of ``vectors`` is
     one candidate. Scores beyond 64 bits become the largest or smallest ones.
     """
     vectors = _usable(vectors, id_col, vec_col)
@@ -201,8 +201,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, search: Search = Search(), id_
     split = {name: -(-rows // search.shard_rows) for name, rows, _ in parts}
     of = {length: [(name, int(name.split("/")[1]), reach) for name, _, reach in parts if name.startswith(f"{length}/")]
           for length in pivots}
-    cuts = F.create_map(*[F.lit(x) for item in [("", 1), *split.items()] for x in item])
-    index = dealt.withColumn("shard", F.concat_ws("/", "pivot", F.pmod(F.xxhash64("id"), cuts[F.col("pivot")])))
+    cuts = stored(dealt.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / search.shard_rows).alias("cuts")), "cuts")
+    index = dealt.join(cuts, "pivot").withColumn("shard", F.concat_ws("/", "pivot", F.pmod(F.xxhash64("id"), "cuts")))
     blocks = max(1, -(-queries.count() // search.block_rows))
 
     def aim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,7 @@ import os
 import posixpath
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from vigil.llm.words import LOWER
+from vigil.llm.words import LOWER, bounded_batches
 
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -36,45 +38,78 @@ class WordIds(dict):
     """The token ids of words, as little-endian unsigned 32-bit numbers.
 
     For tokenizers that ignore case and white space and never join tokens across
-    it: a text's ids are then those of its words in a row. ``most`` bounds the memory.
+    it: a text's ids are then those of its words in a row. ``most`` bounds the
+    memory: beyond it words become old, and old ones that are not met again go.
     """
 
     BREAK = "\x01"
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 500_000):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.most = most
-        self.break_ids = self._encode([self.BREAK])[0]
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.old: dict[bytes, bytes] = {}
+        self.break_ids = self._encode(self.tokenizer, [self.BREAK])[0]
+        # Words of the letters a to z end with a token marked for it. Where the tokenizer takes them as they are,
+        # splitting at white space does for them.
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if (normalizer and splitter and normalizer.normalize_str(letters) == letters
+                and [piece for piece, _ in splitter.pre_tokenize_str(f"{letters} {letters}")] == [letters] * 2):
+            self.plain.normalizer, self.plain.pre_tokenizer = None, WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    @staticmethod
+    def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: Iterable[bytes]) -> None:
-        """Add ``words``. Many at a time are one text with a break after each, as every call to the tokenizer costs."""
-        mark, joined, alone = self.BREAK.encode(), [], []
+        """Add ``words``. Many at a time are one text, as every call to the tokenizer costs; breaks part odd words."""
+        mark, plain, joined, alone = self.BREAK.encode(), [], [], []
         for word in words:
-            (alone if mark in word or len(self.break_ids) != 1 else joined).append(word)
-        for first in range(0, len(joined), 5000):
-            part = joined[first:first + 5000]
+            (plain if word.isalpha() else alone if mark in word or len(self.break_ids) != 1 else joined).append(word)
+        for first in range(0, len(plain), 1000):
+            part = plain[first:first + 1000]
+            ids = np.array(self._encode(self.plain, [b" ".join(part).decode()])[0], "<u4")
+            last = np.flatnonzero(self.ends[ids]) + 1
+            if len(last) == len(part):
+                data, start = ids.tobytes(), 0
+                for word, end in zip(part, (4 * last).tolist(), strict=True):
+                    self[word] = data[start:end]
+                    start = end
+            else:
+                alone += part
+        for first in range(0, len(joined), 1000):
+            part = joined[first:first + 1000]
             text = b"".join(word + b" " + mark + b" " for word in part).decode("utf-8", "replace")
-            ids = np.array(self._encode([text])[0], "<u4")
+            ids = np.array(self._encode(self.tokenizer, [text])[0], "<u4")
             data, start = ids.tobytes(), 0
             for word, end in zip(part, np.flatnonzero(ids == self.break_ids[0]).tolist(), strict=True):
                 self[word] = data[4 * start:4 * end]
                 start = end + 1
-        for word, ids in zip(alone, self._encode([w.decode("utf-8", "replace") for w in alone]), strict=True):
+        for word, ids in zip(alone, self._encode(self.tokenizer, [w.decode("utf-8", "replace") for w in alone]), strict=True):
             self[word] = np.array(ids, "<u4").tobytes()
 
+    def _unknown(self, words: Iterable[bytes]) -> set[bytes]:
+        """Those of ``words`` to learn; old ones are taken over."""
+        unknown = set(filterfalse(self.__contains__, words))
+        again = unknown & self.old.keys()
+        self.update((word, self.old[word]) for word in again)
+        return unknown - again
+
     def of(self, texts: list[bytes]) -> list[bytes]:
         # Names of special tokens are told from other text by their case.
         split = [(t if b"<|" in t else t.translate(LOWER)).split() for t in texts]
         if len(self) > self.most:
+            self.old = dict(self)
             self.clear()
-        new = set().union(*split).difference(self)
+        new = self._unknown(chain.from_iterable(split))
         # Full stops and commas after a letter are tokens of their own.
         ends = {w: core for w in new if (core := w.rstrip(b".,")) != w and core[-1:].isalnum()}
-        self._learn({ends.get(w, w) for w in new}.union(w[len(c):] for w, c in ends.items()).difference(self))
+        parts = {ends.get(w, w) for w in new}.union(w[len(c):] for w, c in ends.items())
+        self._learn(self._unknown(parts))
         for word, core in ends.items():
             self[word] = self[core] + self[word[len(core):]]
         return [b"".join(map(self.__getitem__, words)) for words in split]
@@ -219,5 +254,5 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
         take(packer.settle())
         yield flush()
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, PIECES)
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    return bounded_batches(texts).mapInArrow(run, PIECES)

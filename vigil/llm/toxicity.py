@@ -26,14 +26,17 @@ _ENDS = ".,;:!?\"'()[]{}<>*_-"
 
 @dataclass(frozen=True)
 class Settings:
-    """``sample``: the most labelled documents the model is fitted to. ``least_documents`` and ``least_z``:
-    in how many of them a term occurs, and how clearly it prefers one label, to be part of the model."""
+    """``sample``: the most labelled documents the model is fitted to. ``least_documents``: in how many of them a
+    term occurs to be part of the model. ``least_z``: how clearly it prefers one label by itself, or ``least_pair_z``
+    together with another of the ``paired`` most frequent terms."""
 
     sample: int = 16_000
     bits: int = 22
     prefixes: tuple[int, ...] = (4, 5, 6)
     least_documents: int = 3
     least_z: float = 4.5
+    least_pair_z: float = 7.0
+    paired: int = 2000
     factors: int = 8
     epochs: int = 150
     rate: float = 0.1
@@ -108,6 +111,33 @@ def _sums(values: np.ndarray, to: np.ndarray, length: int) -> np.ndarray:
     return np.bincount(to, weights=values, minlength=length)
 
 
+def _telling_pairs(own: list[np.ndarray], y: np.ndarray, seen: np.ndarray, settings: Settings) -> np.ndarray:
+    """Frequent terms that prefer one label together with another one, whatever they do alone.
+
+    Terms that nearly all documents have, or that nearly always come together, say nothing more as a pair.
+    """
+    common = np.argsort(-seen, kind="stable")[:settings.paired]
+    common = common[seen[common] >= settings.least_documents]
+    place = np.full(len(seen), -1, np.int32)
+    place[common] = np.arange(len(common))
+    both, toxic = np.zeros((2, len(common), len(common)), np.float32)
+    for first in range(0, len(own), 1000):
+        has = np.zeros((len(own[first:first + 1000]), len(common)), np.float32)
+        for row, terms in zip(has, own[first:first + 1000], strict=True):
+            found = place[terms]
+            row[found[found >= 0]] = 1
+        both += has.T @ has
+        toxic += has.T @ (has * y[first:first + 1000, None].astype(np.float32))
+    # What one term leads to expect of a pair is the share of toxic documents among its own.
+    alone = (toxic.diagonal() + 1) / (both.diagonal() + 1 / max(y.mean(), 1e-9))
+    clear = np.ones_like(both, bool)
+    for expected in (alone[:, None], alone[None, :], np.float32(y.mean())):
+        spread = np.sqrt(np.maximum(both * expected * (1 - expected), 1))
+        clear &= np.abs(toxic - both * expected) >= settings.least_pair_z * spread
+    clear &= both >= settings.least_documents
+    return common[clear.any(1)]
+
+
 def fit(examples: list[tuple[int, bytes]], settings: Settings) -> Model:
     """Fit the machine to (label, terms) by Adagrad on the whole sample at a time.
 
@@ -128,7 +158,7 @@ def fit(examples: list[tuple[int, bytes]], settings: Settings) -> Model:
     p = y.mean()
     often = np.flatnonzero(seen >= settings.least_documents)
     z = (toxic[often] - seen[often] * p) / np.sqrt(seen[often] * p * (1 - p))
-    known = often[np.abs(z) >= settings.least_z]
+    known = np.union1d(often[np.abs(z) >= settings.least_z], _telling_pairs(own, y, seen, settings))
     place = np.full(1 << settings.bits, -1, np.int32)
     place[known] = np.arange(len(known))
     own = [places[places >= 0] for places in (place[terms] for terms in own)]

@@ -78,3 +78,11 @@ def bounded_batches(texts: DataFrame, most: str = "32m") -> DataFrame:
     if conf.get(BATCH_BYTES, None) is None:
         conf.set(BATCH_BYTES, most)
     return texts
+
+
+def unused(documents: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``documents`` has such a column."""
+    taken = {c.lower() for c in documents.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
