@@ -2,14 +2,13 @@
 
 import datetime as dt
 import random
-import time
 
 import pytest
 
 from oracle import assert_same
 from vigil.operators.contract import suggest_contract
-from vigil.sources.writers import read_published
-from vigil.streaming.sensor import SENSOR_ALERTS_SQL, evaluate, follow_updates, known_updates, sensor_alerts, watch
+from vigil.streaming.feeds import read_sink
+from vigil.streaming.sensor import SENSOR_ALERTS, SENSOR_ALERTS_SQL, known_updates, monitor, sensor_alerts
 
 START = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
 FEED = "asset_key string, status string, updated_at timestamp, received_at timestamp"
@@ -51,24 +50,41 @@ def test_alerts_match_a_judgement_at_every_step(spark):
         str((a, int(e.timestamp()) * 10**6, s, u and int(u.timestamp()) * 10**6)) for a, e, s, u in want)
 
 
-def test_silence_raises_an_alert(spark, scratch_dir):
-    source, table, alerts = (f"{scratch_dir}/{n}" for n in ("feed", "known", "alerts"))
-    feed = spark.createDataFrame([("a", "SUCCESS", minutes(5), minutes(6))], FEED)
-    registry = spark.createDataFrame([("a", 60)], "asset_key string, max_age_minutes int")
-    assert evaluate(spark, table, registry, alerts, START, minutes(30)).isEmpty()  # before anything has landed
-    feed.write.parquet(source)
-    follow_updates(spark, source, feed.schema, table, f"{scratch_dir}/checkpoint")
-    assert evaluate(spark, table, registry, alerts, START, minutes(60)).isEmpty()
-    query = watch(spark, table, registry, alerts, START, "1 second", lambda: minutes(600))
-    try:
-        for _ in range(60):
-            time.sleep(1)
-            found = read_published(spark, alerts).selectExpr("asset_key", "status", "unix_micros(evaluated_at)").collect()
-            if found:
-                break
-    finally:
-        query.stop()
-    assert [tuple(r) for r in found] == [("a", "stale", int(minutes(75).timestamp()) * 10**6)]
+def follow(spark, base, registry, feed=(), beat=None):
+    """Land some updates and the time, and let the sensor take them in; returns all alerts so far."""
+    spark.createDataFrame(list(feed), FEED).coalesce(1).write.mode("append").parquet(f"{base}/feed")
+    spark.createDataFrame([(beat,)], "at timestamp").write.mode("append").parquet(f"{base}/beats")
+    beats = spark.readStream.schema("at timestamp").parquet(f"{base}/beats")
+    monitor(spark, f"{base}/feed", spark.read.parquet(f"{base}/feed").schema, registry, f"{base}/alerts", f"{base}/checkpoint", START, beats)
+    found = read_sink(spark, f"{base}/alerts", SENSOR_ALERTS)
+    return sorted(tuple(r) for r in found.selectExpr("asset_key", "unix_micros(evaluated_at) div 60000000", "status").collect())
+
+
+def test_a_silent_asset_raises_one_alert_by_its_timer(spark, scratch_dir):
+    registry = spark.createDataFrame([("a", 60), ("never", 100), ("unjudged", None)], "asset_key string, max_age_minutes int")
+    first = int(START.timestamp()) // 60
+    assert follow(spark, scratch_dir, registry, [("a", "SUCCESS", minutes(5), minutes(6))], minutes(60)) == []
+    stale = ("a", first + 75, "stale")
+    assert follow(spark, scratch_dir, registry, beat=minutes(80)) == [stale]  # nothing arrived
+    both = [stale, ("never", first + 105, "stale")]
+    assert follow(spark, scratch_dir, registry, beat=minutes(600)) == both
+    again = follow(spark, scratch_dir, registry, [("a", "FAILURE", minutes(700), minutes(700)), ("a", "SUCCESS", minutes(701), minutes(702)),
+                                                  ("unjudged", "SUCCESS", minutes(701), minutes(702))], minutes(705))
+    assert again == both  # the step is not over yet
+    assert follow(spark, scratch_dir, registry, beat=minutes(730)) == sorted([*both, ("a", first + 705, "recovered")])
+
+
+def test_timers_agree_with_judging_the_stored_feed(spark, scratch_dir):
+    rng = random.Random(4)
+    rows = sorted(((rng.choice("abc"), rng.choice(["SUCCESS", "SUCCESS", "FAILURE"]), minutes(at), minutes(at + rng.choice([0, 1, 300, -20])))
+                   for at in (rng.randrange(1500) for _ in range(90))), key=lambda r: r[3])
+    registry = spark.createDataFrame([("a", 45), ("b", 0), ("c", 200), ("d", 100)], "asset_key string, max_age_minutes int")
+    for k in range(0, 90, 30):
+        follow(spark, scratch_dir, registry, rows[k:k + 30], rows[k][3])
+    follow(spark, scratch_dir, registry, beat=minutes(3000))
+    want = sensor_alerts(known_updates(spark.createDataFrame(rows, FEED)), registry, START, minutes(2999))
+    got = read_sink(spark, f"{scratch_dir}/alerts", SENSOR_ALERTS)
+    assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
 
 
 def test_drafted_contract(spark):

@@ -34,7 +34,7 @@ def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_
     return feed.parquet(source)
 
 
-def _run(writer, checkpoint: str, processing_time: str | None = None) -> None:
+def run_stream(writer, checkpoint: str, processing_time: str | None = None) -> None:
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
     query = w.start()
@@ -87,7 +87,7 @@ def ingest_updates(spark: SparkSession, source: str, schema: T.StructType, targe
     use_rocksdb_state(spark)
     feed = read_feed(spark, source, schema, files_per_batch).dropDuplicates([key])
     writer = feed.writeStream.foreachBatch(lambda b, i: write_batch(b, target, i))
-    _run(writer, checkpoint, processing_time)
+    run_stream(writer, checkpoint, processing_time)
 
 
 def land_payload_stream(spark: SparkSession, source: str, schema: T.StructType, orders: str,
@@ -107,7 +107,7 @@ def land_payload_stream(spark: SparkSession, source: str, schema: T.StructType,
             c.unpersist()
 
     feed = read_feed(spark, source, schema, files_per_batch)
-    _run(feed.writeStream.foreachBatch(write), checkpoint, processing_time)
+    run_stream(feed.writeStream.foreachBatch(write), checkpoint, processing_time)
 
 
 def ping_accuracy_stream(spark: SparkSession, source: str, schema: T.StructType, truth: DataFrame,
@@ -128,7 +128,7 @@ def ping_accuracy_stream(spark: SparkSession, source: str, schema: T.StructType,
         "ping_id", "driver_id", "reported_at", "distance_m"
     )
     writer = flagged.writeStream.foreachBatch(lambda b, i: write_batch(b, violations, i))
-    _run(writer, checkpoint, processing_time)
+    run_stream(writer, checkpoint, processing_time)
 
 
 VIOLATIONS = "ping_id long, driver_id long, reported_at timestamp, distance_m double"
@@ -175,7 +175,7 @@ def check_alerts_stream(spark: SparkSession, source: str, schema: T.StructType,
         _alert_transitions, ALERT_SCHEMA, _LAST_RESULT, "append", GroupStateTimeout.NoTimeout
     )
     writer = out.writeStream.foreachBatch(lambda b, i: write_batch(b, alerts, i))
-    _run(writer, checkpoint, processing_time)
+    run_stream(writer, checkpoint, processing_time)
 
 
 def balance_stream(spark: SparkSession, ledger_source: str, ledger_schema: T.StructType,
@@ -207,7 +207,7 @@ def balance_stream(spark: SparkSession, ledger_source: str, ledger_schema: T.Str
     )
 
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, results, i))
-    _run(writer, checkpoint, processing_time)
+    run_stream(writer, checkpoint, processing_time)
 
 
 def read_mismatches(spark: SparkSession, results: str) -> DataFrame:

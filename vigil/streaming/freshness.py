@@ -17,7 +17,7 @@ from vigil.functions.times import MICROS_PER_MINUTE, micros, to_micros, utc_lite
 from vigil.operators.ordered import with_previous
 from vigil.session import stored
 from vigil.sources.writers import path_exists
-from vigil.streaming.feeds import _run, read_feed, read_sink, write_batch
+from vigil.streaming.feeds import read_feed, read_sink, run_stream, write_batch
 
 UPDATE_TIMES = "asset_key string, t timestamp"
 
@@ -68,7 +68,7 @@ def follow_update_times(spark: SparkSession, source: str, schema: T.StructType,
         write_batch(times.join(judged, "asset_key", "left_semi"), times_table, batch_id)
 
     feed = read_feed(spark, source, schema, files_per_batch)
-    _run(feed.writeStream.foreachBatch(write), checkpoint, processing_time)
+    run_stream(feed.writeStream.foreachBatch(write), checkpoint, processing_time)
 
 
 def current_episodes(spark: SparkSession, times_table: str, registry: DataFrame, end: str) -> DataFrame:
