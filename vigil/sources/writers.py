@@ -32,6 +32,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def published(spark: SparkSession, path: str) -> bool:
+    """Whether ``publish`` has completed a version at ``path``."""
+    return path_exists(spark, posixpath.join(path, "published"))
+
+
 def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The last version that ``publish`` completed at ``path``."""
     log = spark.read.parquet(posixpath.join(path, "published"))

@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vigil.functions.geo import haversine_m, valid_position
 from vigil.operators.payloads import OK, ORDER_FIELDS, classify_orders
+from vigil.sources.keyed import KeyedTable
 
 
 def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
@@ -179,13 +180,13 @@ def check_alerts_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 
 def balance_stream(spark: SparkSession, ledger_source: str, ledger_schema: T.StructType,
-                   chain_source: str, chain_schema: T.StructType, results: str, checkpoint: str,
+                   chain_source: str, chain_schema: T.StructType, results: KeyedTable, checkpoint: str,
                    files_per_batch: int | None = 1, processing_time: str | None = None) -> None:
     """Keep ledger and chain net balances per (wallet, token) current in ``results``.
 
     Both feeds become signed flows; a streaming aggregate keeps the running
-    totals in the state store. A trigger writes the totals of the wallets that it
-    changed, which replace the earlier ones as the table is read (``read_mismatches``).
+    totals in the state store. A trigger updates the rows of the wallets that it
+    changed in ``results`` (see ``balance_table``), and no others.
     """
     use_rocksdb_state(spark)
     dec = "decimal(38,8)"
@@ -206,18 +207,20 @@ def balance_stream(spark: SparkSession, ledger_source: str, ledger_schema: T.Str
         F.sum("l").cast(dec).alias("ledger_net"), F.sum("c").cast(dec).alias("chain_net")
     )
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, results, i))
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: results.update(batch))
     run_stream(writer, checkpoint, processing_time)
 
 
-def read_mismatches(spark: SparkSession, results: str) -> DataFrame:
-    """Wallets and tokens whose current net balances differ, from what ``balance_stream`` has written."""
-    totals = "wallet string, symbol string, ledger_net decimal(38,8), chain_net decimal(38,8)"
-    written = spark.read.schema(f"{totals}, {BATCH_COLUMN} long").parquet(results)
-    newest = written.groupBy("wallet", "symbol").agg(F.max_by(F.struct("ledger_net", "chain_net"), BATCH_COLUMN).alias("_t"))
+def balance_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
+    """The table at ``path`` with one row per wallet and token: its net balance in the ledger and on the chain."""
+    schema = "wallet string, symbol string, ledger_net decimal(38,8), chain_net decimal(38,8)"
+    return KeyedTable(spark, path, schema, ["wallet", "symbol"], buckets)
+
+
+def mismatches(balances: DataFrame) -> DataFrame:
+    """The rows of a balance table whose two sides differ, with the ``difference``."""
     narrow = [F.col(c).cast("decimal(37,8)") for c in ("ledger_net", "chain_net")]
-    return newest.select("wallet", "symbol", "_t.*").where("ledger_net <> chain_net").withColumn(
-        "difference", (narrow[0] - narrow[1]).cast("decimal(38,8)"))
+    return balances.where("ledger_net <> chain_net").withColumn("difference", (narrow[0] - narrow[1]).cast("decimal(38,8)"))
 
 
 # Reference SQL (DuckDB): the landed update feed is one row per event id.
