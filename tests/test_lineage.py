@@ -1,8 +1,11 @@
 """Lineage walks on a small made-up graph."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from vigil.operators.lineage import longest_depth, reachable, stale_parents
+from vigil.operators.lineage import ancestry, reachable, stale_parents
 
 
 def edges_df(spark):
@@ -16,10 +19,26 @@ def test_reachable_has_shortest_hops(spark):
                    ("a", "c"): 2, ("b", "d"): 2, ("x", "d"): 2}
 
 
-def test_longest_depth(spark):
-    nodes = spark.createDataFrame([(n,) for n in "abcdx"], "node string")
-    relaxed = {r["node"]: r["depth"] for r in longest_depth(nodes, edges_df(spark)).collect()}
-    assert relaxed == {"a": 0, "x": 0, "b": 1, "c": 2, "d": 3}
+def test_depth_and_number_of_ancestors(spark):
+    nodes = spark.createDataFrame([(n,) for n in "abcdxyy"], "node string")
+    got = {r["node"]: (r["depth"], r["n_ancestors"]) for r in ancestry(nodes, edges_df(spark)).collect()}
+    assert got == {"a": (0, 0), "x": (0, 0), "y": (0, 0), "b": (1, 1), "c": (2, 3), "d": (3, 4)}
+    assert ancestry(nodes.where("false"), edges_df(spark).where("false")).collect() == []
+
+
+def test_ancestors_of_random_graphs(spark):
+    """More nodes than one row of bits holds, numbered by several tasks."""
+    rng = random.Random(1)
+    pairs = {tuple(sorted(rng.sample(range(60), 2))) for _ in range(90)}
+    above = {n: set() for n in range(60)}
+    depth = dict.fromkeys(above, 0)
+    for parent, child in sorted(pairs, key=lambda p: p[1]):
+        above[child] |= above[parent] | {parent}
+        depth[child] = max(depth[child], depth[parent] + 1)
+    nodes = spark.range(40_000, numPartitions=3).select(F.col("id").alias("node"))
+    edges = spark.createDataFrame(list(pairs), "parent long, child long")
+    got = ancestry(nodes, edges).where("node < 60 OR n_ancestors > 0").collect()
+    assert {r["node"]: (r["depth"], r["n_ancestors"]) for r in got} == {n: (depth[n], len(above[n])) for n in above}
 
 
 def test_stale_parents_counts_missing_verdicts_as_stale(spark):
@@ -35,10 +54,10 @@ def test_long_chains_are_followed_to_the_end_and_cycles_refused(spark):
     chain = [(f"n{k:02d}", f"n{k + 1:02d}") for k in range(12)]
     edges = spark.createDataFrame(chain, "parent string, child string")
     nodes = spark.createDataFrame([(f"n{k:02d}",) for k in range(13)], "node string")
-    assert {r["node"]: r["depth"] for r in longest_depth(nodes, edges).collect()} == {f"n{k:02d}": k for k in range(13)}
+    assert {r["node"]: (r["depth"], r["n_ancestors"]) for r in ancestry(nodes, edges).collect()} == {f"n{k:02d}": (k, k) for k in range(13)}
     assert reachable(edges).count() == 13 * 12 // 2
     loop = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a")], "parent string, child string")
     with pytest.raises(ValueError, match="cycle"):
         reachable(loop)
     with pytest.raises(ValueError, match="cycle"):
-        longest_depth(loop.selectExpr("parent AS node"), loop)
+        ancestry(loop.selectExpr("parent AS node"), loop)

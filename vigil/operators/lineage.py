@@ -11,10 +11,14 @@ as it makes an asset its own source.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from vigil.session import stored
+from vigil.session import checkpoint_root, stored
 
 
 def distinct_edges(lineage: DataFrame, parent: str = "parent_key", child: str = "child_key") -> DataFrame:
@@ -73,32 +77,42 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def longest_depth(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Depth of every node: edges on the longest path from a node without parents.
+def ancestry(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per node, ``depth`` (edges on the longest path from a node without parents) and ``n_ancestors``.
 
-    Depths are relaxed round by round (``depth(child) >= depth(parent) + 1``)
-    until nothing changes; the number of rounds is the longest path length.
+    One walk from the top: a node's turn comes when all its parents are done, and
+    it unites their sets of ancestors, so no pair of nodes is ever stored. A set
+    is a row of bits for each 32,768 nodes that has any of them. Every level is
+    written to the shared checkpoint folder. ``nodes`` has ``node``, all ends of
+    ``edges`` included; a cycle is an error.
     """
-    e = stored(edges.select("parent", "child").distinct())
-    depth = stored(nodes.select("node").distinct().withColumn("depth", F.lit(0)))
-    # Without a cycle no path has more edges than there are nodes.
-    for _ in range(depth.count() + 1):
-        cand = (
-            e.join(depth.withColumnRenamed("node", "parent"), "parent")
-            .groupBy(F.col("child").alias("node"))
-            .agg((F.max("depth") + 1).alias("cand"))
-        )
-        nxt = depth.join(cand, "node", "left").select(
-            "node",
-            F.greatest(F.col("depth"), F.coalesce(F.col("cand"), F.lit(0))).alias("depth"),
-            (F.coalesce(F.col("cand"), F.lit(0)) > F.col("depth")).alias("_changed"),
-        )
-        nxt = stored(nxt)
-        changed = not nxt.where("_changed").isEmpty()
-        depth = nxt.drop("_changed")
-        if not changed:
-            return depth
-    raise ValueError("the lineage has a cycle")
+    spark = nodes.sparkSession
+    root = posixpath.join(checkpoint_root(spark), "stages", f"ancestry-{uuid.uuid4().hex}")
+    numbered = stored(nodes.select("node").distinct().withColumn("_id", F.monotonically_increasing_id()), "nodes")
+    # Every node is in its own set, which spares a special case for parents.
+    own = numbered.groupBy("node", F.bitmap_bucket_number("_id").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_id")).alias("bits"))
+    e = stored(edges.select("parent", "child").distinct(), "edges")
+    schema = T.StructType([*own.schema, T.StructField("depth", T.IntegerType())])
+    level = own.join(e.select(F.col("child").alias("node")), "node", "left_anti")
+    done, depth = 0, 0
+    while True:
+        level.write.parquet(posixpath.join(root, f"depth={depth}"))
+        known = spark.read.schema(schema).parquet(root)
+        new = known.where(F.col("depth") == depth).select("node").distinct().count()
+        done, depth = done + new, depth + 1
+        if not new:
+            break
+        reached = known.select("node").distinct()
+        ready = e.join(reached, F.col("child") == F.col("node"), "left_anti").join(
+            reached, F.col("parent") == F.col("node"), "left").groupBy("child").agg(
+            F.bool_and(F.col("node").isNotNull()).alias("_ready")).where("_ready").select("child")
+        inherited = e.join(ready, "child").join(known, F.col("parent") == F.col("node")).select(F.col("child").alias("node"), "part", "bits")
+        itself = own.join(ready, F.col("node") == F.col("child"), "left_semi")
+        level = inherited.unionByName(itself).groupBy("node", "part").agg(F.bitmap_or_agg("bits").alias("bits"))
+    if done < numbered.count():
+        raise ValueError("the lineage has a cycle")
+    return known.groupBy("node").agg(F.max("depth").alias("depth"), (F.sum(F.bitmap_count("bits")) - 1).alias("n_ancestors"))
 
 
 def stale_parents(edges: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from vigil.functions.times import (
     utc_date,
     utc_literal,
 )
-from vigil.operators.lineage import distinct_edges, longest_depth, reachable, stale_parents
+from vigil.operators.lineage import ancestry, distinct_edges, reachable, stale_parents
 from vigil.operators.ordered import (
     with_adaptive_bucket,
     with_previous,
@@ -367,39 +367,28 @@ def upstream_staleness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lineage_depth(spark: SparkSession, root: str) -> DataFrame:
-    """Depth from the sources (longest path) and number of transitive ancestors of every node.
-
-    Depths are relaxed along the edges until they stand; ancestors are the
-    distinct sources that reach a node, each pair stored once.
-    """
+    """Depth from the sources (longest path) and number of transitive ancestors of every node."""
     t = open_tables(spark, root)
     edges = distinct_edges(t["asset_lineage"])
     nodes = (
         t["asset_registry"].select(F.col("asset_key").alias("node"))
         .unionAll(edges.select(F.col("parent").alias("node")))
         .unionAll(edges.select(F.col("child").alias("node")))
-    ).where(F.col("node").isNotNull()).distinct()
-    ancestors = reachable(edges).groupBy(F.col("target").alias("node")).agg(F.count("source").alias("n_ancestors"))
-    per_node = longest_depth(nodes, edges).join(ancestors, "node", "left")
-    out = nodes.join(per_node, "node", "left")
-    return out.select(
-        F.col("node").alias("asset_key"),
-        F.coalesce(F.col("depth"), F.lit(0)).cast("int").alias("depth"),
-        F.coalesce(F.col("n_ancestors"), F.lit(0)).cast("long").alias("n_ancestors"),
-    )
+    ).where(F.col("node").isNotNull())
+    return ancestry(nodes, edges).select(F.col("node").alias("asset_key"), "depth", "n_ancestors")
 
 
 def stale_ancestors(spark: SparkSession, root: str) -> DataFrame:
-    """For every child in the lineage, all stale assets upstream of it at any depth."""
+    """For every child in the lineage, all stale assets upstream of it at any depth.
+
+    Only stale assets are followed downstream, so the pairs stored on the way are those of the result.
+    """
     t = open_tables(spark, root)
     edges = distinct_edges(t["asset_lineage"])
-    fresh = fresh_assets(t).withColumnRenamed("node", "source").withColumn("_fresh", F.lit(True))
-    pairs = reachable(edges).join(fresh, "source", "left").where(F.col("_fresh").isNull())
-    out = pairs.groupBy(F.col("target").alias("asset_key")).agg(
-        F.count_distinct("source").alias("n_stale_ancestors"),
-        F.array_sort(F.collect_set("source")).alias("stale_ancestors"),
-    )
-    return out
+    stale = edges.select(F.col("parent").alias("source")).distinct().join(
+        fresh_assets(t).withColumnRenamed("node", "source"), "source", "left_anti")
+    return reachable(edges, sources=stale).groupBy(F.col("target").alias("asset_key")).agg(
+        F.count("source").alias("n_stale_ancestors"), F.array_sort(F.collect_list("source")).alias("stale_ancestors"))
 
 
 def health_board(t) -> DataFrame:
