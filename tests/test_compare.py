@@ -59,3 +59,11 @@ def test_reconcile_totals_with_one_sided_keys(spark):
     right = spark.createDataFrame([("a", d("3.10")), ("c", d("1.00"))], "account string, amount decimal(18,2)")
     got = {r[0]: (r[1], r[2]) for r in reconcile_totals(left, right, ["account"], "l", "r").collect()}
     assert got == {"a": (d("3.10"), d("3.10")), "b": (d("5.00"), 0), "c": (0, d("1.00"))}
+
+
+def test_verify_load_tells_missing_values_and_repeats_apart(spark):
+    schema = "g string, x string, y string"
+    a = spark.createDataFrame([("p", "1", None), ("q", "1", "2"), ("q", "1", "2"), ("r", "", None)], schema)
+    b = spark.createDataFrame([("p", None, "1"), ("q", "1", "2"), ("q", "2", "1"), ("r", "", None)], schema)
+    got = {r["g"]: (r["counts_match"], r["content_match"]) for r in verify_load(a, b, "g", ["g", "x", "y"]).collect()}
+    assert got == {"p": (True, False), "q": (True, False), "r": (True, True)}

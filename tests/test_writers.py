@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 from vigil.operators import checks as C
 from vigil.plans.publish import gated_write
 from vigil.sources.csv import scan_csv
-from vigil.sources.writers import append_new, materialize, merge_newest, path_exists, publish, read_published, refresh_partitions
+from vigil.sources.writers import (
+    append_new,
+    materialize,
+    merge_newest,
+    path_exists,
+    publish,
+    publish_checked,
+    published,
+    read_published,
+    refresh_partitions,
+)
 from vigil.streaming import feeds
 
 UTC = dt.timezone.utc
@@ -27,7 +37,7 @@ def test_gated_write_blocks_and_publishes(spark, scratch_dir):
     checks = [C.unique("id"), C.accepted_values("status", ["F", "O"], severity=C.WARN)]
 
     blocked = gated_write(bad, checks, target, "demo")
-    assert not os.path.exists(target)
+    assert not published(spark, target) and not files_with_times(target)  # nothing to read, nothing left
     assert {r["published"] for r in blocked.collect()} == {False}
 
     done = gated_write(good, checks, target, "demo")
@@ -39,11 +49,26 @@ def test_gated_write_blocks_and_publishes(spark, scratch_dir):
     assert files_with_times(target) == before
 
     warn_only = spark.createDataFrame([(5, "X")], "id long, status string")
-    res = gated_write(warn_only, checks, target, "demo", stage=True)
+    res = gated_write(warn_only, checks, target, "demo")
     assert {r["published"] for r in res.collect()} == {True}
     assert sorted(read_published(spark, target).collect()) == sorted(warn_only.collect())
 
 
+def test_unstable_input_is_published_as_checked(spark, scratch_dir):
+    """Each computation of the input gives other rows, so only the written ones can be those that were checked."""
+    seen = []
+
+    def accept(written):
+        seen.append(sorted(r[0] for r in written.collect()))
+        return len(seen) < 3
+
+    rows = spark.range(50).select(F.expr("reflect('java.util.UUID', 'randomUUID')").alias("id"))
+    assert publish_checked(rows, f"{scratch_dir}/t", accept) and publish_checked(rows, f"{scratch_dir}/t", accept)
+    assert not publish_checked(rows, f"{scratch_dir}/t", accept)
+    assert seen[0] != seen[1] == sorted(r[0] for r in read_published(spark, f"{scratch_dir}/t").collect())
+    assert len(glob.glob(f"{scratch_dir}/t/version-*")) == 2  # the refused one is gone
+
+
 def test_materialize_replaces_and_logs(spark, scratch_dir):
     path, log = os.path.join(scratch_dir, "asset"), os.path.join(scratch_dir, "log")
     df = spark.createDataFrame([(1, "a"), (1, "a")], "id long, v string")

@@ -71,31 +71,30 @@ def replica_diff(source: DataFrame, replica: DataFrame, key: str, columns: Seque
     return present.unionByName(missing)
 
 
+def multiset_checksum(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that tell apart groups whose rows differ, in any order: two sums of 64-bit hashes.
+
+    Sums count repeated rows, and the hashes cover which values are missing.
+    """
+    missing = [F.col(c).isNull() for c in columns]
+    return [F.sum(F.xxhash64(F.lit(seed), *missing, *columns).cast("decimal(28,0)")).alias(f"_sum_{seed}") for seed in (1, 2)]
+
+
 def verify_load(source: DataFrame, destination: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """Per group of ``by``: row counts on each side and whether the multisets of rows are equal.
 
-    Each side is reduced to (row, count) pairs, then joined null-safely on all
-    columns; a group's content matches when no row has different counts.
+    Each task sends one row per group, its count and a 128-bit checksum of the
+    rows, so no row of either table is shuffled.
     """
-    cols = list(columns)
-    s = source.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n_src"))
-    d = destination.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n_dst"))
-    d2 = d.select(*[F.col(c).alias(f"_r_{c}") for c in cols], "_n_dst")
-    j = s.join(d2, null_safe_join_cond(s, d2, cols, "_r_"), "full_outer")
-    grp = F.coalesce(F.col(by), F.col(f"_r_{by}"))
-    both_null_group = F.col(by).isNull() & F.col(f"_r_{by}").isNull()
-    j = j.withColumn("_group", grp).withColumn("_null_group", both_null_group)
-    per = j.groupBy("_group").agg(
-        F.coalesce(F.sum("_n_src"), F.lit(0)).cast("long").alias("source_rows"),
-        F.coalesce(F.sum("_n_dst"), F.lit(0)).cast("long").alias("dest_rows"),
-        F.max(~F.coalesce(F.col("_n_src"), F.lit(0)).eqNullSafe(F.coalesce(F.col("_n_dst"), F.lit(0))))
-        .alias("_any_diff"),
-    )
-    return per.select(
-        F.col("_group").alias(by), "source_rows", "dest_rows",
-        (F.col("source_rows") == F.col("dest_rows")).alias("counts_match"),
-        (~F.col("_any_diff")).alias("content_match"),
-    )
+    sides = []
+    for name, table in (("source", source), ("dest", destination)):
+        totals = table.groupBy(by).agg(F.count(F.lit(1)).alias("n"), *multiset_checksum(columns))
+        sides.append(totals.select(by, F.lit(name).alias("_side"), F.struct("n", "_sum_1", "_sum_2").alias("_total")))
+    both = sides[0].unionByName(sides[1]).groupBy(by).agg(*[
+        F.max(F.when(F.col("_side") == name, F.col("_total"))).alias(f"_{name}") for name in ("source", "dest")])
+    source_rows, dest_rows = (F.coalesce(F.col(f"_{name}.n"), F.lit(0)) for name in ("source", "dest"))
+    return both.select(by, source_rows.alias("source_rows"), dest_rows.alias("dest_rows"), (source_rows == dest_rows).alias("counts_match"),
+                       F.col("_source").eqNullSafe(F.col("_dest")).alias("content_match"))
 
 
 def net_flows(df: DataFrame, sender: str, receiver: str, symbol: str, amount: str,

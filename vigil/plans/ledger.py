@@ -47,7 +47,12 @@ def chain_flows(chain: DataFrame, *extra) -> DataFrame:
 
 def net_balance_mismatches(ledger: DataFrame, chain: DataFrame) -> DataFrame:
     """(wallet, symbol) whose ledger net balance differs from the chain's."""
-    totals = reconcile_totals(ledger_flows(ledger), chain_flows(chain), ["wallet", "symbol"],
+    return compare_net_balances(ledger_flows(ledger), chain_flows(chain))
+
+
+def compare_net_balances(ledger: DataFrame, chain: DataFrame) -> DataFrame:
+    """(wallet, symbol) whose amounts in ``ledger`` and ``chain`` (signed flows, or totals of them) add up differently."""
+    totals = reconcile_totals(ledger, chain, ["wallet", "symbol"],
                               "ledger_net", "chain_net", zero=zero())
     totals = totals.select(
         "wallet", "symbol", F.col("ledger_net").cast(DEC).alias("ledger_net"),

@@ -13,7 +13,7 @@ from vigil.functions.times import utc_date
 from vigil.operators.suite import blocking_failures, run_suite
 from vigil.plans.accounts import ACCOUNTS_ASSET, account_suite
 from vigil.plans.common import append_history, open_tables, settle
-from vigil.session import cut_lineage, input_tag, workspace
+from vigil.session import input_tag, workspace
 from vigil.sources.csv import parse_error_counts, scan_csv
 from vigil.sources.writers import (
     append_new,
@@ -21,6 +21,7 @@ from vigil.sources.writers import (
     merge_newest,
     path_exists,
     publish,
+    publish_checked,
     read_published,
     refresh_partitions,
 )
@@ -54,22 +55,21 @@ def account_materialize(spark: SparkSession, root: str) -> DataFrame:
     return materialize(t["account_records"], target, ACCOUNTS_ASSET, updates_log_path(spark))
 
 
-def gated_write(df: DataFrame, checks: list, path: str, asset: str, stage: bool = False) -> DataFrame:
+def gated_write(df: DataFrame, checks: list, path: str, asset: str) -> DataFrame:
     """Publish ``df`` to ``path`` only when no ERROR check fails; return every verdict and ``published``.
 
-    The checks and the write read the same rows: a file-based snapshot is read
-    twice, or, with ``stage``, the input is first materialised in the shared
-    checkpoint folder and both the checks and the write use that copy. When
-    blocked, the target is not touched at all; readers use ``read_published``.
+    The checks read the written rows, and those are published or removed, so
+    readers (``read_published``) never see rows that were not checked.
     """
-    data = cut_lineage(df) if stage else df
-    results = settle(run_suite(data, checks))
-    published = blocking_failures(results).isEmpty()
-    if published:
-        publish(data, path)
-    out = settle(results.withColumn("published", F.lit(published)))
-    append_history(out.drop("published"), asset)
-    return out
+    verdicts: list[DataFrame] = []
+
+    def accept(written: DataFrame) -> bool:
+        verdicts.append(settle(run_suite(written, checks)))
+        return blocking_failures(verdicts[0]).isEmpty()
+
+    published = publish_checked(df, path, accept)
+    append_history(verdicts[0], asset)
+    return verdicts[0].withColumn("published", F.lit(published))
 
 
 def account_gated_publish(spark: SparkSession, root: str) -> DataFrame:

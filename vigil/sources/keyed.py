@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.session import stored
-from vigil.sources.writers import publish, published, read_published
+from vigil.sources.writers import publish, published, read_published, remove_made
 
 _BUCKET = "_bucket"
 
@@ -77,11 +77,6 @@ class KeyedTable:
         self._made |= {folders[b] for b in touched}
         # Readers that began before this update still use what it replaced, so that goes with the next one.
         for folder in self._replaced:
-            self._remove(folder)
+            remove_made(self.spark, posixpath.join(self.path, folder))
+            self._made.remove(folder)
         self._replaced = [f for f in replaced if f in self._made]
-
-    def _remove(self, folder: str) -> None:
-        """Remove a folder that this object has made."""
-        self._made.remove(folder)
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(self.path, folder))
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

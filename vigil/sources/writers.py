@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,18 +44,48 @@ def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return spark.read.format(fmt).load(posixpath.join(path, version))
 
 
+def stage(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as a version of the table at ``path`` that no reader sees yet, and return the version's name."""
+    version = f"version-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(posixpath.join(path, version))
+    return version
+
+
+def switch(spark: SparkSession, path: str, version: str) -> None:
+    """Make readers of the table at ``path`` see ``version``."""
+    done = spark.createDataFrame([(version, _dt.datetime.now(_dt.timezone.utc))], "version string, published_at timestamp")
+    done.coalesce(1).write.mode("append").parquet(posixpath.join(path, "published"))
+
+
 def publish(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it read back.
 
     Readers (``read_published``) see the old version until the new one is
     complete, and go on seeing it when the write fails.
     """
-    spark = df.sparkSession
-    version = f"version-{uuid.uuid4().hex}"
-    df.write.format(fmt).save(posixpath.join(path, version))
-    done = spark.createDataFrame([(version, _dt.datetime.now(_dt.timezone.utc))], "version string, published_at timestamp")
-    done.coalesce(1).write.mode("append").parquet(posixpath.join(path, "published"))
-    return read_published(spark, path, fmt)
+    switch(df.sparkSession, path, stage(df, path, fmt))
+    return read_published(df.sparkSession, path, fmt)
+
+
+def publish_checked(df: DataFrame, path: str, accept: Callable[[DataFrame], bool]) -> bool:
+    """Write ``df``, let ``accept`` judge what was written, and publish exactly that at ``path`` if it says so.
+
+    ``df`` is computed once, so this also holds for input that changes or that
+    comes out differently each time. A refused version is removed again.
+    """
+    spark, version = df.sparkSession, stage(df, path)
+    accepted = accept(spark.read.schema(df.schema).parquet(posixpath.join(path, version)))
+    if accepted:
+        switch(spark, path, version)
+    else:
+        remove_made(spark, posixpath.join(path, version))
+    return accepted
+
+
+def remove_made(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(df: DataFrame, path: str, asset: str, updates_log: str,
