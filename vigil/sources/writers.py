@@ -17,14 +17,18 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.session import stored
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a Parquet table at ``path``; one that cannot be read is an error, not absent."""
+def path_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> bool:
+    """Whether there is a Parquet table at ``path``; one that cannot be read is an error, not absent.
+
+    With its ``schema``, a table to which no row was written yet counts too.
+    """
     try:
-        spark.read.parquet(path)
+        (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
         return True
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":

@@ -5,8 +5,7 @@ keeps its progress and state in a checkpoint folder, and writes through
 ``foreachBatch`` into a sink partitioned by micro-batch id: a batch replayed
 after a failure (written but not yet committed) overwrites its own partition
 with the same rows, so nothing is lost or written twice, and no batch ever
-reads the sink's history. De-duplication keeps its keys in Spark's state
-store, so a batch costs work in proportion to the batch, not to the history.
+reads the sink's whole history: its cost follows from the batch.
 Jobs run with the ``availableNow`` trigger by default, which processes what
 has landed in several batches and stops; pass ``processingTime`` for a
 long-running job.
@@ -24,7 +23,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vigil.functions.geo import haversine_m, valid_position
 from vigil.operators.payloads import OK, ORDER_FIELDS, classify_orders
+from vigil.session import stored
 from vigil.sources.keyed import KeyedTable
+from vigil.sources.writers import path_exists
 
 
 def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
@@ -65,7 +66,7 @@ def read_sink(spark: SparkSession, target: str, schema: T.StructType | str | Non
     from; with ``schema`` it reads as an empty table.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(target).drop(BATCH_COLUMN)
+    return reader.parquet(target).drop(BATCH_COLUMN, DAY_COLUMN)
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -76,19 +77,36 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
+DAY_COLUMN = "_day"
+
+
 def ingest_updates(spark: SparkSession, source: str, schema: T.StructType, target: str,
-                   checkpoint: str, key: str = "event_id", files_per_batch: int | None = 1,
+                   checkpoint: str, key: str = "event_id", received: str = "received_at", files_per_batch: int | None = 1,
                    processing_time: str | None = None) -> None:
-    """Land an update feed in ``target``, one row per event id.
+    """Land an update feed in ``target``, one row per event id, partitioned by the day it was ``received``.
 
-    Redelivered copies are dropped however late they arrive: the ids seen so
-    far live in the state store with no watermark, so no copy ages out. Late
-    events are kept.
+    Redelivered copies are equal rows, so a copy belongs to the day of the first
+    delivery, however late it arrives. A batch looks its ids up among those
+    landed for its own days and nowhere else, so no state is kept and the work
+    does not grow with the history. Late events are kept.
     """
-    use_rocksdb_state(spark)
-    feed = read_feed(spark, source, schema, files_per_batch).dropDuplicates([key])
-    writer = feed.writeStream.foreachBatch(lambda b, i: write_batch(b, target, i))
-    run_stream(writer, checkpoint, processing_time)
+
+    landed_schema = T.StructType([*schema, T.StructField(DAY_COLUMN, T.DateType()), T.StructField(BATCH_COLUMN, T.LongType())])
+
+    def write(batch: DataFrame, number: int) -> None:
+        day = F.coalesce(F.to_date(received), F.lit("1970-01-01").cast("date"))
+        rows = stored(batch.dropDuplicates([key]).withColumn(DAY_COLUMN, day), "landing")
+        days = [r[0] for r in rows.select(DAY_COLUMN).distinct().collect()]
+        if days and path_exists(spark, target, landed_schema):
+            # What an earlier attempt at this batch has written is replaced.
+            landed = spark.read.schema(landed_schema).parquet(target).where(
+                F.col(DAY_COLUMN).isin(days) & (F.col(BATCH_COLUMN) != number)).select(key)
+            rows = rows.join(stored(landed.join(rows.select(key), key, "left_semi"), "copies"), key, "left_anti")
+        rows.select(*schema.names, DAY_COLUMN, F.lit(number).cast("long").alias(BATCH_COLUMN)).repartition(DAY_COLUMN).write.mode(
+            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN, BATCH_COLUMN).parquet(target)
+
+    feed = read_feed(spark, source, schema, files_per_batch)
+    run_stream(feed.writeStream.foreachBatch(write), checkpoint, processing_time)
 
 
 def land_payload_stream(spark: SparkSession, source: str, schema: T.StructType, orders: str,
