@@ -165,6 +165,13 @@ def test_licenses_of_documents(spark):
     assert licenses.find_licenses(docs.where("false")).collect() == []
 
 
+def test_every_notice_is_reported_as_its_own_licence():
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
+    for name, text in licenses.TEMPLATES:
+        found = scanner.scan(f"some words before {text} and some behind")
+        assert [(f[0], f[1]) for f in found] == [(name, 1.0)], name
+
+
 def test_repeated_windows_of_short_texts():
     h = np.arange(8, dtype=np.uint64)
     assert quality.repeated_words(h, 8) == 0

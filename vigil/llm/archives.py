@@ -83,8 +83,8 @@ def _member(data: bytes, level: int) -> bytes:
     return gzip.compress(data, level, mtime=0)
 
 
-def _ranges(sizes: DataFrame, archive: Archive) -> Column:
-    """The range of a page: ids are cut where about ``range_bytes`` of payload have passed, by a sample of
+def _ranges(sizes: DataFrame, archive: Archive) -> tuple[Column, int]:
+    """The range of a page, and how many there are: ids are cut where about ``range_bytes`` of payload have passed, by a sample of
     pages that depends on their ids alone."""
     rows, total = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     count = int(total // archive.range_bytes) + 1
@@ -93,9 +93,9 @@ def _ranges(sizes: DataFrame, archive: Archive) -> Column:
     pages = np.array(sorted(map(tuple, sample.collect())), np.int64).reshape(-1, 2)
     passed = np.cumsum(pages[:, 1])
     if count == 1 or not len(passed):
-        return F.lit(0)
+        return F.lit(0), 1
     cuts = np.unique(pages[np.searchsorted(passed, passed[-1] * np.arange(1, count) / count), 0]).tolist()
-    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col("page_id")))
+    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col("page_id"))), len(cuts) + 1
 
 
 def write_archive(pages: DataFrame, folder: str, archive: Archive = Archive()) -> DataFrame:
@@ -116,9 +116,9 @@ def write_archive(pages: DataFrame, folder: str, archive: Archive = Archive()) -
     revisits = sizes.join(first, "sha1").where("page_id <> refers_to").select(
         "page_id", F.lit(None).cast("string").alias("url"), F.unhex("sha1").alias("payload"), "refers_to").distinct()
     # A revisit's note sorts before its page, so both meet in one pass and the payload moves once.
-    rows = full.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits).withColumn(
-        "range", F.coalesce(_ranges(sizes, archive), F.lit(0)))
-    rows = rows.repartition("range").sortWithinPartitions("range", "page_id", F.col("refers_to").asc_nulls_last(), "url",
+    range_, ranges = _ranges(sizes, archive)
+    rows = full.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits).withColumn("range", F.coalesce(range_, F.lit(0)))
+    rows = rows.repartition(ranges, "range").sortWithinPartitions("range", "page_id", F.col("refers_to").asc_nulls_last(), "url",
                                                           F.sha1("payload"))
     temporary = posixpath.join(folder, f"_temporary-{uuid.uuid4().hex}")
 
@@ -247,4 +247,4 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
                         rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return manifest.select("name").repartition("name").mapInArrow(run, RECORDS)
+    return manifest.select("name").repartition(max(1, manifest.count()), "name").mapInArrow(run, RECORDS)

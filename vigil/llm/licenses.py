@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.license_texts import TEMPLATES
+from vigil.llm.words import bounded_batches
 
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 FINDS = "doc_id long, license string, dice double, first_word int, n_words int"
@@ -124,4 +125,4 @@ def find_licenses(documents: DataFrame, templates: Sequence[tuple[str, str]] = T
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                              ["doc_id", "license", "dice", "first_word", "n_words"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, FINDS)
+    return bounded_batches(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))).mapInArrow(run, FINDS)
