@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.words import LOWER, WordHashes, mixed, shingle_set
+from vigil.llm.words import LOWER, WordHashes, bounded_batches, mixed, shingle_set
 from vigil.operators.graph import connected_components
 from vigil.session import stored
 
@@ -108,15 +108,17 @@ def sketches(documents: DataFrame, forest: Forest, id_col: str = "doc_id", text_
                  pa.array(shallow, pa.list_(pa.int64())), pa.array(deep, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "set_hash", "shallow", "deep"])
 
-    return documents.select(F.col(id_col).cast("long").alias("doc_id"),
-                            F.col(text_col).cast("binary").alias("text")).mapInArrow(run, SKETCH)
+    return bounded_batches(documents.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))).mapInArrow(run, SKETCH)
 
 
 def _regions(entries: DataFrame, key: str) -> DataFrame:
     """Regions of two or more nodes by their prefix ``key``, with ``size``; equal ones of several trees once."""
-    sizes = entries.groupBy(key).agg(F.count(F.lit(1)).alias("size"),
-                                     F.sum(F.shiftright(F.xxhash64("node"), 20)).alias("_members"))
-    return sizes.where("size > 1").groupBy("size", "_members").agg(F.min(key).alias(key)).drop("_members")
+    # Equal in all of these, two regions are the same nodes but for odds far below one in 2**100.
+    alike = {"_sum": F.sum(F.shiftright(F.xxhash64("node"), 20)), "_xor": F.bit_xor(F.xxhash64("node", F.lit(1))),
+             "_least": F.min("node"), "_most": F.max("node")}
+    sizes = entries.groupBy(key).agg(F.count(F.lit(1)).alias("size"), *[c.alias(name) for name, c in alike.items()])
+    return sizes.where("size > 1").groupBy("size", *alike).agg(F.min(key).alias(key)).drop(*alike)
 
 
 def candidate_tiles(nodes: DataFrame, forest: Forest) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.words import WordHashes, window_hashes
+from vigil.llm.words import WordHashes, bounded_batches, window_hashes
 from vigil.session import stored
 
 SYMBOLS = "#*$%&|<>"
@@ -94,8 +94,9 @@ def text_statistics(documents: DataFrame, window: int = 8) -> DataFrame:
                 [*(batch.column(c) for c in ("doc_id", "lang", "source")), *map(pa.array, counts.T)],
                 names=["doc_id", "lang", "source", *_COUNTS])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("source").cast("string"),
-                            F.col("text").cast("binary").alias("text")).mapInArrow(run, STATISTICS)
+    return bounded_batches(documents.select(
+        F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("source").cast("string"),
+        F.col("text").cast("binary").alias("text"))).mapInArrow(run, STATISTICS)
 
 
 def _share(part: str, whole: str, prior: float) -> Column:

@@ -21,6 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.llm.words import bounded_batches
+
 _ENDS = ".,;:!?\"'()[]{}<>*_-"
 
 
@@ -104,7 +106,7 @@ def labelled_terms(documents: DataFrame, labels: DataFrame, settings: Settings)
             own = [np.sort(terms.of(t)).astype(np.uint32).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(own, pa.binary())], ["toxic", "terms"])
 
-    return found.mapInArrow(run, "toxic int, terms binary")
+    return bounded_batches(found).mapInArrow(run, "toxic int, terms binary")
 
 
 def _sums(values: np.ndarray, to: np.ndarray, length: int) -> np.ndarray:
@@ -201,7 +203,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())],
                                              ["doc_id", "score"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return bounded_batches(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))).mapInArrow(
         run, "doc_id long, score double")
 
 
