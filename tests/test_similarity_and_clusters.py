@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from vigil.operators.similarity import near_duplicates_exact, near_duplicates_lsh
 from vigil.plans import accounts, embeddings
 
 
@@ -58,6 +59,39 @@ def test_lsh_pairs_are_true_and_recall_is_high(spark, request, which):
         assert len(got) >= 0.8 * len(want)
 
 
+def made_up_vectors(n, dim):
+    """Random vectors, the last quarter near copies of the first one, and their pairs at cosine 0.5 or more."""
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((n, dim))
+    x[-n // 4:] = x[0] + 0.1 * rng.standard_normal((n // 4, dim))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    cosine = unit @ unit.T
+    return x, {(i, j): cosine[i, j] for i, j in zip(*np.nonzero(np.triu(cosine >= 0.5, 1)))}
+
+
+def test_exact_pairs_of_many_tiles_spread_over_tasks(spark):
+    x, want = made_up_vectors(400, 12)
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(1000, [1.0] * 5), (1001, [2.0] * 5), (1002, [math.inf] * 5)]
+    df = spark.createDataFrame(rows, "id long, v array<double>")
+    pairs = near_duplicates_exact(df, "id", "v", 0.5, tile_rows=16)
+    got = pairs.collect()
+    found = {(r[0], r[1]): r[2] for r in got}
+    assert len(found) == len(got)
+    assert set(found) == set(want) | {(1000, 1001)}
+    assert all(abs(found[k] - c) <= 1e-9 for k, c in want.items())
+    # 25 tiles make 325 pairs of tiles: a fixed number of tasks would each hold more of them as the table grows.
+    assert pairs.rdd.getNumPartitions() >= 300
+
+
+def test_lsh_reports_each_pair_once_with_its_cosine(spark):
+    x, want = made_up_vectors(400, 12)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>")
+    got = near_duplicates_lsh(df, "id", "v", 0.5, tile_rows=16, bits=3, bands=12).collect()
+    found = {(r[0], r[1]): r[2] for r in got}
+    assert len(found) == len(got) >= 0.9 * len(want)
+    assert all(abs(c - want[k]) <= 1e-9 for k, c in found.items())
+
+
 def union_find_clusters(root):
     rows = pq.read_table(os.path.join(root, "account_records.parquet")).to_pylist()
     parent = {r["account_id"]: r["account_id"] for r in rows}

@@ -1,29 +1,29 @@
 """Cosine-similarity joins of embedding vectors.
 
-Pairs are found by *tiled block products*: the vectors of a group are cut
-into tiles of at most ``tile_rows`` rows, every pair of tiles becomes one
-task-sized group, and inside it NumPy multiplies the two blocks of unit
-vectors and keeps only the pairs at or above the threshold. No group holds
-more than two tiles, and no pair below the threshold is ever materialised.
+Pairs are found by *tiled block products*: vectors travel in packed chunks,
+the chunks of a group are dealt into tiles of about ``tile_rows`` vectors, every
+pair of tiles becomes one task-sized group, and inside it NumPy multiplies the
+two tiles block by block and keeps only the pairs at or above the threshold. No
+group holds more than two tiles, and no pair below the threshold is ever kept.
 
 * ``near_duplicates_exact``: one group per vector length; every tile pair is
-  compared, so the result is exact (the work is quadratic by nature).
+  compared, so the result is exact (the comparisons are quadratic by nature, the
+  memory of a task is constant).
 * ``near_duplicates_lsh``: groups are random-hyperplane (SimHash) band
   signatures (Charikar 2002); only vectors that agree on a band are compared,
-  so the work grows as n^(1 + rho) with rho < 1 instead of n^2. A vector enters
-  its bands as a sketch of ``SKETCH_BITS`` further signs; few unrelated pairs
-  pass a comparison of sketches, and those that pass are joined with their
-  vectors and verified exactly, so no false pair is reported.
+  so the work grows as n^(1 + rho) with rho < 1 instead of n^2. A pair is
+  reported in the first band it agrees on, with its exact cosine, so there are no
+  false pairs and no repeats to sort out.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,97 +32,184 @@ PAIR_SCHEMA = T.StructType([
     T.StructField("vec_id_b", T.LongType()),
     T.StructField("cosine", T.DoubleType()),
 ])
-SKETCH_BITS = 512
+TILE_ROWS = 16_384
+TILE_VALUES = 2 ** 21  # long vectors get smaller tiles
+BLOCK_ROWS = 1024
+GROUP = ["dim", "band", "code"]
 
 
 def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
-    """Vectors that can match: non-empty, no NULL or NaN element, non-zero norm.
+    """Vectors that can match: with an id, non-empty, no NULL or NaN element, non-zero norm.
 
-    Returns (id, vec as array<double>, dim).
+    Returns (id, vec, dim); ``vec`` is array<float> if it was, else array<double>.
     """
     v = F.col(vec_col)
     ok = (
-        v.isNotNull()
+        F.col(id_col).isNotNull()
+        & v.isNotNull()
         & (F.size(v) > 0)
         & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x))
     )
+    single = df.schema[vec_col].dataType == T.ArrayType(T.FloatType(), df.schema[vec_col].dataType.containsNull)
     d = df.where(ok).select(F.col(id_col).cast("long").alias("id"),
-                            v.cast("array<double>").alias("vec"))
-    norm2 = F.aggregate(F.col("vec"), F.lit(0.0), lambda acc, x: acc + x * x)
+                            v.cast("array<float>" if single else "array<double>").alias("vec"))
+    norm2 = F.aggregate(F.col("vec"), F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))
     return d.where(norm2 > 0).withColumn("dim", F.size("vec"))
 
 
-def _stacked(vectors: pd.Series) -> np.ndarray:
-    return np.vstack(vectors.to_numpy()).astype(np.float64)
-
-
-def _signs(sketches: pd.Series) -> np.ndarray:
-    """Packed sign bits as rows of 1 and -1."""
-    packed = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)
-    return np.unpackbits(packed, axis=1).astype(np.float32) * 2 - 1
-
-
-def _block_pairs(threshold: float, unpack: Callable[[pd.Series], np.ndarray]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        a = pdf[pdf["_side"] == 0]
-        b = pdf[pdf["_side"] == 1]
-        same = bool((pdf["_ta"] == pdf["_tb"]).all())
-        if same:
-            b = a
-        if a.empty or b.empty:
-            return pd.DataFrame({"vec_id_a": [], "vec_id_b": [], "cosine": []})
-        va, vb = unpack(a["vec"]), unpack(b["vec"])
-        va /= np.linalg.norm(va, axis=1, keepdims=True)
-        vb /= np.linalg.norm(vb, axis=1, keepdims=True)
-        sims = va @ vb.T
-        ia = a["id"].to_numpy()
-        ib = b["id"].to_numpy()
-        r, c = np.nonzero(sims >= threshold)
-        x, y = ia[r], ib[c]
-        keep = x != y
-        if same:
-            keep &= x < y
-        x, y, s = x[keep], y[keep], sims[r[keep], c[keep]]
-        lo, hi = np.minimum(x, y), np.maximum(x, y)
-        return pd.DataFrame({"vec_id_a": lo.astype("int64"), "vec_id_b": hi.astype("int64"),
-                             "cosine": s.astype("float64")})
+def _tile_limit(dim: int, tile_rows: int) -> int:
+    return max(1, min(tile_rows, TILE_VALUES // dim))
+
+
+def _code_type(bits: int) -> np.dtype:
+    return np.min_scalar_type((1 << bits) - 1)
+
+
+def _codes(x: np.ndarray, bits: int, bands: int, seed: int) -> np.ndarray:
+    """The side of ``bits`` random hyperplanes on which each row lies, as one number per band."""
+    codes = np.zeros((len(x), bands), _code_type(bits))
+    if bits:
+        x = x.astype(np.float64)
+        for band in range(bands):
+            planes = np.random.default_rng([seed, x.shape[1], band]).standard_normal((x.shape[1], bits))
+            codes[:, band] = ((x @ planes) >= 0) @ (1 << np.arange(bits))
+    return codes
+
+
+def _by_bucket(bits: int, bands: int, seed: int, tile_rows: int, sizes_only: bool):
+    """Packs the vectors of a batch that share a bucket into chunks, or only counts them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, dims = (batch.column(c).to_numpy() for c in ("id", "dim"))
+            for dim in np.unique(dims).tolist():
+                rows = np.flatnonzero(dims == dim)
+                x = batch.column("vec").take(pa.array(rows)).flatten().to_numpy().reshape(-1, dim)
+                codes = _codes(x, bits, bands, seed)
+                most = max(1, _tile_limit(dim, tile_rows) // 64)  # many chunks make tiles of like sizes
+                for band in range(bands):
+                    order = np.argsort(codes[:, band], kind="stable")
+                    code, first, size = np.unique(codes[order, band], return_index=True, return_counts=True)
+                    out = {"code": code.astype(np.int64), "size": size}
+                    if not sizes_only:
+                        spans = [(c, i, min(i + most, end)) for c, start, end in zip(code.tolist(), first, first + size)
+                                 for i in range(start, end, most)]
+                        sent = (ids[rows[order]], x[order], codes[order, :band])
+                        out = {"code": pa.array([c for c, _, _ in spans], pa.int64())} | {
+                            name: pa.array([a[i:j].tobytes() for _, i, j in spans], pa.binary())
+                            for name, a in zip(("ids", "vecs", "earlier"), sent)}
+                    n = len(out["code"])
+                    yield pa.RecordBatch.from_pydict(
+                        {"dim": np.full(n, dim, np.int32), "band": np.full(n, band, np.int32)} | out)
 
     return run
 
 
-def tiled_pairs(vectors: DataFrame, group_cols: list[str], threshold: float, tile_rows: int = 512,
-                unpack: Callable[[pd.Series], np.ndarray] = _stacked) -> DataFrame:
-    """All pairs with cosine >= ``threshold`` among vectors sharing ``group_cols``.
+class _Tile:
+    """Vectors of one tile: ids, values as stored, unit vectors, and codes of the bands before this one."""
+
+    def __init__(self, chunks: list[dict], values: np.dtype, codes: np.dtype):
+        def joined(name: str, kind: np.dtype) -> np.ndarray:
+            return np.frombuffer(b"".join(c[name] for c in chunks), kind)
+
+        self.ids = joined("ids", np.int64)
+        self.vecs = joined("vecs", values).reshape(len(self.ids), -1)
+        self.earlier = joined("earlier", codes).reshape(len(self.ids), chunks[0]["band"])
+        self.norms = np.concatenate([np.linalg.norm(self.vecs[i:i + BLOCK_ROWS].astype(np.float64), axis=1)
+                                     for i in range(0, len(self.ids), BLOCK_ROWS)])
+        self.units = np.empty(self.vecs.shape, np.float32)
+        np.divide(self.vecs, self.norms[:, None], out=self.units, casting="same_kind")
+
+
+def _near(a: _Tile, b: _Tile, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the pairs that may reach the threshold, at most 65,536 or so at a time."""
+    least = np.float32(threshold - (a.vecs.shape[1] + 4) * np.finfo(np.float32).eps)  # leeway for single precision
+    products = np.empty(BLOCK_ROWS * BLOCK_ROWS, np.float32)
+    for i in range(0, len(a.ids), BLOCK_ROWS):
+        for j in range(i if a is b else 0, len(b.ids), BLOCK_ROWS):
+            x, y = a.units[i:i + BLOCK_ROWS], b.units[j:j + BLOCK_ROWS]
+            out = products[:len(x) * len(y)]
+            np.matmul(x, y.T, out=out.reshape(len(x), len(y)))
+            found = np.flatnonzero(out >= least)
+            for k in range(0, len(found), 65_536):
+                r, c = np.divmod(found[k:k + 65_536], len(y))
+                r, c = r + i, c + j
+                yield (r[r < c], c[r < c]) if a is b else (r, c)
+
+
+def _tile_pairs(threshold: float, values: np.dtype, codes: np.dtype):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides: tuple[list, list] = ([], [])
+        for batch in batches:
+            for chunk in batch.to_pylist():
+                sides[chunk["_side"]].append(chunk)
+        if not sides[0]:
+            return
+        same = sides[0][0]["_ta"] == sides[0][0]["_tb"]
+        if not same and not sides[1]:
+            return
+        with np.errstate(all="ignore"):  # infinite elements make NaN, which is near nothing
+            a = _Tile(sides[0], values, codes)
+            b = a if same else _Tile(sides[1], values, codes)
+            held, n = [], 0
+            for r, c in _near(a, b, threshold):
+                new = (a.ids[r] != b.ids[c]) & ~(a.earlier[r] == b.earlier[c]).any(axis=1)
+                r, c = r[new], c[new]
+                cosine = np.einsum("ij,ij->i", a.vecs[r], b.vecs[c], dtype=np.float64) / a.norms[r] / b.norms[c]
+                r, c, cosine = (z[cosine >= threshold] for z in (r, c, cosine))
+                held.append((np.minimum(a.ids[r], b.ids[c]), np.maximum(a.ids[r], b.ids[c]), cosine))
+                n += len(r)
+                if n >= 65_536:
+                    yield _pair_batch(held)
+                    held, n = [], 0
+            if n:
+                yield _pair_batch(held)
 
-    ``vectors`` has ``id``, ``vec`` (which ``unpack`` turns into rows of a matrix)
-    and the group columns. Each group of size
-    ``s`` gets ``ceil(s / tile_rows)`` tiles; a row is sent once to every tile
-    pair that contains its tile. Pairs are unordered with ``vec_id_a < vec_id_b``;
-    a pair found in several groups appears once per group.
+    return run
+
+
+def _pair_batch(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(dict(zip(PAIR_SCHEMA.names, map(np.concatenate, zip(*held)))))
+
+
+def tiled_pairs(vectors: DataFrame, threshold: float, tile_rows: int = TILE_ROWS,
+                bits: int = 0, bands: int = 1, seed: int = 42) -> DataFrame:
+    """All pairs with cosine >= ``threshold`` among ``usable_vectors`` that share a bucket of some band.
+
+    Without ``bits`` all vectors of a length share one bucket. A bucket of size ``s`` gets
+    ``ceil(s / tile_rows)`` tiles; a chunk is sent once to every tile pair that contains its tile.
+    Pairs are unordered with ``vec_id_a < vec_id_b``, and each pair of rows comes once.
     """
-    sizes = vectors.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
-    v = vectors.join(sizes, group_cols).withColumn(
-        "_tiles", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(tile_rows))).cast("int")
-    )
-    v = v.withColumn("_tile", F.pmod(F.xxhash64("id"), F.col("_tiles")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias("_other")
-    v = v.select("id", "vec", *group_cols, "_tile", other)
-    v = v.select(
-        "id", "vec", *group_cols,
-        F.least("_tile", "_other").alias("_ta"), F.greatest("_tile", "_other").alias("_tb"),
+    single = vectors.schema["vec"].dataType.elementType == T.FloatType()
+    sizes = vectors.mapInArrow(_by_bucket(bits, bands, seed, tile_rows, True), "dim int, band int, code long, size long")
+    limit = F.greatest(F.lit(1), F.least(F.lit(tile_rows), F.floor(F.lit(TILE_VALUES) / F.col("dim"))))
+    sizes = sizes.groupBy(*GROUP).agg(F.sum("size").alias("_size")).withColumn("_tiles", F.ceil(F.col("_size") / limit).cast("int"))
+    # As many partitions as there are pairs of full tiles, so that a task's share stays the same in larger tables.
+    parts = sizes.agg(F.ceil(F.sum(F.col("_size") * F.col("_tiles") / limit) / 2)).first()[0] or 1
+
+    # Packing multiplies rows, so it is spread likewise; sorted rows give the same chunks if a task runs again.
+    spread = vectors.repartition(math.ceil(parts / 8), "id").sortWithinPartitions("id", "vec")
+    chunks = spread.mapInArrow(_by_bucket(bits, bands, seed, tile_rows, False),
+                               "dim int, band int, code long, ids binary, vecs binary, earlier binary")
+    large = sizes.where("_tiles > 1").drop("_size")  # few: each stands for more than a tile of vectors
+    c = chunks.join(F.broadcast(large), GROUP, "left").withColumn("_tiles", F.coalesce("_tiles", F.lit(1)))
+    c = c.withColumn("_tile", F.pmod(F.xxhash64("ids"), F.col("_tiles")).cast("int"))
+    c = c.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+    c = c.select(
+        *GROUP, F.least("_tile", "_other").alias("_ta"), F.greatest("_tile", "_other").alias("_tb"),
         # Side 0 is the lower tile; on the diagonal a tile is compared with itself.
         F.when(F.col("_tile") <= F.col("_other"), F.lit(0)).otherwise(F.lit(1)).alias("_side"),
+        "ids", "vecs", "earlier",
     )
-    return v.groupBy(*group_cols, "_ta", "_tb").applyInPandas(
-        _block_pairs(threshold, unpack), PAIR_SCHEMA
-    )
+    key = [*GROUP, "_ta", "_tb"]
+    return c.repartition(int(parts), *key).groupBy(*key).applyInArrow(
+        _tile_pairs(threshold, np.dtype(np.float32 if single else np.float64), _code_type(bits)), PAIR_SCHEMA)
 
 
 def near_duplicates_exact(df: DataFrame, id_col: str, vec_col: str, threshold: float,
-                          tile_rows: int = 512) -> DataFrame:
+                          tile_rows: int = TILE_ROWS) -> DataFrame:
     """Every unordered pair with cosine >= ``threshold`` (vectors of equal length only)."""
-    v = usable_vectors(df, id_col, vec_col)
-    return tiled_pairs(v, ["dim"], threshold, tile_rows)
+    return tiled_pairs(usable_vectors(df, id_col, vec_col), threshold, tile_rows)
 
 
 def lsh_parameters(n: int, threshold: float, recall: float = 0.9,
@@ -141,42 +228,8 @@ def lsh_parameters(n: int, threshold: float, recall: float = 0.9,
     return bits, max(1, bands)
 
 
-def _signatures(bits: int, bands: int, seed: int):
-    weights = (1 << np.arange(bits, dtype=np.int64))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        planes: dict[int, np.ndarray] = {}  # made from the seed in each task, as they are too large to send
-        for pdf in batches:
-            for d, part in pdf.groupby("dim"):
-                if d not in planes:
-                    planes[d] = np.random.default_rng(seed + int(d)).standard_normal((int(d), bits * bands + SKETCH_BITS))
-                for first in range(0, len(part), 256):  # bounds the rows made at a time
-                    some = part.iloc[first:first + 256]
-                    signs = (_stacked(some["vec"]) @ planes[d]) >= 0
-                    codes = signs[:, SKETCH_BITS:].reshape(len(some), bands, bits).astype(np.int64) @ weights
-                    sketches = [row.tobytes() for row in np.packbits(signs[:, :SKETCH_BITS], axis=1)]
-                    yield pd.DataFrame({
-                        "id": np.repeat(some["id"].to_numpy(), bands),
-                        "vec": np.repeat(np.array(sketches, object), bands),
-                        "dim": np.int32(d),
-                        "band": np.tile(np.arange(bands, dtype=np.int32), len(some)),
-                        "code": codes.reshape(-1),
-                    })
-
-    return run
-
-
-def sketch_threshold(threshold: float, misses: float = 2.5) -> float:
-    """The least cosine of two sign sketches whose vectors have a cosine of ``threshold``.
-
-    ``misses`` standard deviations of leeway let 99% of the pairs at the threshold pass, and more above it.
-    """
-    differ = math.acos(max(-1.0, min(1.0, threshold))) / math.pi
-    return 1.0 - 2.0 * (differ + misses * math.sqrt(differ * (1.0 - differ) / SKETCH_BITS)) - 1e-6
-
-
 def near_duplicates_lsh(df: DataFrame, id_col: str, vec_col: str, threshold: float,
-                        seed: int = 42, recall: float = 0.9, tile_rows: int = 512,
+                        seed: int = 42, recall: float = 0.9, tile_rows: int = TILE_ROWS,
                         bits: int | None = None, bands: int | None = None) -> DataFrame:
     """Pairs with cosine >= ``threshold`` found through SimHash band buckets, verified exactly.
 
@@ -188,16 +241,6 @@ def near_duplicates_lsh(df: DataFrame, id_col: str, vec_col: str, threshold: flo
     if bits is None or bands is None:
         largest = v.groupBy("dim").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
         bits, bands = lsh_parameters(largest or 0, threshold, recall)
-    banded = v.mapInPandas(_signatures(bits, bands, seed), "id long, vec binary, dim int, band int, code long")
-    near = tiled_pairs(banded, ["dim", "band", "code"], sketch_threshold(threshold), tile_rows, _signs)
-    near = near.select("vec_id_a", "vec_id_b").distinct()
-    a, b = (v.select(F.col("id").alias(f"vec_id_{side}"), F.col("vec").alias(f"_{side}"), F.col("dim").alias(f"_d{side}"))
-            for side in "ab")
-
-    def dot(x: str, y: str) -> Column:
-        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, p: total + p)
-
-    both = near.join(a, "vec_id_a").join(b, "vec_id_b").where("_da = _db")
-    cosine = dot("_a", "_b") / F.sqrt(dot("_a", "_a") * dot("_b", "_b"))
-    return both.select("vec_id_a", "vec_id_b", cosine.alias("cosine")).where(F.col("cosine") >= threshold).groupBy(
-        "vec_id_a", "vec_id_b").agg(F.max("cosine").alias("cosine"))
+    # Rows that repeat an id are one record.
+    return tiled_pairs(v, threshold, tile_rows, bits, bands, seed).groupBy("vec_id_a", "vec_id_b").agg(
+        F.max("cosine").alias("cosine"))
