@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from vigil.operators.similarity import near_duplicates_exact, near_duplicates_lsh
+from vigil.operators.similarity import lsh_parameters, near_duplicates_exact, near_duplicates_lsh
 from vigil.plans import accounts, embeddings
 
 
@@ -92,6 +92,14 @@ def test_lsh_reports_each_pair_once_with_its_cosine(spark):
     assert all(abs(c - want[k]) <= 1e-9 for k, c in found.items())
 
 
+def test_lsh_sends_vectors_to_few_bands():
+    bits, bands = lsh_parameters(600_000, 0.4)
+    agree = (1 - math.acos(0.4) / math.pi) ** bits
+    assert 1 - (1 - agree) ** bands >= 0.9
+    assert bands <= 60  # each band holds a copy of every vector
+    assert bits >= 5  # and compares a small part of all pairs
+
+
 def union_find_clusters(root):
     rows = pq.read_table(os.path.join(root, "account_records.parquet")).to_pylist()
     parent = {r["account_id"]: r["account_id"] for r in rows}

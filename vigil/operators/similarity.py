@@ -213,10 +213,11 @@ def near_duplicates_exact(df: DataFrame, id_col: str, vec_col: str, threshold: f
 
 
 def lsh_parameters(n: int, threshold: float, recall: float = 0.9,
-                   bucket_rows: int = 64) -> tuple[int, int]:
+                   bucket_rows: int = 8192) -> tuple[int, int]:
     """Bits per band and number of bands for SimHash banding.
 
-    ``bits`` makes a band bucket hold about ``bucket_rows`` unrelated vectors;
+    ``bits`` makes a band bucket hold about ``bucket_rows`` unrelated vectors: comparing
+    that many costs less than sending each vector to the further bands that smaller buckets need.
     ``bands`` makes a pair at exactly ``threshold`` collide in some band with
     probability ``recall`` (pairs above it collide more often). The band count
     is never capped: fewer bands would silently lose recall.
